@@ -77,3 +77,14 @@ def write_table(
 def table_in(data_dir: str, name: str) -> str:
     """Path of a Parquet table called ``name`` in ``data_dir``."""
     return os.path.join(data_dir, f"{name}.parquet")
+
+
+def materialize_small(df: DataFrame) -> DataFrame:
+    """Compute a small result now and keep it cached.
+
+    Only for results bounded by models x classes (metrics, comparisons), so
+    the inputs they were computed from can be released afterwards.
+    """
+    df = df.cache()
+    df.count()
+    return df
