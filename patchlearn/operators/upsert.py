@@ -1,0 +1,37 @@
+"""Keyed upserts into versioned Parquet tables.
+
+Without a table format that supports MERGE, a table is a sequence of
+immutable versions: merging a batch writes a new version that holds, for
+every key, the preferred row among the current version and the batch. The
+merge is one aggregate keyed by the table key (map-side combined), so it is
+idempotent, order-independent and never lets an older row replace a newer
+one. Old versions are left in place for readers still using them.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from patchlearn.session import write_table
+
+
+def newest_per_key(rows: DataFrame, key: str, order: Column) -> DataFrame:
+    """For each ``key``, the row with the largest ``order`` (all columns kept)."""
+    carried = [c for c in rows.columns if c != key]
+    best = rows.groupBy(key).agg(F.max_by(F.struct(*carried), order).alias("_row"))
+    return best.select(key, *[F.col(f"_row.{c}").alias(c) for c in carried])
+
+
+def merge_version(current: DataFrame | None, batch: DataFrame, key: str, order: Column,
+                  table_dir: str) -> DataFrame:
+    """Merge ``batch`` into ``current`` and write the result as a new version.
+
+    Returns the new version read back from storage (which also cuts the
+    lineage of the merge chain).
+    """
+    rows = batch if current is None else current.unionByName(batch)
+    merged = newest_per_key(rows, key, order)
+    return write_table(merged, f"{table_dir}/version-{uuid.uuid4().hex[:12]}")
