@@ -150,3 +150,168 @@ def naive_bayes_scene_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 def scene_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Does the scene table offer every model feature by name and numeric type?"""
     return check_scene_schema(sp.read_scene_patches(spark, data_dir))
+
+
+def scene_class_grid(spark: SparkSession, data_dir: str, block: int = 32) -> DataFrame:
+    """Majority predicted class of each ``block`` x ``block`` tile block per scene."""
+    preds = scene_patch_predictions(spark, data_dir, write=False)
+    per_class = preds.groupBy(
+        "scene_id",
+        F.floor(F.col("tile_row") / block).cast("int").alias("block_row"),
+        F.floor(F.col("tile_col") / block).cast("int").alias("block_col"),
+        "prediction", "predicted_label",
+    ).agg(F.count(F.lit(1)).alias("n"))
+    keys = ["scene_id", "block_row", "block_col"]
+    # Per block at most one row per class; the majority is the largest count,
+    # ties going to the smaller label index.
+    return per_class.groupBy(*keys).agg(
+        F.sum("n").alias("patches"),
+        F.max_by(F.struct("predicted_label", "n"), F.struct("n", -F.col("prediction"))).alias("_top"),
+    ).select(
+        *keys, "patches",
+        F.col("_top.predicted_label").alias("majority_label"),
+        (F.col("_top.n") / F.col("patches")).alias("majority_share"),
+    )
+
+
+def scene_ground_truth_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Agreement of the final tree with merged reference labels, per scene."""
+    from patchlearn.plans.labels import merged_labels
+
+    preds = scene_patch_predictions(spark, data_dir, write=False)
+    joined = preds.join(merged_labels(spark, data_dir), "patch_id")
+    correct = F.col("predicted_label") == F.col("label")
+    unanimous = F.col("agreeing") == F.col("judgements")
+    return joined.groupBy("scene_id").agg(
+        F.count(F.lit(1)).alias("labelled"),
+        F.count_if(correct).alias("correct"),
+        F.avg(correct.cast("double")).alias("accuracy"),
+        F.avg(F.when(unanimous, correct.cast("double"))).alias("unanimous_accuracy"),
+    )
+
+
+def low_confidence_patches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patches whose random-forest top class probability is below one half."""
+    data = load_labelled(spark, data_dir)
+    model = final_model(data, "random_forest")
+    scored = score_patches(model, current_valid_patches(spark, data_dir).select(
+        "patch_id", "scene_id", *FEATURES))
+    ranked = F.array_sort(F.transform(
+        F.col("probability"), lambda p, i: F.struct((-p).alias("neg_p"), i.alias("c"))))
+    return scored.where(F.col("top_probability") < 0.5).select(
+        "patch_id", "scene_id", "predicted_label", "top_probability",
+        feat.label_name(ranked[1]["c"], model.labels).alias("second_label"),
+    )
+
+
+def model_scene_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the final tree, the random forest and Naive Bayes agree, per scene.
+
+    The three models score the same scan in one projection; nothing is
+    joined back together.
+    """
+    data = load_labelled(spark, data_dir).persist()
+    try:
+        tree = final_model(data, "decision_tree")
+        forest = final_model(data, "random_forest")
+        bayes = fit_naive_bayes(data.rows, data.labels)
+    finally:
+        data.unpersist()
+    patches = current_valid_patches(spark, data_dir).select("patch_id", "scene_id", *FEATURES)
+    t = tree.transform(patches).select("patch_id", "scene_id", *FEATURES,
+                                       F.col("prediction").alias("p_tree"))
+    f = forest.transform(t).select("scene_id", *FEATURES, "p_tree",
+                                   F.col("prediction").alias("p_forest"))
+    from patchlearn.operators.naive_bayes import with_scores
+
+    b = with_scores(f, bayes.score_columns()).select(
+        "scene_id", "p_tree", "p_forest", F.col("prediction").alias("p_bayes"))
+
+    def share(cond):
+        return F.avg(cond.cast("double"))
+
+    tf = F.col("p_tree") == F.col("p_forest")
+    tb = F.col("p_tree") == F.col("p_bayes")
+    fb = F.col("p_forest") == F.col("p_bayes")
+    return b.groupBy("scene_id").agg(
+        F.count(F.lit(1)).alias("patches"),
+        share(tf).alias("tree_forest"),
+        share(tb).alias("tree_bayes"),
+        share(fb).alias("forest_bayes"),
+        share(tf & tb).alias("all_three"),
+    )
+
+
+def scene_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per scene and feature: mean of valid patches, in training standard
+    deviations from the training mean."""
+    rows = load_labelled(spark, data_dir).rows
+    train = rows.agg(*[x for f in FEATURES for x in (
+        F.avg(F.col(f).cast("double")).alias(f"mu_{f}"),
+        F.stddev_samp(F.col(f).cast("double")).alias(f"sd_{f}"))])
+    scene = current_valid_patches(spark, data_dir).groupBy("scene_id").agg(
+        F.count(F.lit(1)).alias("patches"),
+        *[F.avg(F.col(f).cast("double")).alias(f"m_{f}") for f in FEATURES])
+    # The training side is a single row.
+    joined = scene.crossJoin(train)
+    long = F.explode(F.array(*[
+        F.struct(F.lit(f).alias("feature"), F.col(f"m_{f}").alias("scene_mean"),
+                 F.when(F.col(f"sd_{f}") != 0,
+                        (F.col(f"m_{f}") - F.col(f"mu_{f}")) / F.col(f"sd_{f}")).alias("drift"))
+        for f in FEATURES]))
+    return joined.select("scene_id", "patches", long.alias("_d")).select(
+        "scene_id", "_d.feature", "patches", "_d.scene_mean", "_d.drift")
+
+
+def site_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted class shares per site and month of acquisition."""
+    preds = scene_patch_predictions(spark, data_dir, write=False).select(
+        "scene_id", "predicted_label")
+    scenes = sp.read_scenes(spark, data_dir).select(
+        "scene_id",
+        F.lower(F.trim(F.regexp_replace("site", r"^[\s\p{IsWhite_Space}]+|[\s\p{IsWhite_Space}]+$", "")))
+        .alias("site"),
+        F.to_date(F.date_trunc("month", "acquired_at")).alias("month"),
+    )
+    per_scene = preds.groupBy("scene_id", "predicted_label").agg(F.count(F.lit(1)).alias("n"))
+    joined = per_scene.join(scenes, "scene_id")
+    grouped = joined.groupBy("site", "month", "predicted_label").agg(
+        F.count_distinct("scene_id").alias("scenes"), F.sum("n").alias("patches"))
+    return grouped.withColumn(
+        "share", F.col("patches") / F.sum("patches").over(Window.partitionBy("site", "month")))
+
+
+def tree_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalised impurity-decrease importance of each feature, per model."""
+    data = load_labelled(spark, data_dir).persist()
+    try:
+        rows = []
+        for name in ("decision_tree", "random_forest"):
+            clf = final_model(data, name).classifier
+            imp = clf.featureImportances.toArray()
+            for f, v in zip(FEATURES, imp):
+                rows.append((name, f, float(v)))
+    finally:
+        data.unpersist()
+    df = spark.createDataFrame(rows, "model string, feature string, importance double")
+    rank = F.row_number().over(Window.partitionBy("model").orderBy(F.desc("importance"), "feature"))
+    return df.withColumn("rank", rank)
+
+
+def final_model_publish(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Fit the final tree on all labelled rows, save it with its preparation
+    and label dictionary, reload it, check it predicts identically, and
+    return the dictionary with the training rows per class."""
+    from patchlearn.operators.publish import publish_model
+
+    data = load_labelled(spark, data_dir).persist()
+    try:
+        target = path or table_path(spark, "final_model")
+        publish_model(data.rows, data.labels, FEATURES, target)
+        counts = data.rows.groupBy("string_label").agg(F.count(F.lit(1)).alias("train_rows"))
+        out = counts.select(feat.label_index(F.col("string_label"), data.labels).alias("label"),
+                            "string_label", "train_rows")
+        from patchlearn.session import materialize_small
+        return materialize_small(out)
+    finally:
+        data.unpersist()
