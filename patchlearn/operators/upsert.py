@@ -18,15 +18,16 @@ from pyspark.sql import functions as F
 from patchlearn.session import write_table
 
 
-def newest_per_key(rows: DataFrame, key: str, order: Column) -> DataFrame:
-    """For each ``key``, the row with the largest ``order`` (all columns kept)."""
-    carried = [c for c in rows.columns if c != key]
-    best = rows.groupBy(key).agg(F.max_by(F.struct(*carried), order).alias("_row"))
-    return best.select(key, *[F.col(f"_row.{c}").alias(c) for c in carried])
+def newest_per_key(rows: DataFrame, key: str | list[str], order: Column) -> DataFrame:
+    """For each key, the row with the largest ``order`` (all columns kept)."""
+    keys = [key] if isinstance(key, str) else list(key)
+    carried = [c for c in rows.columns if c not in keys]
+    best = rows.groupBy(*keys).agg(F.max_by(F.struct(*carried), order).alias("_row"))
+    return best.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in carried]).select(*rows.columns)
 
 
-def merge_version(current: DataFrame | None, batch: DataFrame, key: str, order: Column,
-                  table_dir: str) -> DataFrame:
+def merge_version(current: DataFrame | None, batch: DataFrame, key: str | list[str],
+                  order: Column, table_dir: str) -> DataFrame:
     """Merge ``batch`` into ``current`` and write the result as a new version.
 
     Returns the new version read back from storage (which also cuts the

@@ -315,3 +315,73 @@ def final_model_publish(spark: SparkSession, data_dir: str, path: str | None = N
         return materialize_small(out)
     finally:
         data.unpersist()
+
+
+def scored_deliveries(model: models.FittedModel, deliveries: DataFrame) -> DataFrame:
+    """Delivered patch rows with the model's class name, or null when a
+    feature is null, NaN, infinite or negative.
+
+    Invalid rows are scored on zeroed features (the assembler rejects nulls)
+    and their prediction is then discarded, so valid and invalid rows flow
+    through one projection.
+    """
+    from patchlearn.functions.validity import all_features_valid
+
+    flagged = deliveries.withColumn("valid", all_features_valid())
+    safe = flagged.select(
+        *[c for c in flagged.columns if c not in FEATURES],
+        *[F.when(F.col("valid"), F.col(f).cast("float")).otherwise(F.lit(0.0).cast("float")).alias(f)
+          for f in FEATURES],
+    )
+    scored = model.transform(safe)
+    return scored.withColumn(
+        "predicted_label",
+        F.when(F.col("valid"), feat.label_name(F.col("prediction"), model.labels)),
+    )
+
+
+UPSERT_COLUMNS = ["patch_id", "scene_id", "tile_row", "tile_col", "processing_version",
+                  "ingested_at", "predicted_label"]
+
+
+def upsert_predictions(current: DataFrame | None, deliveries: DataFrame,
+                       model: models.FittedModel, table_dir: str) -> DataFrame:
+    """Merge one batch of deliveries into the per-patch prediction table.
+
+    The newest delivery of a patch (latest ingested_at, then the higher
+    processing_version) wins, whichever batch it came in, so re-applying a
+    batch changes nothing and an older delivery never replaces a newer one.
+    """
+    from patchlearn.operators.upsert import merge_version
+
+    batch = scored_deliveries(model, deliveries).select(*UPSERT_COLUMNS)
+    order = F.struct(F.col("ingested_at"), F.col("processing_version"))
+    return merge_version(current, batch, "patch_id", order, table_dir)
+
+
+def scene_prediction_upsert(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
+    """Keep the per-patch prediction table current as deliveries arrive.
+
+    Deliveries are applied in ``batches`` consecutive ranges of ingested_at
+    (cut at approximate quantiles, so batches are about equal in size), each
+    merged into the table by ``patch_id``.
+    """
+    data = load_labelled(spark, data_dir)
+    model = final_model(data)
+    deliveries = sp.read_scene_patches(spark, data_dir)
+    require_scoreable(deliveries)
+    probs = [i / batches for i in range(1, batches)]
+    cuts = deliveries.select(F.unix_micros("ingested_at").alias("t")).agg(
+        F.percentile_approx("t", probs, 10_000).alias("c")).first()["c"] if batches > 1 else []
+    table_dir = table_path(spark, "scene_predictions")
+    current = None
+    t = F.unix_micros("ingested_at")
+    bounds = [None, *cuts, None]
+    for lo, hi in zip(bounds[:-1], bounds[1:]):
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (t > F.lit(lo))
+        if hi is not None:
+            cond = cond & (t <= F.lit(hi))
+        current = upsert_predictions(current, deliveries.where(cond), model, table_dir)
+    return current

@@ -1,0 +1,59 @@
+"""Versioned tables written from streaming micro-batches.
+
+A micro-batch may run again after a failure with the same batch id. Every
+version is therefore named by the batch id that produced it and computed
+from the newest version of an *earlier* batch, so re-running a batch
+recomputes the same content instead of applying its changes twice.
+Versions are complete only once Spark's success marker is written.
+"""
+
+from __future__ import annotations
+
+import re
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+_VERSION = re.compile(r"^batch-(\d+)-[0-9a-f]+$")
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
+
+
+def versions(spark: SparkSession, table_dir: str) -> list[tuple[int, str]]:
+    """Complete versions of a table as (batch id, path), oldest first."""
+    fs, hpath, jvm = _fs(spark, table_dir)
+    if not fs.exists(hpath):
+        return []
+    out = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        m = _VERSION.match(name)
+        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            out.append((int(m.group(1)), status.getPath().toString()))
+    return sorted(out)
+
+
+def version_before(spark: SparkSession, table_dir: str, batch_id: int, schema) -> DataFrame | None:
+    """The newest complete version written by a batch earlier than ``batch_id``."""
+    earlier = [p for b, p in versions(spark, table_dir) if b < batch_id]
+    if not earlier:
+        return None
+    return spark.read.schema(schema).parquet(earlier[-1])
+
+
+def latest(spark: SparkSession, table_dir: str, schema) -> DataFrame:
+    """The current content of a table (empty when nothing was written yet)."""
+    found = versions(spark, table_dir)
+    if not found:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(found[-1][1])
+
+
+def write_version(df: DataFrame, table_dir: str, batch_id: int) -> str:
+    path = f"{table_dir}/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
