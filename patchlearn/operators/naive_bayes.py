@@ -111,34 +111,22 @@ class NaiveBayesModel:
         return cols
 
 
-def argmax_smaller_first(scores: list[Column]) -> Column:
-    """Index of the largest score as DOUBLE; ties go to the smaller index."""
-    best = F.greatest(*[F.struct(s.alias("s"), F.lit(-i).alias("i")) for i, s in enumerate(scores)])
-    return (-best["i"]).cast("double")
-
-
-def softmax(scores: list[Column]) -> Column:
-    """Posterior probabilities exp(s_c - M) / sum_k exp(s_k - M) as ARRAY<DOUBLE>."""
-    top = F.greatest(*scores)
-    exps = [F.exp(s - top) for s in scores]
-    total = exps[0]
-    for e in exps[1:]:
-        total = total + e
-    return F.array(*[e / total for e in exps])
-
-
 def with_scores(df: DataFrame, scores: list[Column]) -> DataFrame:
     """Add ``raw_scores``, ``probability`` (arrays) and ``prediction``.
 
-    Scores are materialised once as an array column and reused, so each is
-    evaluated a single time per row.
+    The class scores are built once as one array; the prediction (first
+    largest score, so ties go to the smaller label) and the posterior
+    exp(s_c - M) / sum_k exp(s_k - M) are array functions over it, which keeps
+    the expression small however many classes there are.
     """
-    k = len(scores)
     scored = df.withColumn("raw_scores", F.array(*scores))
-    parts = [F.col("raw_scores")[i] for i in range(k)]
-    return scored.withColumn("prediction", argmax_smaller_first(parts)).withColumn(
-        "probability", softmax(parts)
-    )
+    raw = F.col("raw_scores")
+    top = F.array_max(raw)
+    first_best = (F.array_position(raw, top) - 1).cast("double")
+    exps = F.transform(raw, lambda v: F.exp(v - top))
+    probability = F.transform(
+        exps, lambda e: e / F.aggregate(exps, F.lit(0.0), lambda acc, x: acc + x))
+    return scored.withColumn("prediction", first_best).withColumn("probability", probability)
 
 
 def fit_naive_bayes(df: DataFrame, labels: list[str], features: list[str] = FEATURES,

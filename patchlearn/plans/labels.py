@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from patchlearn.config import FEATURES
 from patchlearn.operators.upsert import merge_version
+from patchlearn.plans.quality import DELIVERY_ORDER_SQL, LATEST_PATCHES_SQL
 from patchlearn.session import table_path
 from patchlearn.sources import reference_labels as rl
 from patchlearn.sources import scene_patches as sp
@@ -64,3 +65,51 @@ def training_from_reference_labels(spark: SparkSession, data_dir: str) -> DataFr
         "patch_id", "scene_id", F.col("label").alias("string_label"),
         (F.col("agreeing") / F.col("judgements")).alias("agreement"), *FEATURES,
     )
+
+
+# Reference SQL (DuckDB dialect) for the exactly defined label jobs.
+
+VALID_JUDGEMENTS_SQL = r"""
+normalised AS (
+  SELECT label_id, patch_id, annotator, labelled_at,
+         lower(regexp_replace(label, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) AS label
+  FROM reference_labels),
+judged AS (
+  SELECT patch_id, annotator, label, labelled_at, max(label_id) AS label_id
+  FROM normalised
+  WHERE label IN ('alongside', 'building', 'road', 'vegetation', 'water')
+  GROUP BY ALL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY patch_id ORDER BY labelled_at DESC, label_id DESC) AS rn,
+         count(*) OVER (PARTITION BY patch_id) AS judgements,
+         count(*) OVER (PARTITION BY patch_id, label) AS votes
+  FROM judged),
+merged AS (
+  SELECT patch_id, label, annotator, labelled_at, judgements, votes AS agreeing
+  FROM ranked WHERE rn = 1)
+"""
+
+REFERENCE_LABEL_MERGE_SQL = f"WITH {VALID_JUDGEMENTS_SQL} SELECT * FROM merged"
+
+LABEL_DISAGREEMENT_SQL = f"""WITH {VALID_JUDGEMENTS_SQL},
+per_label AS (
+  SELECT patch_id, label, count(*) AS votes, count(DISTINCT annotator) AS annotators,
+         min(labelled_at) AS first_at, max(labelled_at) AS last_at
+  FROM judged GROUP BY 1, 2)
+SELECT * FROM per_label
+WHERE patch_id IN (SELECT patch_id FROM per_label GROUP BY 1 HAVING count(*) >= 2)"""
+
+REFERENCE_LABEL_COVERAGE_SQL = f"""WITH {VALID_JUDGEMENTS_SQL},
+cur AS (
+  SELECT patch_id, scene_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY patch_id ORDER BY {DELIVERY_ORDER_SQL}) AS rn
+    FROM scene_patches) WHERE rn = 1),
+counts AS (
+  SELECT scene_id, m.label, count(*) AS patches
+  FROM cur LEFT JOIN merged m USING (patch_id) GROUP BY 1, 2)
+SELECT *, patches / sum(patches) OVER (PARTITION BY scene_id) AS share FROM counts"""
+
+TRAINING_FROM_REFERENCE_LABELS_SQL = f"""WITH {VALID_JUDGEMENTS_SQL}, {LATEST_PATCHES_SQL}
+SELECT l.patch_id, l.scene_id, m.label AS string_label, m.agreeing / m.judgements AS agreement,
+       {", ".join("l." + f for f in FEATURES)}
+FROM latest l JOIN merged m USING (patch_id) WHERE l.valid"""

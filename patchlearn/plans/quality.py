@@ -101,3 +101,62 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         F.explode(F.arrays_zip(probs.alias("q"), F.col("_f.values").alias("value"))).alias("_qv"),
         "n",
     ).select("feature", F.col("_qv.q").alias("q"), F.col("_qv.value").alias("value"), "n")
+
+
+# Reference SQL (DuckDB dialect) for the exactly defined reports.
+
+_VALID_FEATURES_SQL = " AND ".join(
+    f"({f} IS NOT NULL AND NOT isnan({f}) AND NOT isinf({f}) AND {f} >= 0)" for f in FEATURES
+)
+
+DELIVERY_ORDER_SQL = ", ".join(
+    ["ingested_at DESC", "processing_version DESC", f"({_VALID_FEATURES_SQL}) DESC"]
+    + [f"{c} DESC NULLS LAST" for c in sp.TIE_BREAK]
+)
+
+LATEST_PATCHES_SQL = f"""
+latest AS (
+  SELECT * EXCLUDE (rn), {_VALID_FEATURES_SQL} AS valid FROM (
+    SELECT *, count(*) OVER (PARTITION BY patch_id) AS deliveries,
+           row_number() OVER (PARTITION BY patch_id ORDER BY {DELIVERY_ORDER_SQL}) AS rn
+    FROM scene_patches) WHERE rn = 1)
+"""
+
+SCENE_PATCH_LATEST_SQL = f"WITH {LATEST_PATCHES_SQL} SELECT * FROM latest"
+
+SCENE_QUALITY_REPORT_SQL = f"""WITH {LATEST_PATCHES_SQL},
+cur AS (
+  SELECT scene_id, CASE
+    WHEN {" OR ".join(f"{f} IS NULL" for f in FEATURES)} THEN 'null_features'
+    WHEN {" OR ".join(f"isnan({f})" for f in FEATURES)} THEN 'nan_features'
+    WHEN {" OR ".join(f"isinf({f})" for f in FEATURES)} THEN 'infinite_features'
+    WHEN {" OR ".join(f"{f} < 0" for f in FEATURES)} THEN 'no_data' END AS reason
+  FROM latest),
+reasons AS (
+  SELECT scene_id,
+         count(*) FILTER (WHERE reason = 'null_features') AS null_features,
+         count(*) FILTER (WHERE reason = 'nan_features') AS nan_features,
+         count(*) FILTER (WHERE reason = 'infinite_features') AS infinite_features,
+         count(*) FILTER (WHERE reason = 'no_data') AS no_data,
+         count(*) FILTER (WHERE reason IS NULL) AS usable
+  FROM cur GROUP BY 1),
+per_patch AS (
+  SELECT scene_id, patch_id, count(*) AS d FROM (SELECT DISTINCT * FROM scene_patches) GROUP BY 1, 2),
+copies AS (
+  SELECT scene_id, count(*) AS patches, sum(d) AS distinct_rows,
+         count(*) FILTER (WHERE d > 1) AS reprocessed FROM per_patch GROUP BY 1),
+totals AS (SELECT scene_id, count(*) AS rows FROM scene_patches GROUP BY 1)
+SELECT t.scene_id, t.scene_id IN (SELECT scene_id FROM scenes) AS known, rows, patches,
+       rows - distinct_rows AS exact_copies, reprocessed, null_features, nan_features,
+       infinite_features, no_data, usable
+FROM totals t JOIN copies USING (scene_id) JOIN reasons USING (scene_id)"""
+
+LATE_PATCH_REPORT_SQL = """
+WITH j AS (
+  SELECT p.scene_id, p.patch_id, epoch_us(p.ingested_at) - epoch_us(s.acquired_at) AS lag_us
+  FROM scene_patches p JOIN scenes s USING (scene_id))
+SELECT scene_id, count(*) AS rows,
+       count(*) FILTER (WHERE lag_us > 86400000000) AS late_rows,
+       count(DISTINCT patch_id) FILTER (WHERE lag_us > 86400000000) AS late_patches,
+       max(lag_us) / 1e6 / 3600.0 AS max_lateness_hours
+FROM j GROUP BY 1"""

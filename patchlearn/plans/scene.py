@@ -354,9 +354,10 @@ def upsert_predictions(current: DataFrame | None, deliveries: DataFrame,
     """
     from patchlearn.operators.upsert import merge_version
 
-    batch = scored_deliveries(model, deliveries).select(*UPSERT_COLUMNS)
-    order = F.struct(F.col("ingested_at"), F.col("processing_version"))
-    return merge_version(current, batch, "patch_id", order, table_dir)
+    scored = scored_deliveries(model, deliveries.withColumn("_order", sp.delivery_order(deliveries)))
+    batch = scored.select(*UPSERT_COLUMNS, "_order")
+    merged = merge_version(current, batch, "patch_id", F.col("_order"), table_dir)
+    return merged
 
 
 def scene_prediction_upsert(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
@@ -384,4 +385,4 @@ def scene_prediction_upsert(spark: SparkSession, data_dir: str, batches: int = 4
         if hi is not None:
             cond = cond & (t <= F.lit(hi))
         current = upsert_predictions(current, deliveries.where(cond), model, table_dir)
-    return current
+    return current.drop("_order")

@@ -108,3 +108,66 @@ def pixel_scene_classification(spark: SparkSession, data_dir: str) -> DataFrame:
         "predicted_label", feat.label_name(F.col("prediction"), labels))
     return class_shares(scored, by=["scene_id"]).select(
         "scene_id", "predicted_label", "count", "percentage")
+
+
+# Reference SQL (DuckDB dialect) for the texture jobs.
+
+PIXEL_LEVELS_SQL = """
+px AS (
+  SELECT patch_id, y, x, max(scene_id) AS scene_id, max(intensity) AS intensity
+  FROM patch_pixels GROUP BY 1, 2, 3),
+lv AS (SELECT patch_id, y, x, CAST(floor(intensity / 32) AS INTEGER) AS g FROM px
+       WHERE intensity IS NOT NULL),
+patch_scene AS (SELECT patch_id, max(scene_id) AS scene_id FROM px GROUP BY 1)
+"""
+
+GLCM_FEATURE_EXTRACTION_SQL = f"""WITH {PIXEL_LEVELS_SQL},
+e AS (SELECT a.patch_id, a.g AS i, b.g AS j FROM lv a JOIN lv b
+      ON a.patch_id = b.patch_id AND a.y = b.y AND a.x + 1 = b.x),
+c AS (SELECT patch_id, i, j, count(*) AS n
+      FROM (SELECT * FROM e UNION ALL SELECT patch_id, j, i FROM e) GROUP BY 1, 2, 3),
+p AS (SELECT *, n / sum(n) OVER (PARTITION BY patch_id) AS p,
+             sum(n) OVER (PARTITION BY patch_id) AS tot FROM c),
+m AS (SELECT patch_id, sum(p * i) AS mu FROM p GROUP BY 1)
+SELECT patch_id, any_value(scene_id) AS scene_id, CAST(any_value(tot) / 2 AS BIGINT) AS pair_count,
+       sum(p * (i - j) * (i - j)) AS contrast, sum(p * abs(i - j)) AS dissimilarity,
+       sum(p / (1 + (i - j) * (i - j))) AS homogeneity, sum(p * p) AS asm,
+       sqrt(sum(p * p)) AS energy, -sum(p * ln(p)) AS entropy, any_value(mu) AS glcm_mean,
+       sum(p * (i - mu) * (i - mu)) AS glcm_variance
+FROM p JOIN m USING (patch_id) JOIN patch_scene USING (patch_id)
+GROUP BY patch_id"""
+
+GLCM_DIRECTIONAL_FEATURES_SQL = f"""WITH {PIXEL_LEVELS_SQL},
+o AS (SELECT * FROM (VALUES (0, 0, 1), (1, 1, 1), (2, 1, 0), (3, 1, -1)) t(d, dy, dx)),
+e AS (SELECT a.patch_id, o.d, a.g AS i, b.g AS j FROM lv a JOIN o ON TRUE JOIN lv b
+      ON a.patch_id = b.patch_id AND b.y = a.y + o.dy AND b.x = a.x + o.dx),
+c AS (SELECT patch_id, d, i, j, count(*) AS n
+      FROM (SELECT * FROM e UNION ALL SELECT patch_id, d, j, i FROM e) GROUP BY ALL),
+p AS (SELECT *, n / sum(n) OVER (PARTITION BY patch_id, d) AS p FROM c),
+m AS (SELECT patch_id, d, sum(p * i) AS mu FROM p GROUP BY ALL),
+f AS (SELECT patch_id, d, sum(p * (i - j) * (i - j)) AS contrast,
+             sum(p / (1 + (i - j) * (i - j))) AS homogeneity, sum(p * p) AS asm,
+             -sum(p * ln(p)) AS entropy, sum(p * (i - mu) * (i - mu)) AS s2,
+             sum(p * (i - mu) * (j - mu)) AS cov
+      FROM p JOIN m USING (patch_id, d) GROUP BY ALL),
+ff AS (SELECT *, CASE WHEN s2 = 0 THEN 1.0 ELSE cov / s2 END AS correlation FROM f)
+SELECT patch_id, CAST(count(*) AS INTEGER) AS directions,
+       avg(contrast) AS contrast_mean, max(contrast) - min(contrast) AS contrast_range,
+       avg(homogeneity) AS homogeneity_mean, max(homogeneity) - min(homogeneity) AS homogeneity_range,
+       avg(asm) AS asm_mean, max(asm) - min(asm) AS asm_range,
+       avg(entropy) AS entropy_mean, max(entropy) - min(entropy) AS entropy_range,
+       avg(correlation) AS correlation_mean, max(correlation) - min(correlation) AS correlation_range
+FROM ff GROUP BY patch_id"""
+
+PIXEL_PATCH_COMPLETENESS_SQL = f"""WITH {PIXEL_LEVELS_SQL},
+pairs AS (SELECT a.patch_id, count(*) AS n FROM lv a JOIN lv b
+          ON a.patch_id = b.patch_id AND a.y = b.y AND a.x + 1 = b.x GROUP BY 1),
+tot AS (SELECT patch_id, count(*) AS rows FROM patch_pixels GROUP BY 1),
+dis AS (SELECT patch_id, count(*) AS drows FROM (SELECT DISTINCT * FROM patch_pixels) GROUP BY 1),
+per AS (SELECT patch_id, max(scene_id) AS scene_id, count(*) AS positions,
+               count(*) FILTER (WHERE intensity IS NULL) AS null_pixels,
+               count(DISTINCT y) AS rows_present
+        FROM px GROUP BY 1)
+SELECT per.patch_id, scene_id, positions, null_pixels, rows - drows AS repeated_rows, rows_present,
+       positions = 64 AND null_pixels = 0 AS complete, coalesce(n, 0) AS usable_pairs
+FROM per JOIN tot USING (patch_id) JOIN dis USING (patch_id) LEFT JOIN pairs USING (patch_id)"""

@@ -41,10 +41,17 @@ def parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_labelled(spark: SparkSession, data_dir: str) -> LabelledData:
-    """Valid training lines as labelled rows (not written anywhere)."""
+    """Valid training lines as labelled rows.
+
+    The validated rows are written once to the shared output folder and read
+    back: every model fit, fold and score then starts from that small table
+    instead of re-parsing text lines, and the lineage is cut, so a lost
+    executor never forces the parse to run again.
+    """
     valid = cf.valid_rows(parsed_lines(spark, data_dir))
-    labels = feat.label_dictionary(valid)
-    rows = feat.index_labels(valid, labels)
+    stored = write_table(valid, table_path(spark, "labelled_rows"))
+    labels = feat.label_dictionary(stored)
+    rows = feat.index_labels(stored, labels)
     return LabelledData(rows.select("line_id", "string_label", *FEATURES, "label"), labels)
 
 
@@ -269,3 +276,123 @@ def require_coverage(coverage: DataFrame) -> None:
 def union_all(dfs: list[DataFrame]) -> DataFrame:
     """Stack tables by column name, keeping duplicates."""
     return reduce(lambda a, b: a.unionByName(b), dfs)
+
+
+# Reference SQL (DuckDB dialect) for the exactly defined training-file jobs.
+# Each statement reads the raw tables by name and restates the rules
+# independently of the Spark code above; the tests compare the two.
+
+PARSED_LINES_SQL = r"""
+raw AS (
+  SELECT line_id, class_file, line_no, line, loaded_at,
+         regexp_replace(regexp_replace(class_file, '^.*/', ''), '\.csv$', '') AS string_label,
+         string_split(regexp_replace(regexp_replace(line, '^\x{FEFF}', ''), '\r+$', ''), ',') AS f
+  FROM class_file_lines),
+stripped AS (
+  SELECT *, list_transform(f, lambda x: trim(x, ' ' || chr(9))) AS t FROM raw),
+converted AS (
+  SELECT *, list_transform(t, lambda x: TRY_CAST(x AS FLOAT)) AS n FROM stripped),
+parsed AS (
+  SELECT *, CASE
+    WHEN len(t) = 8 AND list_transform(t, lambda x: lower(x)) =
+         ['contrast', 'dissimilarity', 'homogeneity', 'asm', 'energy', 'entropy',
+          'glcm_mean', 'glcm_variance'] THEN 'header'
+    WHEN len(t) <> 8 THEN 'field_count'
+    WHEN NOT list_bool_and(list_transform(t, lambda x: coalesce(regexp_full_match(x,
+         '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'), false))) THEN 'not_a_number'
+    WHEN list_bool_or(list_transform(n, lambda x: isinf(x) OR isnan(x))) THEN 'not_finite'
+    WHEN list_bool_or(list_transform(n, lambda x: x < 0)) THEN 'negative'
+  END AS reason
+  FROM converted),
+labelled AS (
+  SELECT line_id, string_label,
+         n[1] AS contrast, n[2] AS dissimilarity, n[3] AS homogeneity, n[4] AS asm,
+         n[5] AS energy, n[6] AS entropy, n[7] AS glcm_mean, n[8] AS glcm_variance,
+         CAST(dense_rank() OVER (ORDER BY string_label) - 1 AS DOUBLE) AS label
+  FROM parsed WHERE reason IS NULL),
+hashed AS (
+  SELECT *, CAST(('0x' || substr(md5('42:' || CAST(line_id AS VARCHAR)), 1, 8)) AS BIGINT) AS b
+  FROM labelled)
+"""
+
+LABELLED_TRAINING_LOAD_SQL = f"WITH {PARSED_LINES_SQL} SELECT * FROM labelled"
+
+CLASS_LINE_QUARANTINE_SQL = f"""WITH {PARSED_LINES_SQL}
+SELECT line_id, class_file, line_no, reason, line FROM parsed WHERE reason IS NOT NULL"""
+
+CLASS_FILE_SCAN_SQL = r"""
+WITH s AS (
+  SELECT line_id, regexp_replace(regexp_replace(class_file, '^.*/', ''), '\.csv$', '') AS string_label,
+         string_split(regexp_replace(line, '\r+$', ''), ',') AS f
+  FROM class_file_lines)
+SELECT line_id, string_label, CAST(len(f) AS INTEGER) AS field_count,
+       f[1] AS _c0, f[2] AS _c1, f[3] AS _c2, f[4] AS _c3, f[5] AS _c4, f[6] AS _c5, f[7] AS _c6,
+       f[8] AS _c7
+FROM s"""
+
+CLASS_FILE_WIDTH_PROFILE_SQL = r"""
+SELECT class_file, CAST(len(string_split(regexp_replace(line, '\r+$', ''), ',')) AS INTEGER) AS field_count,
+       count(*) AS lines, min(line_no) AS first_line_no, max(line_no) AS last_line_no
+FROM class_file_lines GROUP BY 1, 2"""
+
+CLASS_FILE_BATCH_REPORT_SQL = f"""WITH {PARSED_LINES_SQL}
+SELECT regexp_replace(class_file, '/[^/]*$', '') AS batch, string_label, count(*) AS lines,
+       count(*) FILTER (WHERE reason IS NULL) AS valid_lines,
+       count(*) FILTER (WHERE reason IS NOT NULL) AS rejected_lines,
+       min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
+FROM parsed GROUP BY 1, 2"""
+
+CLASS_BALANCE_SQL = f"""WITH {PARSED_LINES_SQL}
+SELECT CAST(dense_rank() OVER (ORDER BY string_label) - 1 AS DOUBLE) AS label, string_label,
+       count(*) AS rows, count(*) / sum(count(*)) OVER () AS share,
+       count(DISTINCT class_file) AS files
+FROM parsed WHERE reason IS NULL GROUP BY string_label"""
+
+KEYED_SPLIT_SQL = f"""WITH {PARSED_LINES_SQL}
+SELECT line_id, string_label, b, CASE WHEN b % 100 < 80 THEN 'train' ELSE 'test' END AS side
+FROM hashed"""
+
+KFOLD_ASSIGNMENT_SQL = f"""WITH {PARSED_LINES_SQL}
+SELECT line_id, string_label, CAST(b % 10 AS INTEGER) AS fold FROM hashed"""
+
+STRATIFIED_SPLIT_SQL = f"""WITH {PARSED_LINES_SQL},
+ranked AS (
+  SELECT line_id, string_label,
+         row_number() OVER (PARTITION BY string_label ORDER BY b, line_id) AS r,
+         count(*) OVER (PARTITION BY string_label) AS n
+  FROM hashed)
+SELECT line_id, string_label,
+       CASE WHEN r <= floor(0.8 * n + 0.5) THEN 'train' ELSE 'test' END AS side
+FROM ranked"""
+
+FEATURE_CLASS_SUMMARY_SQL = f"""WITH {PARSED_LINES_SQL},
+long AS (
+  UNPIVOT labelled ON contrast, dissimilarity, homogeneity, asm, energy, entropy, glcm_mean,
+  glcm_variance INTO NAME feature VALUE v)
+SELECT string_label, feature, count(*) AS rows, min(CAST(v AS DOUBLE)) AS min_value,
+       max(CAST(v AS DOUBLE)) AS max_value, avg(CAST(v AS DOUBLE)) AS mean_value,
+       stddev_samp(CAST(v AS DOUBLE)) AS stddev_value
+FROM long GROUP BY 1, 2"""
+
+FEATURE_HISTOGRAMS_SQL = f"""WITH {PARSED_LINES_SQL},
+long AS (
+  SELECT string_label, feature, CAST(v AS DOUBLE) AS v FROM (
+    UNPIVOT labelled ON contrast, dissimilarity, homogeneity, asm, energy, entropy, glcm_mean,
+    glcm_variance INTO NAME feature VALUE v)),
+r AS (SELECT feature, min(v) AS lo, max(v) AS hi FROM long GROUP BY 1),
+binned AS (
+  SELECT l.feature, l.string_label, r.lo, r.hi,
+         CAST(CASE WHEN r.hi = r.lo THEN 0
+                   ELSE least(floor((l.v - r.lo) / (r.hi - r.lo) * 32), 31) END AS INTEGER) AS bin
+  FROM long l JOIN r USING (feature))
+SELECT feature, bin, any_value(lo) + bin * (any_value(hi) - any_value(lo)) / 32 AS bin_low,
+       string_label, count(*) AS rows
+FROM binned GROUP BY feature, bin, string_label"""
+
+TRAINING_DUPLICATE_ROWS_SQL = f"""WITH {PARSED_LINES_SQL}
+SELECT contrast, dissimilarity, homogeneity, asm, energy, entropy, glcm_mean, glcm_variance,
+       count(*) AS occurrences, count(DISTINCT string_label) AS classes,
+       list_sort(list_distinct(list(string_label))) AS labels
+FROM labelled
+GROUP BY contrast, dissimilarity, homogeneity, asm, energy, entropy, glcm_mean, glcm_variance
+HAVING count(*) > 1"""

@@ -68,12 +68,16 @@ def scan_class_lines(lines: DataFrame) -> DataFrame:
     included); short lines are padded with null and long lines cut, as a
     positional CSV reader does. ``field_count`` is the count before padding.
     """
-    fields = _raw_fields(F.col("line"))
-    return lines.select(
+    split = lines.select(
         "line_id",
         class_of_file(F.col("class_file")).alias("string_label"),
-        F.size(fields).cast("int").alias("field_count"),
-        *[F.get(fields, i).alias(c) for i, c in enumerate(POSITIONAL)],
+        _raw_fields(F.col("line")).alias("_fields"),
+    )
+    return split.select(
+        "line_id",
+        "string_label",
+        F.size("_fields").cast("int").alias("field_count"),
+        *[F.get("_fields", i).alias(c) for i, c in enumerate(POSITIONAL)],
     )
 
 
@@ -84,47 +88,37 @@ def parse_class_lines(lines: DataFrame) -> DataFrame:
     ``loaded_at`` plus ``string_label``, the eight FLOAT features (null unless
     the line is valid) and ``reason``, the first check the line fails, or
     null for a valid line.
+
+    The line is split, stripped and converted once each, as array columns;
+    the checks are array predicates over them, so the plan stays small.
     """
+    keep = ["line_id", "class_file", "line_no", "line", "loaded_at"]
     cleaned = F.regexp_replace(F.regexp_replace(F.col("line"), "^\ufeff", ""), "\r+$", "")
-    fields = F.split(cleaned, ",", -1)
-    stripped = [F.trim(F.get(fields, i), F.lit(" \t")) for i in range(len(FEATURES))]
-    values = [s.try_cast("float") for s in stripped]
-
-    n_fields = F.size(fields)
-    is_header = (n_fields == len(FEATURES)) & reduce(
-        lambda a, b: a & b,
-        [F.lower(s) == F.lit(name) for s, name in zip(stripped, FEATURES)],
-    )
-    not_number = reduce(
-        lambda a, b: a | b, [~F.coalesce(s.rlike(PLAIN_NUMBER), F.lit(False)) for s in stripped]
-    )
-    not_finite = reduce(
-        lambda a, b: a | b,
-        [F.coalesce(F.isnan(v) | (F.abs(v) == float("inf")), F.lit(True)) for v in values],
+    stage = lines.select(
+        *keep,
+        class_of_file(F.col("class_file")).alias("string_label"),
+        F.transform(F.split(cleaned, ",", -1), lambda f: F.trim(f, F.lit(" \t"))).alias("_fields"),
+    ).select(
+        *keep, "string_label", "_fields",
+        F.transform("_fields", lambda f: f.try_cast("float")).alias("_values"),
     )
-    negative = reduce(lambda a, b: a | b, [v < 0 for v in values])
-
+    fields, values = F.col("_fields"), F.col("_values")
+    header = F.array(*[F.lit(name) for name in FEATURES])
     reason = (
-        F.when(is_header, "header")
-        .when(n_fields != len(FEATURES), "field_count")
-        .when(not_number, "not_a_number")
-        .when(not_finite, "not_finite")
-        .when(negative, "negative")
-    )
-    parsed = lines.select(
-        "line_id",
-        "class_file",
-        "line_no",
-        "line",
-        "loaded_at",
-        class_of_file(F.col("class_file")).alias("string_label"),
-        reason.alias("reason"),
-        *[v.alias(name) for v, name in zip(values, FEATURES)],
+        F.when((F.size(fields) == len(FEATURES))
+               & (F.transform(fields, lambda f: F.lower(f)) == header), "header")
+        .when(F.size(fields) != len(FEATURES), "field_count")
+        .when(F.exists(fields, lambda f: ~F.coalesce(f.rlike(PLAIN_NUMBER), F.lit(False))),
+              "not_a_number")
+        .when(F.exists(values, lambda v: F.isnan(v) | (F.abs(v) == float("inf"))), "not_finite")
+        .when(F.exists(values, lambda v: v < 0), "negative")
     )
+    checked = stage.select(*keep, "string_label", "_values", reason.alias("reason"))
     # Features of rejected lines are never exposed.
-    return parsed.select(
-        *[c for c in parsed.columns if c not in FEATURES],
-        *[F.when(F.col("reason").isNull(), F.col(n)).alias(n) for n in FEATURES],
+    return checked.select(
+        *keep, "string_label", "reason",
+        *[F.when(F.col("reason").isNull(), F.get("_values", i)).alias(name)
+          for i, name in enumerate(FEATURES)],
     )
 
 

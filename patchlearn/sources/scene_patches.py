@@ -29,6 +29,20 @@ def read_scenes(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_in(data_dir, "scenes"))
 
 
+# Ordering of deliveries of one patch, newest last: arrival time, then
+# processing version. Rows still tied differ only in delivered values; a
+# valid row is preferred, then the larger feature values and position, so the
+# choice is the same whatever the engine, batching or arrival order.
+TIE_BREAK = [*FEATURES, "tile_row", "tile_col", "scene_id"]
+
+
+def delivery_order(df: DataFrame):
+    """Struct that orders deliveries of a patch from oldest to newest."""
+    extra = [F.col(c) for c in TIE_BREAK if c in df.columns]
+    valid = [all_features_valid()] if all(f in df.columns for f in FEATURES) else []
+    return F.struct(F.col("ingested_at"), F.col("processing_version"), *valid, *extra)
+
+
 def latest_patches(patches: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The current row of each ``patch_id``, plus ``deliveries`` and ``valid``.
 
@@ -40,7 +54,7 @@ def latest_patches(patches: DataFrame, columns: list[str] | None = None) -> Data
     """
     keep = columns or [c for c in SCENE_PATCH_COLUMNS if c in patches.columns]
     carried = [c for c in keep if c != "patch_id"]
-    order = F.struct(F.col("ingested_at"), F.col("processing_version"))
+    order = delivery_order(patches)
     latest = patches.groupBy("patch_id").agg(
         F.max_by(F.struct(*carried), order).alias("_row"),
         F.count(F.lit(1)).alias("deliveries"),

@@ -11,6 +11,7 @@ batch id so a re-run batch is not counted twice.
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Iterator
 
@@ -22,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from patchlearn.functions.reporting import whole_percentage
+from patchlearn.sources.scene_patches import TIE_BREAK
 from patchlearn.operators.models import FittedModel
 from patchlearn.plans.scene import scored_deliveries
 from patchlearn.streaming import tables
@@ -32,21 +34,37 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DELTA_SCHEMA = "scene_id long, predicted_label string, delta long"
 STATE_SCHEMA = ("ingested_at timestamp, processing_version string, scene_id long, "
-                "predicted_label string")
+                "predicted_label string, tie array<double>")
 COUNT_SCHEMA = "scene_id long, predicted_label string, count long"
 
 
+def _tie(row) -> list[float]:
+    """Tie-break values of a delivery, encoded so that list order matches
+    Spark's struct order: validity, then each value with null lowest and NaN
+    highest. Pandas shows nulls as NaN, so nulls come as separate flags."""
+    out = [1.0 if row.valid else 0.0]
+    for c in TIE_BREAK:
+        v = getattr(row, f"_v_{c}")
+        if getattr(row, f"_n_{c}"):
+            out += [0.0, 0.0]
+        elif math.isnan(v):
+            out += [2.0, 0.0]
+        else:
+            out += [1.0, float(v)]
+    return out
+
+
 def _move(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     current = state.get if state.exists else None
     best = None
     for pdf in batches:
         for row in pdf.itertuples(index=False):
-            order = (pd.Timestamp(row.ingested_at), row.processing_version)
+            order = (pd.Timestamp(row.ingested_at), row.processing_version, _tie(row))
             if best is None or order > best[0]:
                 best = (order, row.scene_id, row.predicted_label)
     if best is None:
         return
-    if current is not None and best[0] <= (pd.Timestamp(current[0]), current[1]):
+    if current is not None and best[0] <= (pd.Timestamp(current[0]), current[1], list(current[4])):
         return
     out = []
     if current is not None and current[3] is not None:
@@ -54,15 +72,22 @@ def _move(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[p
     label = None if pd.isna(best[2]) else best[2]
     if label is not None:
         out.append((best[1], label, 1))
-    state.update((best[0][0].to_pydatetime(), best[0][1], int(best[1]), label))
+    state.update((best[0][0].to_pydatetime(), best[0][1], int(best[1]), label, best[0][2]))
     if out:
         yield pd.DataFrame(out, columns=["scene_id", "predicted_label", "delta"])
 
 
 def delta_stream(deliveries: DataFrame, model: FittedModel) -> DataFrame:
     """Count changes caused by each batch of deliveries."""
+    # Keep the delivered values for tie-breaking; scoring zeroes invalid ones.
+    deliveries = deliveries.select(
+        "*",
+        *[F.col(c).cast("double").alias(f"_v_{c}") for c in TIE_BREAK],
+        *[F.col(c).isNull().alias(f"_n_{c}") for c in TIE_BREAK],
+    )
     scored = scored_deliveries(model, deliveries).select(
-        "patch_id", "scene_id", "ingested_at", "processing_version", "predicted_label")
+        "patch_id", "scene_id", "ingested_at", "processing_version", "predicted_label", "valid",
+        *[f"_v_{c}" for c in TIE_BREAK], *[f"_n_{c}" for c in TIE_BREAK])
     return scored.groupBy("patch_id").applyInPandasWithState(
         _move, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
