@@ -44,8 +44,8 @@ def _tie(row) -> list[float]:
     highest. Pandas shows nulls as NaN, so nulls come as separate flags."""
     out = [1.0 if row.valid else 0.0]
     for c in TIE_BREAK:
-        v = getattr(row, f"_v_{c}")
-        if getattr(row, f"_n_{c}"):
+        v = getattr(row, f"tie_v_{c}")
+        if getattr(row, f"tie_n_{c}"):
             out += [0.0, 0.0]
         elif math.isnan(v):
             out += [2.0, 0.0]
@@ -82,12 +82,12 @@ def delta_stream(deliveries: DataFrame, model: FittedModel) -> DataFrame:
     # Keep the delivered values for tie-breaking; scoring zeroes invalid ones.
     deliveries = deliveries.select(
         "*",
-        *[F.col(c).cast("double").alias(f"_v_{c}") for c in TIE_BREAK],
-        *[F.col(c).isNull().alias(f"_n_{c}") for c in TIE_BREAK],
+        *[F.col(c).cast("double").alias(f"tie_v_{c}") for c in TIE_BREAK],
+        *[F.col(c).isNull().alias(f"tie_n_{c}") for c in TIE_BREAK],
     )
     scored = scored_deliveries(model, deliveries).select(
         "patch_id", "scene_id", "ingested_at", "processing_version", "predicted_label", "valid",
-        *[f"_v_{c}" for c in TIE_BREAK], *[f"_n_{c}" for c in TIE_BREAK])
+        *[f"tie_v_{c}" for c in TIE_BREAK], *[f"tie_n_{c}" for c in TIE_BREAK])
     return scored.groupBy("patch_id").applyInPandasWithState(
         _move, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
