@@ -5,17 +5,17 @@ to grey levels, neighbouring pixels at a fixed offset form pairs, each pair
 is counted in both orders (a symmetric matrix), and texture measures are
 moments of the normalised matrix p = count / total.
 
-Everything is relational: copies of a pixel collapse in a map-side combined
-aggregate, pairs come from one equi-join of each pixel with its neighbours'
-shifted coordinates (all offsets at once), cell counts are a grouped count,
-and the measures are sums over the cells of each patch. Second moments are
+Copies of a pixel collapse in a map-side combined aggregate; the pixels are
+then hash-partitioned by patch once, neighbours are found by windows along
+each direction, and cell counts and the sums over the cells of each patch run
+in the partitions that exchange produced, with no further shuffle. Second moments are
 formed from integer sums, so variance and correlation are exact for a flat
 patch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Grey level of an 8-bit intensity: floor(v / 32), eight levels 0..7.
@@ -28,37 +28,54 @@ FOUR_DIRECTIONS = [(0, 1), (1, 1), (1, 0), (1, -1)]
 def pixel_positions(pixels: DataFrame) -> DataFrame:
     """One row per (patch, y, x): copies of a pixel row count once.
 
-    Adds ``rows`` (rows delivered for the position, copies included) and
-    ``distinct_rows`` (distinct delivered rows for it).
+    A map-side combined aggregate, so even a patch delivered many times sends
+    one row per position and partition through the shuffle. Adds ``rows``,
+    the rows delivered for the position, copies included.
     """
-    distinct = pixels.groupBy("patch_id", "scene_id", "y", "x", "intensity").agg(
-        F.count(F.lit(1)).alias("_copies"))
-    return distinct.groupBy("patch_id", "y", "x").agg(
+    return pixels.groupBy("patch_id", "y", "x").agg(
         F.max("scene_id").alias("scene_id"),
         F.max("intensity").alias("intensity"),
-        F.sum("_copies").alias("rows"),
-        F.count(F.lit(1)).alias("distinct_rows"),
+        F.count(F.lit(1)).alias("rows"),
     )
 
 
 def grey_levels(positions: DataFrame, width: int = LEVEL_WIDTH) -> DataFrame:
-    """Non-null pixels with their grey level ``g``."""
+    """Non-null pixels with their grey level ``g``, hash-partitioned by patch.
+
+    This is the one exchange keyed by patch: the neighbour windows, cell
+    counts and per-patch sums that follow are all keyed by patch first and
+    run inside these partitions. After copies are removed a patch holds at
+    most one row per position, so no single patch can overload a partition.
+    """
     return positions.where(F.col("intensity").isNotNull()).select(
-        "patch_id", "y", "x", F.floor(F.col("intensity") / width).cast("int").alias("g"))
+        "patch_id", "scene_id", F.col("y").cast("int").alias("y"), F.col("x").cast("int").alias("x"),
+        F.floor(F.col("intensity") / width).cast("int").alias("g"),
+    ).repartition("patch_id")
 
 
 def neighbour_pairs(levels: DataFrame, offsets: list[tuple[int, int]]) -> DataFrame:
-    """Pairs (y, x)-(y+dy, x+dx) with both pixels present: direction, i, j."""
-    anchors = F.explode(F.array(*[
-        F.struct(F.lit(d).alias("direction"), (F.col("y") - dy).alias("ay"),
-                 (F.col("x") - dx).alias("ax"))
-        for d, (dy, dx) in enumerate(offsets)
-    ]))
-    neighbours = levels.select("patch_id", anchors.alias("_a"), F.col("g").alias("j")).select(
-        "patch_id", F.col("_a.direction").alias("direction"), F.col("_a.ay").alias("y"),
-        F.col("_a.ax").alias("x"), "j")
-    first = levels.select("patch_id", "y", "x", F.col("g").alias("i"))
-    return first.join(neighbours, ["patch_id", "y", "x"]).select("patch_id", "direction", "i", "j")
+    """Pairs (y, x)-(y+dy, x+dx) with both pixels present: direction, i, j.
+
+    Pixels on one line of direction (dy, dx) share ``dy * x - dx * y``; in
+    (y, x) order the next pixel on that line is the neighbour exactly when it
+    sits at (y + dy, x + dx). Each direction is one window partitioned by patch
+    and line, so pairing needs no join and no further exchange.
+    """
+    nexts = []
+    for d, (dy, dx) in enumerate(offsets):
+        line = Window.partitionBy("patch_id", F.lit(dy) * F.col("x") - F.lit(dx) * F.col("y")) \
+            .orderBy("y", "x")
+        nxt = F.lead(F.struct("y", "x", "g")).over(line)
+        is_pair = (nxt["y"] == F.col("y") + dy) & (nxt["x"] == F.col("x") + dx)
+        nexts.append(F.struct(F.lit(d).alias("direction"), F.col("g").alias("i"),
+                              F.when(is_pair, nxt["g"]).alias("j")).alias(f"_d{d}"))
+    with_next = levels.select("patch_id", "scene_id", *nexts)
+    pairs = with_next.select(
+        "patch_id", "scene_id",
+        F.explode(F.array(*[F.col(f"_d{d}") for d in range(len(offsets))])).alias("_p"))
+    return pairs.where(F.col("_p.j").isNotNull()).select(
+        "patch_id", "scene_id", F.col("_p.direction").alias("direction"),
+        F.col("_p.i").alias("i"), F.col("_p.j").alias("j"))
 
 
 def cooccurrence_cells(pairs: DataFrame) -> DataFrame:
@@ -67,8 +84,8 @@ def cooccurrence_cells(pairs: DataFrame) -> DataFrame:
         F.struct(F.col("i").alias("i"), F.col("j").alias("j")),
         F.struct(F.col("j").alias("i"), F.col("i").alias("j")),
     ))
-    return pairs.select("patch_id", "direction", both.alias("_c")).groupBy(
-        "patch_id", "direction", F.col("_c.i").alias("i"), F.col("_c.j").alias("j")
+    return pairs.select("patch_id", "scene_id", "direction", both.alias("_c")).groupBy(
+        "patch_id", "scene_id", "direction", F.col("_c.i").alias("i"), F.col("_c.j").alias("j")
     ).agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -77,7 +94,7 @@ def texture_measures(cells: DataFrame) -> DataFrame:
     n = F.col("n")
     i, j = F.col("i"), F.col("j")
     d2 = (i - j) * (i - j)
-    sums = cells.groupBy("patch_id", "direction").agg(
+    sums = cells.groupBy("patch_id", "scene_id", "direction").agg(
         F.sum(n).alias("_t"),
         F.sum(n * d2).alias("_contrast"),
         F.sum(n * F.abs(i - j)).alias("_dissim"),
@@ -87,17 +104,15 @@ def texture_measures(cells: DataFrame) -> DataFrame:
         F.sum(n * i).alias("_a"),
         F.sum(n * i * i).alias("_b"),
         F.sum(n * i * j).alias("_c"),
-        F.collect_list(n).alias("_cells"),
     )
     t = F.col("_t").cast("double")
     var_num = (F.col("_b") * F.col("_t") - F.col("_a") * F.col("_a")).cast("double")
     cov_num = (F.col("_c") * F.col("_t") - F.col("_a") * F.col("_a")).cast("double")
-    entropy = -F.aggregate(
-        F.col("_cells"), F.lit(0.0),
-        lambda acc, c: acc + (c / t) * F.log(c / t),
-    )
+    # -sum (n/T) ln(n/T) = ln T - sum(n ln n) / T: plain sums, no per-cell lists.
+    entropy = F.log(t) - F.col("_nlogn") / t
     return sums.select(
         "patch_id",
+        "scene_id",
         "direction",
         (F.col("_t") / 2).cast("bigint").alias("pair_count"),
         (F.col("_contrast") / t).alias("contrast"),
@@ -114,7 +129,5 @@ def texture_measures(cells: DataFrame) -> DataFrame:
 
 def patch_textures(pixels: DataFrame, offsets: list[tuple[int, int]] = HORIZONTAL) -> DataFrame:
     """Texture measures per patch and direction, with the patch's scene."""
-    positions = pixel_positions(pixels)
-    cells = cooccurrence_cells(neighbour_pairs(grey_levels(positions), offsets))
-    scenes = positions.groupBy("patch_id").agg(F.max("scene_id").alias("scene_id"))
-    return texture_measures(cells).join(scenes, "patch_id")
+    levels = grey_levels(pixel_positions(pixels))
+    return texture_measures(cooccurrence_cells(neighbour_pairs(levels, offsets)))

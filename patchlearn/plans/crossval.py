@@ -114,21 +114,80 @@ def cv_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         cv.close()
 
 
+def compare_models(cv: Folds, specs: dict[str, models.ModelSpec], refit: bool = True,
+                   max_workers: int = 16) -> dict[str, dict]:
+    """Cross-validate several models at once.
+
+    Every fold fit and refit of every model goes into one pool of concurrent
+    fits, so the cluster stays busy while short fits finish and long ones
+    iterate. Per model: fold accuracies, refit training accuracy and the wall
+    time from its first fit starting to its last score finishing.
+    """
+    def fit_fold(name: str, k: int):
+        spec = specs[name]
+        start = time.perf_counter()
+        if spec.family == "naive_bayes":
+            preds = cv.predictions(spec).where(F.col("fold") == k)
+        else:
+            m = models.fit(spec, cv.rows.where(F.col("fold") != k), cv.labels)
+            preds = m.transform(cv.rows.where(F.col("fold") == k))
+        acc = preds.agg(F.count(F.lit(1)).alias("n"),
+                        F.count_if(F.col("prediction") == F.col("label")).alias("c")).first()
+        return start, time.perf_counter(), acc["c"] / acc["n"]
+
+    def fit_all(name: str):
+        start = time.perf_counter()
+        m = models.fit(specs[name], cv.rows, cv.labels)
+        acc = m.transform(cv.rows).agg(
+            F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
+        return start, time.perf_counter(), float(acc)
+
+    jobs = {}
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        # Longest fits first, so they never wait behind short ones.
+        order = sorted(specs, key=lambda n: specs[n].family != "logistic_regression")
+        for name in order:
+            if refit:
+                jobs[(name, "refit")] = pool.submit(fit_all, name)
+            if specs[name].family == "naive_bayes":
+                jobs[(name, "folds")] = pool.submit(
+                    lambda n=name: fold_accuracy(cv.predictions(specs[n])).collect())
+            else:
+                for k in range(cv.folds):
+                    jobs[(name, k)] = pool.submit(fit_fold, name, k)
+        done = {key: f.result() for key, f in jobs.items()}
+    out = {}
+    for name in specs:
+        spans = []
+        if specs[name].family == "naive_bayes":
+            accs = [r["accuracy"] for r in sorted(done[(name, "folds")], key=lambda r: r["fold"])]
+        else:
+            runs = [done[(name, k)] for k in range(cv.folds)]
+            accs = [r[2] for r in runs]
+            spans += [(r[0], r[1]) for r in runs]
+        result = {"fold_accuracy": accs}
+        if refit:
+            r = done[(name, "refit")]
+            spans.append((r[0], r[1]))
+            result["refit_accuracy"] = r[2]
+        result["seconds"] = (max(e for _, e in spans) - min(s for s, _ in spans)) if spans else 0.0
+        out[name] = result
+    return out
+
+
 def cv_model_comparison(spark: SparkSession, data_dir: str, write: bool = True) -> DataFrame:
     """Out-of-fold accuracy, its spread, refit training accuracy and wall time per model."""
     cv = Folds(spark, data_dir)
     try:
         specs = models.reference_models(config.LOGISTIC_CV_ITER)
+        start = time.perf_counter()
+        results = compare_models(cv, specs)
         rows = []
         for name in MODEL_ORDER:
-            start = time.perf_counter()
-            per_fold = fold_accuracy(cv.predictions(specs[name])).collect()
-            refit = models.fit(specs[name], cv.rows, cv.labels)
-            refit_acc = refit.transform(cv.rows).agg(
-                F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
-            seconds = time.perf_counter() - start
-            mean, std = _mean_std([r["accuracy"] for r in sorted(per_fold, key=lambda r: r["fold"])])
-            rows.append((name, mean, std, float(refit_acc), seconds))
+            r = results[name]
+            mean, std = _mean_std(r["fold_accuracy"])
+            seconds = r["seconds"] if r["seconds"] > 0 else time.perf_counter() - start
+            rows.append((name, mean, std, r["refit_accuracy"], seconds))
         out = spark.createDataFrame(
             rows, "model string, cv_accuracy double, cv_std double, refit_accuracy double, "
                   "seconds double")
@@ -176,14 +235,12 @@ def param_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     candidates = read_candidates(spark, data_dir)
     cv = Folds(spark, data_dir)
     try:
-        def evaluate(row):
-            spec = models.spec_from_candidate(row)
-            accs = fold_accuracy(cv.predictions(spec, max_workers=4)).collect()
-            mean, std = _mean_std([r["accuracy"] for r in sorted(accs, key=lambda r: r["fold"])])
-            return (int(row["candidate_id"]), row["model_family"], mean, std)
-
-        with ThreadPoolExecutor(max_workers=4) as pool:
-            rows = list(pool.map(evaluate, candidates))
+        specs = {str(r["candidate_id"]): models.spec_from_candidate(r) for r in candidates}
+        results = compare_models(cv, specs, refit=False)
+        rows = []
+        for r in candidates:
+            mean, std = _mean_std(results[str(r["candidate_id"])]["fold_accuracy"])
+            rows.append((int(r["candidate_id"]), r["model_family"], mean, std))
         return spark.createDataFrame(
             rows, "candidate_id bigint, model_family string, cv_accuracy double, cv_std double")
     finally:

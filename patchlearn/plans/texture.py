@@ -47,15 +47,23 @@ def glcm_directional_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pixel_patch_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, null and repeated pixels of every raw pixel patch."""
-    positions = glcm.pixel_positions(read_pixels(spark, data_dir))
-    per_patch = positions.groupBy("patch_id").agg(
+    pixels = read_pixels(spark, data_dir)
+    distinct_rows = pixels.groupBy("patch_id", "scene_id", "y", "x", "intensity").agg(
+        F.count(F.lit(1)).alias("copies"))
+    per_position = distinct_rows.groupBy("patch_id", "y", "x").agg(
+        F.max("scene_id").alias("scene_id"),
+        F.max("intensity").alias("intensity"),
+        F.sum("copies").alias("rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+    )
+    per_patch = per_position.groupBy("patch_id").agg(
         F.max("scene_id").alias("scene_id"),
         F.count(F.lit(1)).alias("positions"),
         F.count_if(F.col("intensity").isNull()).alias("null_pixels"),
         (F.sum("rows") - F.sum("distinct_rows")).alias("repeated_rows"),
         F.count_distinct("y").alias("rows_present"),
     )
-    pairs = glcm.neighbour_pairs(glcm.grey_levels(positions), glcm.HORIZONTAL).groupBy(
+    pairs = glcm.neighbour_pairs(glcm.grey_levels(per_position), glcm.HORIZONTAL).groupBy(
         "patch_id").agg(F.count(F.lit(1)).alias("usable_pairs"))
     return per_patch.join(pairs, "patch_id", "left").select(
         "patch_id", "scene_id", "positions", "null_pixels", "repeated_rows", "rows_present",
