@@ -104,12 +104,12 @@ def cv_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     cv = Folds(spark, data_dir)
     try:
         specs = models.reference_models(config.LOGISTIC_CV_ITER)
-        parts = [
-            fold_accuracy(cv.predictions(specs[name])).select(
-                F.lit(name).alias("model"), "fold", "score_rows", "accuracy")
-            for name in MODEL_ORDER
+        results = compare_models(cv, specs, refit=False)
+        rows = [
+            (name, k, int(results[name]["fold_rows"][k]), float(results[name]["fold_accuracy"][k]))
+            for name in MODEL_ORDER for k in range(cv.folds)
         ]
-        return materialize_small(union_all(parts))
+        return spark.createDataFrame(rows, "model string, fold int, score_rows bigint, accuracy double")
     finally:
         cv.close()
 
@@ -133,7 +133,7 @@ def compare_models(cv: Folds, specs: dict[str, models.ModelSpec], refit: bool =
             preds = m.transform(cv.rows.where(F.col("fold") == k))
         acc = preds.agg(F.count(F.lit(1)).alias("n"),
                         F.count_if(F.col("prediction") == F.col("label")).alias("c")).first()
-        return start, time.perf_counter(), acc["c"] / acc["n"]
+        return start, time.perf_counter(), acc["c"] / acc["n"], acc["n"]
 
     def fit_all(name: str):
         start = time.perf_counter()
@@ -160,12 +160,15 @@ def compare_models(cv: Folds, specs: dict[str, models.ModelSpec], refit: bool =
     for name in specs:
         spans = []
         if specs[name].family == "naive_bayes":
-            accs = [r["accuracy"] for r in sorted(done[(name, "folds")], key=lambda r: r["fold"])]
+            folds = sorted(done[(name, "folds")], key=lambda r: r["fold"])
+            accs = [r["accuracy"] for r in folds]
+            sizes = [r["score_rows"] for r in folds]
         else:
             runs = [done[(name, k)] for k in range(cv.folds)]
             accs = [r[2] for r in runs]
+            sizes = [r[3] for r in runs]
             spans += [(r[0], r[1]) for r in runs]
-        result = {"fold_accuracy": accs}
+        result = {"fold_accuracy": accs, "fold_rows": sizes}
         if refit:
             r = done[(name, "refit")]
             spans.append((r[0], r[1]))

@@ -74,6 +74,14 @@ def write_table(
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def write_report(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists") -> None:
+    """Write a result table in any Spark format (parquet, csv with header, json)."""
+    writer = df.write.mode(mode).format(fmt)
+    if fmt == "csv":
+        writer = writer.option("header", True)
+    writer.save(path)
+
+
 def table_in(data_dir: str, name: str) -> str:
     """Path of a Parquet table called ``name`` in ``data_dir``."""
     return os.path.join(data_dir, f"{name}.parquet")
