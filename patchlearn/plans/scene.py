@@ -263,6 +263,12 @@ def scene_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         "scene_id", "_d.feature", "patches", "_d.scene_mean", "_d.drift")
 
 
+def utc_month(ts, spark: SparkSession):
+    """First day of the UTC calendar month of an instant, whatever the session time zone."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    return F.to_date(F.date_trunc("month", F.to_utc_timestamp(ts, zone)))
+
+
 def site_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted class shares per site and month of acquisition."""
     preds = scene_patch_predictions(spark, data_dir, write=False).select(
@@ -271,7 +277,7 @@ def site_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         "scene_id",
         F.lower(F.trim(F.regexp_replace("site", r"^[\s\p{IsWhite_Space}]+|[\s\p{IsWhite_Space}]+$", "")))
         .alias("site"),
-        F.to_date(F.date_trunc("month", "acquired_at")).alias("month"),
+        utc_month(F.col("acquired_at"), spark).alias("month"),
     )
     per_scene = preds.groupBy("scene_id", "predicted_label").agg(F.count(F.lit(1)).alias("n"))
     joined = per_scene.join(scenes, "scene_id")

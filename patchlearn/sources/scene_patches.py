@@ -79,21 +79,26 @@ def scene_quality_report(patches: DataFrame, scenes: DataFrame) -> DataFrame:
     """Per scene: rows, distinct patches, copies, reprocessed patches and why
     current rows are unusable.
 
-    Three partial aggregates over the deliveries (distinct rows, current row
-    per patch, per-scene totals) joined on ``scene_id``; every input to the
-    final joins is already at most one row per patch or per scene.
+    Exact copies collapse first, in a map-side combined count per distinct
+    row; both branches below start from that (reused) exchange. Rows, patches
+    and copies are counted by each row's own scene; the unusable reasons come
+    from the current row of each patch, under that row's scene.
     """
-    per_scene_rows = patches.groupBy("scene_id").agg(F.count(F.lit(1)).alias("rows"))
-    distinct_rows = patches.select(*SCENE_PATCH_COLUMNS).distinct()
-    per_patch = distinct_rows.groupBy("scene_id", "patch_id").agg(
-        F.count(F.lit(1)).alias("_distinct")
-    )
-    copies = per_patch.groupBy("scene_id").agg(
-        F.sum("_distinct").alias("_distinct_rows"),
+    cols = [c for c in SCENE_PATCH_COLUMNS if c in patches.columns]
+    distinct = patches.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    per_scene_patch = distinct.groupBy("scene_id", "patch_id").agg(
+        F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_distinct"))
+    counts = per_scene_patch.groupBy("scene_id").agg(
+        F.sum("_rows").alias("rows"),
         F.count(F.lit(1)).alias("patches"),
+        F.sum("_distinct").alias("_distinct_rows"),
         F.count_if(F.col("_distinct") > 1).alias("reprocessed"),
     )
-    current = with_invalid_reason(latest_patches(patches)).groupBy("scene_id").agg(
+    carried = [c for c in cols if c != "patch_id"]
+    current = distinct.groupBy("patch_id").agg(
+        F.max_by(F.struct(*carried), delivery_order(distinct)).alias("_row")
+    ).select("patch_id", *[F.col(f"_row.{c}").alias(c) for c in carried])
+    reasons = with_invalid_reason(current).groupBy("scene_id").agg(
         *[
             F.count_if(F.col("reason") == r).alias(r)
             for r in ["null_features", "nan_features", "infinite_features", "no_data"]
@@ -101,21 +106,14 @@ def scene_quality_report(patches: DataFrame, scenes: DataFrame) -> DataFrame:
         F.count_if(F.col("reason").isNull()).alias("usable"),
     )
     known = scenes.select("scene_id", F.lit(True).alias("_known"))
-    return (
-        per_scene_rows.join(copies, "scene_id")
-        .join(current, "scene_id")
-        .join(known, "scene_id", "left")
-        .select(
-            "scene_id",
-            F.coalesce("_known", F.lit(False)).alias("known"),
-            "rows",
-            "patches",
-            (F.col("rows") - F.col("_distinct_rows")).alias("exact_copies"),
-            "reprocessed",
-            "null_features",
-            "nan_features",
-            "infinite_features",
-            "no_data",
-            "usable",
-        )
+    zero = F.lit(0).cast("bigint")
+    return counts.join(reasons, "scene_id", "left").join(known, "scene_id", "left").select(
+        "scene_id",
+        F.coalesce("_known", F.lit(False)).alias("known"),
+        "rows",
+        "patches",
+        (F.col("rows") - F.col("_distinct_rows")).alias("exact_copies"),
+        "reprocessed",
+        *[F.coalesce(r, zero).alias(r)
+          for r in ["null_features", "nan_features", "infinite_features", "no_data", "usable"]],
     )
