@@ -10,7 +10,6 @@ narrow, codegen'd scan whatever the number of files.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
