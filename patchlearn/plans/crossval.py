@@ -22,7 +22,7 @@ from patchlearn.functions.reporting import report_line
 from patchlearn.operators import features as feat
 from patchlearn.operators import models, splits
 from patchlearn.operators import naive_bayes as nb
-from patchlearn.plans.training import LabelledData, coverage_parts, load_labelled, union_all
+from patchlearn.plans.training import LabelledData, coverage_counts, load_labelled, union_all
 from patchlearn.session import materialize_small, table_path, write_table
 
 
@@ -40,7 +40,8 @@ class Folds:
 
     def _check_coverage(self) -> None:
         """Stop before fitting when some fold's fitting rows lack a class."""
-        parts = coverage_parts(self.rows, self.folds).where(F.col("part").endswith("_fit"))
+        parts = coverage_counts(self.rows, self.folds).where(
+            F.col("part").endswith("_fit") & (F.col("rows") > 0))
         present = parts.groupBy("part").agg(F.count_distinct("string_label").alias("k")).collect()
         short = [r["part"] for r in present if r["k"] < len(self.labels)]
         if short or len(present) < self.folds:
@@ -251,11 +252,16 @@ def param_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The setting with the highest cross-validated accuracy (ties: smaller id)."""
-    grid = materialize_small(param_grid_search(spark, data_dir))
-    ranked = grid.withColumn(
-        "_rank", F.row_number().over(Window.orderBy(F.desc("cv_accuracy"), "candidate_id")))
-    best = ranked.where("_rank = 1")
-    runner = ranked.where("_rank > 1").agg(F.max("cv_accuracy").alias("runner_up_accuracy"))
-    return best.crossJoin(runner).select(
-        "candidate_id", "model_family", "cv_accuracy", "runner_up_accuracy")
+    """The setting with the highest cross-validated accuracy (ties: smaller id).
+
+    The grid has one row per listed setting (a small, fixed table), so the
+    choice is made on its collected rows.
+    """
+    grid = param_grid_search(spark, data_dir).collect()
+    ranked = sorted(grid, key=lambda r: (-r["cv_accuracy"], r["candidate_id"]))
+    best = ranked[0]
+    others = [r["cv_accuracy"] for r in ranked[1:]]
+    return spark.createDataFrame(
+        [(best["candidate_id"], best["model_family"], best["cv_accuracy"],
+          max(others) if others else None)],
+        "candidate_id bigint, model_family string, cv_accuracy double, runner_up_accuracy double")

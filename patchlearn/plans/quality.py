@@ -66,15 +66,32 @@ def ingestion_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_distinct_patches(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_patches(spark: SparkSession, data_dir: str, lg_config_k: int = 14) -> DataFrame:
     """Rows and estimated distinct patches per scene, plus a whole-table row
-    (scene_id null), from HyperLogLog++ sketches instead of deduplication."""
+    (scene_id null), without exact de-duplication.
+
+    One pass builds a HyperLogLog sketch per scene (a mergeable, fixed-size
+    aggregate, about 0.8% relative error with 2**14 buckets); the whole-table
+    estimate is the union of the scene sketches, so the data is read once and
+    never duplicated.
+    """
     patches = sp.read_scene_patches(spark, data_dir).select("scene_id", "patch_id")
-    return patches.rollup("scene_id").agg(
+    per_scene = patches.groupBy("scene_id").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("patch_id", rsd).alias("distinct_patches"),
-        F.grouping("scene_id").alias("_total"),
-    ).where((F.col("_total") == 1) | F.col("scene_id").isNotNull()).drop("_total")
+        F.hll_sketch_agg("patch_id", lg_config_k).alias("_sketch"),
+    ).cache()
+    try:
+        scenes = per_scene.select(
+            "scene_id", "rows", F.hll_sketch_estimate("_sketch").alias("distinct_patches"))
+        total = per_scene.agg(
+            F.lit(None).cast("bigint").alias("scene_id"),
+            F.sum("rows").alias("rows"),
+            F.hll_sketch_estimate(F.hll_union_agg("_sketch")).alias("distinct_patches"),
+        )
+        from patchlearn.session import materialize_small
+        return materialize_small(scenes.unionByName(total))
+    finally:
+        per_scene.unpersist()
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

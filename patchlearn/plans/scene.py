@@ -246,18 +246,23 @@ def scene_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per scene and feature: mean of valid patches, in training standard
     deviations from the training mean."""
     rows = load_labelled(spark, data_dir).rows
-    train = rows.agg(*[x for f in FEATURES for x in (
+    # Sixteen training statistics (one aggregate row), used as literals.
+    stats = rows.agg(*[x for f in FEATURES for x in (
         F.avg(F.col(f).cast("double")).alias(f"mu_{f}"),
-        F.stddev_samp(F.col(f).cast("double")).alias(f"sd_{f}"))])
-    scene = current_valid_patches(spark, data_dir).groupBy("scene_id").agg(
+        F.stddev_samp(F.col(f).cast("double")).alias(f"sd_{f}"))]).first()
+    joined = current_valid_patches(spark, data_dir).groupBy("scene_id").agg(
         F.count(F.lit(1)).alias("patches"),
         *[F.avg(F.col(f).cast("double")).alias(f"m_{f}") for f in FEATURES])
-    # The training side is a single row.
-    joined = scene.crossJoin(train)
+
+    def drift(f):
+        mu, sd = stats[f"mu_{f}"], stats[f"sd_{f}"]
+        if sd is None or sd == 0 or mu is None:
+            return F.lit(None).cast("double")
+        return (F.col(f"m_{f}") - F.lit(mu)) / F.lit(sd)
+
     long = F.explode(F.array(*[
         F.struct(F.lit(f).alias("feature"), F.col(f"m_{f}").alias("scene_mean"),
-                 F.when(F.col(f"sd_{f}") != 0,
-                        (F.col(f"m_{f}") - F.col(f"mu_{f}")) / F.col(f"sd_{f}")).alias("drift"))
+                 drift(f).alias("drift"))
         for f in FEATURES]))
     return joined.select("scene_id", "patches", long.alias("_d")).select(
         "scene_id", "_d.feature", "patches", "_d.scene_mean", "_d.drift")

@@ -92,16 +92,18 @@ def pixel_trained_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
         test = rows.where(F.col("side") == "test")
         model = models.fit(models.ModelSpec("decision_tree", seed=SEED), train, labels)
         scored = model.transform(test)
+        # Scalar summaries of the split, each one aggregate row.
         acc = scored.agg(
             F.count(F.lit(1)).alias("test_rows"),
             F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
-        )
-        majority = test.groupBy("label").count().agg(F.max("count").alias("_top"))
-        train_rows = train.agg(F.count(F.lit(1)).alias("train_rows"))
-        out = train_rows.crossJoin(acc).crossJoin(majority).select(
-            "train_rows", "test_rows", "accuracy",
-            (F.col("_top") / F.col("test_rows")).alias("majority_share"),
-        )
+        ).first()
+        top = test.groupBy("label").count().agg(F.max("count")).first()[0]
+        train_rows = train.count()
+        test_rows = acc["test_rows"]
+        out = spark.createDataFrame(
+            [(train_rows, test_rows, acc["accuracy"],
+              (top / test_rows) if test_rows else None)],
+            "train_rows bigint, test_rows bigint, accuracy double, majority_share double")
         return materialize_small(out)
     finally:
         rows.unpersist()

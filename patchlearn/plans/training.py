@@ -153,15 +153,27 @@ def _long_features(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def feature_class_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, min, max, mean and sample standard deviation of each feature per class."""
+    """Rows, min, max, mean and sample standard deviation of each feature per class.
+
+    One grouped aggregate per class computes all statistics of all features
+    at once; the result (K rows) is then unpivoted to one row per feature.
+    """
     data = load_labelled(spark, data_dir)
-    return _long_features(data.rows, ["string_label"]).groupBy("string_label", "feature").agg(
+    stats = data.rows.groupBy("string_label").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-        F.avg("value").alias("mean_value"),
-        F.stddev_samp("value").alias("stddev_value"),
+        *[agg(F.col(f).cast("double")).alias(f"{name}_{f}")
+          for f in FEATURES
+          for name, agg in (("min", F.min), ("max", F.max), ("mean", F.avg),
+                            ("sd", F.stddev_samp))],
     )
+    long = F.explode(F.array(*[
+        F.struct(F.lit(f).alias("feature"), F.col(f"min_{f}").alias("min_value"),
+                 F.col(f"max_{f}").alias("max_value"), F.col(f"mean_{f}").alias("mean_value"),
+                 F.col(f"sd_{f}").alias("stddev_value"))
+        for f in FEATURES]))
+    return stats.select("string_label", "rows", long.alias("_s")).select(
+        "string_label", "_s.feature", "rows", "_s.min_value", "_s.max_value", "_s.mean_value",
+        "_s.stddev_value")
 
 
 def feature_histograms(spark: SparkSession, data_dir: str, bins: int = 32) -> DataFrame:
@@ -231,27 +243,32 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.stratified_split(rows).select("line_id", "string_label", "side")
 
 
-def coverage_parts(rows: DataFrame, folds: int = NUM_FOLDS) -> DataFrame:
-    """Tag rows with every part they belong to: train/test and fold fit/score parts."""
+def coverage_counts(rows: DataFrame, folds: int = NUM_FOLDS) -> DataFrame:
+    """Rows per part and class, for the train/test parts and every fold's
+    fit and score parts.
+
+    Rows are first counted per (side, fold, class), a partial-aggregated
+    count of at most 2 x folds x K groups; the parts are formed from those
+    counts, so no row is repeated once per part.
+    """
     tagged = splits.kfold_assign(splits.keyed_split(rows))
+    base = tagged.groupBy("side", "fold", "string_label").agg(F.count(F.lit(1)).alias("_n"))
     parts = F.array(
         F.col("side"),
         *[F.when(F.col("fold") == k, F.lit(f"fold_{k}_score")).otherwise(F.lit(f"fold_{k}_fit"))
           for k in range(folds)],
     )
-    return tagged.select("string_label", F.explode(parts).alias("part"))
+    return base.select("string_label", "_n", F.explode(parts).alias("part")).groupBy(
+        "part", "string_label").agg(F.sum("_n").alias("rows"))
 
 
 def class_coverage_check(spark: SparkSession, data_dir: str, folds: int = NUM_FOLDS) -> DataFrame:
     """Rows of every class in every training and scoring part; ``missing`` when none.
 
-    Counting is one partial-aggregated group-by over the exploded parts; the
-    grid of parts x classes (22 x K rows) fills in the zero counts.
+    The grid of parts x classes (22 x K rows) fills in the zero counts.
     """
     data = load_labelled(spark, data_dir)
-    counts = coverage_parts(data.rows, folds).groupBy("part", "string_label").agg(
-        F.count(F.lit(1)).alias("rows")
-    )
+    counts = coverage_counts(data.rows, folds)
     part_names = ["train", "test"] + [f"fold_{k}_{s}" for k in range(folds) for s in ("fit", "score")]
     grid = spark.createDataFrame(
         [(p, c) for p in part_names for c in data.labels], "part string, string_label string"
