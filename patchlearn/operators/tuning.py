@@ -1,0 +1,47 @@
+"""MLlib-native cross-validation over the hash-assigned folds.
+
+``CrossValidator`` with ``foldCol`` uses the same seeded folds as the rest
+of the library, so its average metric per candidate equals the mean of the
+per-fold accuracies computed by the cross-validation jobs. It returns only
+averages and the refitted best model; the jobs use their own fold loop where
+per-fold scores are needed.
+"""
+
+from __future__ import annotations
+
+from pyspark.ml import Pipeline
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
+from pyspark.sql import DataFrame
+
+from patchlearn.config import FEATURES, NUM_FOLDS, SEED
+from patchlearn.operators.features import assembler
+
+
+def accuracy_evaluator() -> MulticlassClassificationEvaluator:
+    return MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction",
+                                             metricName="accuracy")
+
+
+def cross_validator(estimator, grid: list | None = None, folds: int = NUM_FOLDS,
+                    fold_col: str = "fold", features: list[str] = FEATURES,
+                    parallelism: int = 4) -> CrossValidator:
+    """A CrossValidator over [assembler, estimator] using ``fold_col`` as the fold.
+
+    ``grid`` defaults to the single empty parameter map (one candidate).
+    """
+    return CrossValidator(
+        estimator=Pipeline(stages=[assembler(features), estimator]),
+        estimatorParamMaps=grid if grid is not None else ParamGridBuilder().build(),
+        evaluator=accuracy_evaluator(),
+        numFolds=folds,
+        foldCol=fold_col,
+        seed=SEED,
+        parallelism=parallelism,
+    )
+
+
+def cross_validate(estimator, rows: DataFrame, grid: list | None = None,
+                   folds: int = NUM_FOLDS, fold_col: str = "fold") -> CrossValidatorModel:
+    """Fit the CrossValidator on rows that carry ``fold_col`` (INT, 0..folds-1)."""
+    return cross_validator(estimator, grid, folds, fold_col).fit(rows)

@@ -397,3 +397,17 @@ def scene_prediction_upsert(spark: SparkSession, data_dir: str, batches: int = 4
             cond = cond & (t <= F.lit(hi))
         current = upsert_predictions(current, deliveries.where(cond), model, table_dir)
     return current.drop("_order")
+
+
+def shares_from_saved_model(spark: SparkSession, model_path: str, scene: DataFrame,
+                            by: list[str] | None = None) -> DataFrame:
+    """Class counts and shares of ``scene`` scored by a published model.
+
+    The saved pipeline selects its features by name, casts them to 32-bit
+    floats, predicts and decodes class names, so any table holding the named
+    feature columns can be scored in one pass.
+    """
+    from pyspark.ml import PipelineModel
+
+    model = PipelineModel.load(model_path)
+    return class_shares(model.transform(scene), by=by)
