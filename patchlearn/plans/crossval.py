@@ -70,6 +70,12 @@ class Folds:
     def close(self) -> None:
         self.data.unpersist()
 
+    def __enter__(self) -> "Folds":
+        return self
+
+    def __exit__(self, *exc) -> None:
+        self.close()
+
 
 def fold_accuracy(predictions: DataFrame) -> DataFrame:
     """score_rows and accuracy per fold (one grouped count)."""

@@ -153,3 +153,20 @@ def test_probabilities_sum_to_one(spark, sf0001):
     sums = probs.groupBy("line_id").agg(F.sum("probability").alias("s")).collect()
     assert all(abs(r["s"] - 1) < 1e-9 for r in sums)
     assert len(FEATURES) == 8
+
+
+def test_coverage_refuses_a_fold_without_a_class(spark):
+    # Made-up rows: class "b" has a single row, so the fitting part of its
+    # fold lacks it.
+    rows = spark.createDataFrame(
+        [(i, "a") for i in range(1, 200)] + [(1000, "b")], "line_id long, string_label string")
+    counts = training.coverage_counts(rows)
+    parts = ["train", "test"] + [f"fold_{k}_{s}" for k in range(10) for s in ("fit", "score")]
+    grid = spark.createDataFrame([(p, c) for p in parts for c in ("a", "b")],
+                                 "part string, string_label string")
+    cov = grid.join(counts, ["part", "string_label"], "left").select(
+        "part", "string_label", F.coalesce("rows", F.lit(0)).alias("rows"),
+        F.coalesce(F.col("rows") == 0, F.lit(True)).alias("missing"))
+    with pytest.raises(ValueError):
+        training.require_coverage(cov)
+    assert counts.where("part = 'train' OR part = 'test'").groupBy().sum("rows").first()[0] == 200
