@@ -30,7 +30,7 @@ NUM_FOLDS = 10
 # so its size must stay bounded whatever the data volume.
 MAX_CLASSES = 10_000
 
-# Reference model settings: multinomial Naive Bayes smoothing, tree depth,
+# Default model settings: multinomial Naive Bayes smoothing, tree depth,
 # forest size, and elastic-net logistic regression parameters.
 NB_SMOOTHING = 0.01
 TREE_MAX_DEPTH = 10

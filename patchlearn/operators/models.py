@@ -43,8 +43,8 @@ class ModelSpec:
     extra: dict = field(default_factory=dict, compare=False, hash=False)
 
 
-def reference_models(logistic_iterations: int = config.LOGISTIC_HOLDOUT_ITER) -> dict[str, ModelSpec]:
-    """The four classifiers with the reference settings, by model name."""
+def standard_models(logistic_iterations: int = config.LOGISTIC_HOLDOUT_ITER) -> dict[str, ModelSpec]:
+    """The four standard classifiers with their default settings, by model name."""
     return {
         "naive_bayes": ModelSpec("naive_bayes"),
         "random_forest": ModelSpec("random_forest"),

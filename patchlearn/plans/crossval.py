@@ -107,10 +107,10 @@ def naive_bayes_cv_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cv_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accuracy of each reference classifier on every fold (logistic: 300 iterations)."""
+    """Accuracy of each standard classifier on every fold (logistic: 300 iterations)."""
     cv = Folds(spark, data_dir)
     try:
-        specs = models.reference_models(config.LOGISTIC_CV_ITER)
+        specs = models.standard_models(config.LOGISTIC_CV_ITER)
         results = compare_models(cv, specs, refit=False)
         rows = [
             (name, k, int(results[name]["fold_rows"][k]), float(results[name]["fold_accuracy"][k]))
@@ -189,7 +189,7 @@ def cv_model_comparison(spark: SparkSession, data_dir: str, write: bool = True)
     """Out-of-fold accuracy, its spread, refit training accuracy and wall time per model."""
     cv = Folds(spark, data_dir)
     try:
-        specs = models.reference_models(config.LOGISTIC_CV_ITER)
+        specs = models.standard_models(config.LOGISTIC_CV_ITER)
         start = time.perf_counter()
         results = compare_models(cv, specs)
         rows = []
@@ -209,7 +209,7 @@ def cv_model_comparison(spark: SparkSession, data_dir: str, write: bool = True)
 
 
 def model_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One printable line per model: refit accuracy and time, as the notebook prints them."""
+    """One printable line per model: refit accuracy and time, in the printed comparison format."""
     cmp = cv_model_comparison(spark, data_dir, write=False)
     names = F.create_map(*[x for k, v in config.DISPLAY_NAMES.items() for x in (F.lit(k), F.lit(v))])
     return cmp.select(
