@@ -137,7 +137,10 @@ def test_coverage_check_covers_every_part_and_class(spark, sf0001):
 
 
 def test_holdout_beats_majority_class(spark, sf001):
-    cmp = {r["model"]: r for r in holdout.holdout_model_comparison(spark, sf001, write=False).collect()}
+    table = holdout.holdout_model_comparison(spark, sf001, write=False)
+    assert dict(table.dtypes) == {"model": "string", "train_rows": "bigint", "test_rows": "bigint",
+                                  "accuracy": "double"}
+    cmp = {r["model"]: r for r in table.collect()}
     test = splits.keyed_split(training.load_labelled(spark, sf001).rows).where("side = 'test'")
     majority = test.groupBy("label").count().agg(F.max("count")).first()[0] / test.count()
     assert set(cmp) == {"naive_bayes", "random_forest", "decision_tree", "logistic_regression"}
