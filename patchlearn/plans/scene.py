@@ -411,3 +411,44 @@ def shares_from_saved_model(spark: SparkSession, model_path: str, scene: DataFra
 
     model = PipelineModel.load(model_path)
     return class_shares(model.transform(scene), by=by)
+
+
+def reprocessing_label_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How reprocessing moved predictions: for every patch delivered under more
+    than one processing version, the final tree's class for its earliest and
+    for its latest delivery, counted per scene and pair of classes.
+
+    Only patches whose earliest and latest deliveries are both valid count.
+    One aggregate per patch keeps its earliest and latest delivery (map-side
+    combined, so copies cost nothing); both are scored in the same pass.
+    """
+    from patchlearn.functions.validity import all_features_valid
+
+    data = load_labelled(spark, data_dir)
+    model = final_model(data)
+    deliveries = sp.read_scene_patches(spark, data_dir)
+    require_scoreable(deliveries)
+    carried = ["scene_id", *FEATURES]
+    order = sp.delivery_order(deliveries)
+    per_patch = deliveries.groupBy("patch_id").agg(
+        F.min_by(F.struct(*carried), order).alias("first"),
+        F.max_by(F.struct(*carried), order).alias("last"),
+        F.count_distinct("processing_version").alias("versions"),
+    ).where(F.col("versions") > 1)
+    both = per_patch.select(
+        "patch_id",
+        F.explode(F.array(
+            F.struct(F.lit("first").alias("which"), F.col("first").alias("row")),
+            F.struct(F.lit("last").alias("which"), F.col("last").alias("row")),
+        )).alias("_d"),
+    ).select("patch_id", "_d.which", *[F.col(f"_d.row.{c}").alias(c) for c in carried])
+    valid = both.where(all_features_valid()).select(
+        "patch_id", "which", "scene_id", *feat.select_features(both))
+    scored = score_patches(model, valid).groupBy("patch_id").agg(
+        F.max_by("scene_id", F.col("which") == "last").alias("scene_id"),
+        F.max(F.when(F.col("which") == "first", F.col("predicted_label"))).alias("first_label"),
+        F.max(F.when(F.col("which") == "last", F.col("predicted_label"))).alias("latest_label"),
+        F.count(F.lit(1)).alias("_n"),
+    ).where(F.col("_n") == 2)
+    return scored.groupBy("scene_id", "first_label", "latest_label").agg(
+        F.count(F.lit(1)).alias("patches"))

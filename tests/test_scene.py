@@ -59,3 +59,36 @@ def test_low_confidence_laws(spark, sf001):
 def test_model_agreement_bounds(spark, sf0001):
     for r in scene.model_scene_agreement(spark, sf0001).collect():
         assert r["all_three"] <= min(r["tree_forest"], r["tree_bayes"], r["forest_bayes"]) + 1e-12
+
+
+def test_reprocessing_shift_matches_window_formulation(spark, sf001):
+    from pyspark.sql import Window
+
+    from patchlearn.functions.validity import all_features_valid
+    from patchlearn.plans.training import load_labelled
+    from patchlearn.session import table_in
+
+    got = {(r["scene_id"], r["first_label"], r["latest_label"]): r["patches"]
+           for r in scene.reprocessing_label_shift(spark, sf001).collect()}
+    rows = spark.read.parquet(table_in(sf001, "scene_patches"))
+    multi = rows.groupBy("patch_id").agg(F.count_distinct("processing_version").alias("v")).where("v > 1")
+    rows = rows.join(multi, "patch_id")
+    order = [F.col("ingested_at"), F.col("processing_version"), all_features_valid()] + \
+        [F.col(c) for c in (*FEATURES, "tile_row", "tile_col", "scene_id")]
+    w_first = Window.partitionBy("patch_id").orderBy(*[c.asc_nulls_first() for c in order])
+    w_last = Window.partitionBy("patch_id").orderBy(*[c.desc_nulls_last() for c in order])
+    first = rows.withColumn("r", F.row_number().over(w_first)).where("r = 1")
+    last = rows.withColumn("r", F.row_number().over(w_last)).where("r = 1")
+    model = scene.final_model(load_labelled(spark, sf001))
+
+    def labels(df):
+        ok = df.where(all_features_valid())
+        return {r["patch_id"]: (r["scene_id"], r["predicted_label"])
+                for r in scene.score_patches(model, ok).collect()}
+
+    a, b = labels(first), labels(last)
+    want = {}
+    for pid in set(a) & set(b):
+        key = (b[pid][0], a[pid][1], b[pid][1])
+        want[key] = want.get(key, 0) + 1
+    assert got == want
