@@ -31,6 +31,23 @@ def reference_label_merge(spark: SparkSession, data_dir: str,
     return merge_version(current, merged, "patch_id", order, table_path(spark, "current_labels"))
 
 
+def annotator_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each annotator's judgements match the merged label of the patch.
+
+    Judgements are normalised and de-duplicated as in the merge; each is
+    compared with its patch's current merged label (one row per patch, so
+    the join never multiplies rows). Per annotator: judgements, patches,
+    matching judgements and their share.
+    """
+    judged = rl.valid_judgements(rl.read_reference_labels(spark, data_dir))
+    merged = merged_labels(spark, data_dir).select("patch_id", F.col("label").alias("_merged"))
+    return judged.join(merged, "patch_id").groupBy("annotator").agg(
+        F.count(F.lit(1)).alias("judgements"),
+        F.count_distinct("patch_id").alias("patches"),
+        F.count_if(F.col("label") == F.col("_merged")).alias("matching"),
+    ).withColumn("match_share", F.col("matching") / F.col("judgements"))
+
+
 def label_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patches whose annotators disagree, with votes per label."""
     judged = rl.valid_judgements(rl.read_reference_labels(spark, data_dir))
@@ -113,3 +130,9 @@ TRAINING_FROM_REFERENCE_LABELS_SQL = f"""WITH {VALID_JUDGEMENTS_SQL}, {LATEST_PA
 SELECT l.patch_id, l.scene_id, m.label AS string_label, m.agreeing / m.judgements AS agreement,
        {", ".join("l." + f for f in FEATURES)}
 FROM latest l JOIN merged m USING (patch_id) WHERE l.valid"""
+
+ANNOTATOR_RELIABILITY_SQL = f"""WITH {VALID_JUDGEMENTS_SQL}
+SELECT j.annotator, count(*) AS judgements, count(DISTINCT j.patch_id) AS patches,
+       count(*) FILTER (WHERE j.label = m.label) AS matching,
+       count(*) FILTER (WHERE j.label = m.label) / count(*) AS match_share
+FROM judged j JOIN merged m USING (patch_id) GROUP BY j.annotator"""
