@@ -2,9 +2,9 @@
 
 The prepared table (labelled rows plus their fold) is persisted once for all
 fits. Naive Bayes folds come from a single grouped sum (fold k's model is the
-totals minus fold k), so ten folds cost one pass. MLlib models fit the ten
-folds concurrently; each fold's held-out rows are scored by its own model and
-the ten scored parts are counted in one job.
+totals minus fold k), so ten folds cost one pass. For MLlib models every fold
+fit (and refit) of every compared model runs in one pool of concurrent fits;
+each fold's held-out rows are scored by its own model.
 """
 
 from __future__ import annotations
