@@ -25,6 +25,37 @@ def scene_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
                                    sp.read_scenes(spark, data_dir))
 
 
+def scene_tile_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each known scene's tile grid has been delivered.
+
+    The grid has ceil(width_px / patch_size) x ceil(height_px / patch_size)
+    tiles. Per scene: the grid size, distinct delivered tile positions inside
+    it, their share of the grid, and delivered positions outside it (which
+    point at a wrong scene size or tile numbering). Tiles are counted once per
+    position, however many patches or deliveries share it.
+    """
+    tiles = sp.read_scene_patches(spark, data_dir).select("scene_id", "tile_row", "tile_col") \
+        .distinct()
+    scenes = sp.read_scenes(spark, data_dir).select(
+        "scene_id",
+        F.ceil(F.col("width_px") / F.col("patch_size")).alias("_cols"),
+        F.ceil(F.col("height_px") / F.col("patch_size")).alias("_rows"),
+    )
+    inside = (F.col("tile_row").between(0, F.col("_rows") - 1)
+              & F.col("tile_col").between(0, F.col("_cols") - 1))
+    per_scene = tiles.join(scenes, "scene_id").groupBy("scene_id", "_rows", "_cols").agg(
+        F.count_if(inside).alias("tiles_delivered"),
+        F.count_if(~inside).alias("tiles_outside"),
+    )
+    return per_scene.select(
+        "scene_id",
+        (F.col("_rows") * F.col("_cols")).cast("bigint").alias("grid_tiles"),
+        "tiles_delivered",
+        (F.col("tiles_delivered") / (F.col("_rows") * F.col("_cols"))).alias("coverage"),
+        "tiles_outside",
+    )
+
+
 def _with_scene_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries of known scenes with the scene's acquisition time.
 
@@ -177,3 +208,16 @@ SELECT scene_id, count(*) AS rows,
        count(DISTINCT patch_id) FILTER (WHERE lag_us > 86400000000) AS late_patches,
        max(lag_us) / 1e6 / 3600.0 AS max_lateness_hours
 FROM j GROUP BY 1"""
+
+SCENE_TILE_COVERAGE_SQL = """
+WITH t AS (SELECT DISTINCT scene_id, tile_row, tile_col FROM scene_patches),
+s AS (SELECT scene_id, ceil(width_px / patch_size) AS nc, ceil(height_px / patch_size) AS nr
+      FROM scenes)
+SELECT scene_id, CAST(any_value(nr) * any_value(nc) AS BIGINT) AS grid_tiles,
+       count(*) FILTER (WHERE tile_row BETWEEN 0 AND nr - 1 AND tile_col BETWEEN 0 AND nc - 1)
+         AS tiles_delivered,
+       count(*) FILTER (WHERE tile_row BETWEEN 0 AND nr - 1 AND tile_col BETWEEN 0 AND nc - 1)
+         / (any_value(nr) * any_value(nc)) AS coverage,
+       count(*) FILTER (WHERE NOT (tile_row BETWEEN 0 AND nr - 1 AND tile_col BETWEEN 0 AND nc - 1))
+         AS tiles_outside
+FROM t JOIN s USING (scene_id) GROUP BY scene_id"""
