@@ -68,3 +68,20 @@ def test_scene_shares_stream_equals_batch(spark, sf0001):
         "scene_id", "predicted_label", "count", "percentage")
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0
+
+
+def test_window_monitor_stream_equals_batch(spark, sf0001):
+    from patchlearn.streaming import monitor
+
+    deliveries = spark.read.parquet(table_in(sf0001, "scene_patches"))
+    root = _replay(spark, deliveries, "ingested_at", lambda s, r: monitor.start_window_counts(
+        s, os.path.join(r, "counts"), os.path.join(r, "cp"), trigger=ONCE))
+    streamed = monitor.window_report(spark, os.path.join(root, "counts"))
+    first = deliveries.groupBy("patch_id").agg(F.min("processing_version").alias("v0"))
+    batch = deliveries.join(first, "patch_id").groupBy(
+        "scene_id", F.window("ingested_at", "1 hour").start.alias("window_start")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("patch_id").alias("patches"),
+        F.count_if(F.col("processing_version") != F.col("v0")).alias("reprocessed_rows"))
+    assert streamed.count() == batch.count()
+    assert streamed.exceptAll(batch).count() == 0
