@@ -173,3 +173,23 @@ def test_coverage_refuses_a_fold_without_a_class(spark):
     with pytest.raises(ValueError):
         training.require_coverage(cov)
     assert counts.where("part = 'train' OR part = 'test'").groupBy().sum("rows").first()[0] == 200
+
+
+def test_holdout_outputs_agree_with_each_other(spark, sf0001):
+    acc = {r["model"]: r["accuracy"] for r in holdout.holdout_model_comparison(
+        spark, sf0001, write=False).collect()}
+    per_class = holdout.per_class_metrics(spark, sf0001).collect()
+    confusion = holdout.confusion_matrix(spark, sf0001).collect()
+    preds = holdout.holdout_test_predictions(spark, sf0001).collect()
+    for model, accuracy in acc.items():
+        rows = [r for r in per_class if r["model"] == model]
+        n = sum(r["support"] for r in rows)
+        weighted_recall = sum(r["support"] * (r["recall"] or 0.0) for r in rows) / n
+        assert weighted_recall == pytest.approx(accuracy, rel=1e-12)
+        cells = [r for r in confusion if r["model"] == model]
+        assert sum(r["rows"] for r in cells) == n
+        diag = sum(r["rows"] for r in cells if r["label"] == r["prediction"])
+        assert diag / n == pytest.approx(accuracy, rel=1e-12)
+        mine = [r for r in preds if r["model"] == model]
+        assert sum(r["prediction"] == r["label"] for r in mine) / len(mine) == pytest.approx(accuracy)
+        assert all(1 / 5 - 1e-12 <= r["top_probability"] <= 1 + 1e-12 for r in mine)
