@@ -16,6 +16,7 @@ linked to and one member of its group there, never the pairs themselves.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -108,27 +109,30 @@ def _children(path: Column, branches: int) -> Column:
 
 
 def small_nodes(sets: DataFrame, rules: JoinRules) -> DataFrame:
-    """Split ``sets`` (``set``, ``signature``) until all nodes are small: ``set``, ``path``."""
+    """Split ``sets`` (``set``, ``signature``) until all nodes are small: ``set``, ``path``.
+
+    Every node is split twice at least: documents that share no more than a
+    common phrase rarely meet twice, so their texts need not be compared.
+    """
     spark = sets.sparkSession
     roots = F.explode(F.array(*[F.xxhash64(F.lit(r)) for r in range(rules.runs())]))
     nodes, above, found = sets.select("set", "signature", roots.alias("path")), F.lit(float("inf")), []
-    while True:
+    for depth in itertools.count(1):
         own = write_table(nodes.select("set", _children(F.col("path"), rules.branches).alias("path"),
                                        above.alias("above")), table_path(spark, "join-nodes"))
         sizes = own.groupBy("path").agg(F.count("*").alias("size"), F.max("above").alias("above")).where("size > 1")
         sizes = write_table(sizes, table_path(spark, "join-node-sizes"))
-        found.append(own.select("set", "path").join(sizes.where(F.col("size") <= rules.node_size), "path")
-                     .select("set", "path"))
-        large = sizes.where(F.col("size") > rules.node_size)
-        alike = F.col("size") > rules.progress * F.col("above")
-        dense, split = large.where(alike), large.where(~alike)
-        if not large.isEmpty():
+        small = (F.col("size") <= rules.node_size) & F.lit(depth > 1)
+        dense = (F.col("size") > rules.node_size) & (F.col("size") > rules.progress * F.col("above"))
+        found.append(own.select("set", "path").join(sizes.where(small), "path").select("set", "path"))
+        if not sizes.where(dense).isEmpty():
             # Every two blocks of a dense node meet in a node of their own.
             blocks = F.ceil(2 * F.col("size") / rules.node_size).cast("int")
             block = F.pmod(F.xxhash64("set"), blocks).cast("int")
             meetings = F.transform(F.sequence(F.lit(0), blocks - 1), lambda other: F.xxhash64(
                 "path", F.least(block, other), F.greatest(block, other)))
-            found.append(own.select("set", "path").join(dense, "path").select("set", F.explode(meetings).alias("path")))
+            found.append(own.select("set", "path").join(sizes.where(dense), "path").select("set", F.explode(meetings).alias("path")))
+        split = sizes.where(~small & ~dense)
         if split.isEmpty():
             break
         nodes = own.select("set", "path").join(split.select("path", "size"), "path").join(sets, "set")
