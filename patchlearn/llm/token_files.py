@@ -35,6 +35,8 @@ from patchlearn.llm.words import WordCache, chunks, text_slices
 from patchlearn.session import table_path, write_table
 
 READ_TOKENS = 4_000_000
+# Words whose ids a worker process keeps, about 200 bytes each: the library is slow on single words.
+ENCODED_WORDS = 1_200_000
 
 
 class LibraryEncoder:
@@ -46,13 +48,18 @@ class LibraryEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.width = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
-        self.words = WordCache(self._encode_word)
+        self.words = WordCache(self._encode_word, ENCODED_WORDS)
 
     def _encode_word(self, word: str) -> bytes:
         return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.width).tobytes()
 
-    def encode(self, text: str | None) -> bytes:
-        return b"".join(map(self.words.__getitem__, chunks(text or "")))
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text. Words not seen lately go to the library in one call."""
+        split = [chunks(t or "") for t in texts]
+        new = [w for w in set().union(*split) if w not in self.words and w not in self.words.older]
+        for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.words.keep(word, np.array(encoded.ids, self.width).tobytes())
+        return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
 
 @lru_cache(maxsize=2)
@@ -87,8 +94,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
             if out is None:
                 shard = batch.column("shard")[0].as_py()
                 out = fs.open_output_stream(f"{path}/{name}.ids")
-            for text in batch.column("text").to_pylist():
-                tokens = encoder.encode(text) + end
+            for tokens in encoder.encode(batch.column("text").to_pylist()):
+                tokens += end
                 lengths.append(len(tokens) // len(end))
                 out.write(tokens)
             ids.append(batch.column("doc_id").to_numpy(zero_copy_only=False))

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 _CHUNK = re.compile(r"[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 
 # Words cached per worker process; the longest word that is kept.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 300_000
 LONGEST_CACHED = 64
 
 
@@ -33,24 +33,31 @@ class WordCache(dict):
     """Results of ``compute(word)`` for the words seen lately.
 
     Text repeats its words, so most lookups cost one dictionary access. The
-    cache holds at most ``limit`` words and starts afresh beyond that.
+    cache holds at most ``limit`` words in two halves: when the newer half is
+    full, the older one is dropped, and words still in use move over.
     """
 
     def __init__(self, compute: Callable[[str], object], limit: int = CACHED_WORDS):
         super().__init__()
-        self.compute, self.limit = compute, limit
+        self.compute, self.half, self.older = compute, limit // 2, {}
 
     def __missing__(self, word: str):
-        value = self.compute(word)
+        value = self.older.get(word)
+        if value is None:
+            value = self.compute(word)
+        self.keep(word, value)
+        return value
+
+    def keep(self, word: str, value: object) -> None:
         if len(word) <= LONGEST_CACHED:
-            if len(self) >= self.limit:
+            if len(self) >= self.half:
+                self.older = dict(self)
                 self.clear()
             self[word] = value
-        return value
 
 
 def text_slices(
-    batches: Iterable[pa.RecordBatch], column: str = "text", max_chars: int = 8_000_000
+    batches: Iterable[pa.RecordBatch], column: str = "text", max_chars: int = 4_000_000
 ) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that each holds about ``max_chars`` bytes of text.
 
