@@ -144,7 +144,7 @@ class PrefixEncoder:
                 key = last[start] << 32 | token
                 apart = separate.get(key)
                 if apart is None:
-                    if len(separate) >= 1_000_000:
+                    if len(separate) >= 300_000:
                         separate.clear()
                     apart = separate[key] = self._apart(last[start], token)
                 if not apart:
