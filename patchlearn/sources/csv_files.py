@@ -43,9 +43,12 @@ def cast_features(scanned: DataFrame) -> DataFrame:
 
     Adds the eight FLOAT features (named in feature order) and ``valid``:
     every field present, stripped of spaces and tabs, a plain decimal
-    number, and finite and not negative as a 32-bit float.
+    number, and finite and not negative as a 32-bit float. A byte-order mark
+    counts as padding at the start of the line only.
     """
-    stripped = [F.trim(F.regexp_replace(F.col(c), "^\\ufeff", ""), F.lit(" \\t")) for c in POSITIONAL]
+    first, *others = POSITIONAL
+    fields = [F.regexp_replace(first, "^\\ufeff", ""), *map(F.col, others)]
+    stripped = [F.trim(field, F.lit(" \t")) for field in fields]
     values = [s.try_cast("float") for s in stripped]
     ok = ~F.col("too_long") & reduce(lambda a, b: a & b, [
         F.coalesce(s.rlike(PLAIN_NUMBER) & ~F.isnan(v) & (F.abs(v) != float("inf")) & (v >= 0),

@@ -44,3 +44,12 @@ def test_ragged_csv_rows_are_padded_and_cut(spark):
     out = os.path.join(root, "report")
     write_report(csv_files.cast_features(csv_files.read_class_csv(spark, path)), out, "csv")
     assert spark.read.option("header", True).csv(out).count() == 4
+
+
+def test_padding_and_marks_around_fields(spark):
+    # Made-up lines: tabs and a mark before the first field are padding; a letter or a mark elsewhere is not.
+    path = os.path.join(tempfile.mkdtemp(prefix="patchlearn-csv-test-"), "road.csv")
+    with open(path, "w", encoding="utf-8") as out:
+        out.write("\t1\t,2,3,4,5,6,7,8\n1t,2,3,4,5,6,7,8\n\ufeff3,2,3,4,5,6,7,8\n4,\ufeff2,3,4,5,6,7,8\n")
+    rows = csv_files.load_class_csvs(spark, path).collect()
+    assert sorted(r["contrast"] for r in rows) == [1.0, 3.0]
