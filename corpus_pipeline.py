@@ -62,9 +62,7 @@ def without_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, their number, and the text they decode to."""
-    path = tokenizer_file(WORD_BPE)
-    encoded = bpe.bpe_encode(docs.select("doc_id", "text"), path).drop("text")
-    return bpe.bpe_decode(encoded, path).select(
+    return bpe.bpe_round_trip(docs.select("doc_id", "text"), tokenizer_file(WORD_BPE)).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", "decoded")
 
 

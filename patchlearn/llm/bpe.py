@@ -221,3 +221,21 @@ def bpe_decode(docs: DataFrame, tokenizer_path: str, ids_col: str = "ids") -> Da
             yield replace_columns(batch, keep, {"decoded": pa.array(texts, pa.string())})
 
     return docs.mapInArrow(run, schema)
+
+
+def bpe_round_trip(docs: DataFrame, tokenizer_path: str, text_col: str = "text") -> DataFrame:
+    """Replace the text of every row by ``ids`` and by ``decoded``, what those ids stand for.
+
+    Same values as ``bpe_encode`` followed by ``bpe_decode``, but in one pass,
+    so a task needs one Python worker and one encoder instead of two.
+    """
+    keep, schema = schema_with(docs.drop(text_col), {"ids": T.BinaryType(), "decoded": T.StringType()})
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = load_encoder(tokenizer_path)
+        for batch in text_slices(batches, text_col):
+            ids = [encoder.encode(t) for t in batch.column(text_col).to_pylist()]
+            yield replace_columns(batch, keep, {
+                "ids": pa.array(ids, pa.binary()), "decoded": pa.array(map(encoder.decode, ids), pa.string())})
+
+    return docs.mapInArrow(run, schema)

@@ -32,9 +32,7 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document: token count and digests of ids and decoded text."""
     docs = documents(spark, data_dir).select("doc_id", "text")
-    path = tokenizer_file(WORD_BPE)
-    encoded = bpe.bpe_encode(docs, path).drop("text")
-    return bpe.bpe_decode(encoded, path).select(
+    return bpe.bpe_round_trip(docs, tokenizer_file(WORD_BPE)).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

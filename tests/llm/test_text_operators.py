@@ -50,6 +50,14 @@ def test_bpe_equals_the_library(odd_docs):
         assert r.decoded == library.decode(want, skip_special_tokens=False)
 
 
+def test_bpe_in_one_pass_equals_two(odd_docs):
+    path = tokenizer_file(WORD_BPE)
+    two = bpe.bpe_decode(bpe.bpe_encode(odd_docs, path), path).drop("text")
+    one = bpe.bpe_round_trip(odd_docs, path)
+    assert one.columns == two.columns
+    assert one.exceptAll(two).count() == two.exceptAll(one).count() == 0
+
+
 def test_bpe_on_random_strings():
     path, rng = tokenizer_file(WORD_BPE), random.Random(5)
     library, own = Tokenizer.from_file(path), bpe.load_encoder(path)
