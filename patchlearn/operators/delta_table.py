@@ -1,0 +1,81 @@
+"""Tables that grow by one delta per batch.
+
+A batch writes its own rows only, to a folder named by its batch id; nothing
+written earlier is read or rewritten. A batch that runs again after a failure
+finds its delta complete and leaves it. Readers combine the deltas: the newest
+row per key, or a sum. ``compact`` folds the deltas of a long history into one.
+
+Batch ids belong to one writer: a stream with a new checkpoint needs a new table.
+"""
+
+from __future__ import annotations
+
+import re
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_DELTA = re.compile(r"^batches-(\d+)-(\d+)-[0-9a-f]+$")
+
+
+def newest_per_key(rows: DataFrame, key: str | list[str], order: Column) -> DataFrame:
+    """For each key, the row with the largest ``order`` (all columns kept)."""
+    keys = [key] if isinstance(key, str) else list(key)
+    carried = [c for c in rows.columns if c not in keys]
+    best = rows.groupBy(*keys).agg(F.max_by(F.struct(*carried), order).alias("_row"))
+    return best.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in carried]).select(*rows.columns)
+
+
+def deltas(spark: SparkSession, table_dir: str) -> list[tuple[int, int, str]]:
+    """Complete deltas as (first batch, last batch, path), each batch covered once."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(table_dir)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return []
+    found = []
+    for status in fs.listStatus(folder):
+        name = _DELTA.match(status.getPath().getName())
+        if name and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found.append((int(name[1]), int(name[2]), status.getPath().toString()))
+    covered, out = -1, []
+    for first, last, path in sorted(found, key=lambda d: (d[0], -d[1], d[2])):
+        if first > covered:
+            out.append((first, last, path))
+            covered = last
+    return out
+
+
+def next_batch(spark: SparkSession, table_dir: str) -> int:
+    """The batch id after the last one written."""
+    return max((last for _, last, _ in deltas(spark, table_dir)), default=-1) + 1
+
+
+def append(rows: DataFrame, table_dir: str, batch_id: int) -> None:
+    """Write the rows of a batch, unless an earlier attempt already did."""
+    if not any(first <= batch_id <= last for first, last, _ in deltas(rows.sparkSession, table_dir)):
+        _write(rows, table_dir, batch_id, batch_id)
+
+
+def read(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The rows of all deltas, not yet combined. The table must have one at least."""
+    found = deltas(spark, table_dir)
+    if not found:
+        raise ValueError(f"no batch has been written to {table_dir}")
+    return spark.read.parquet(*[path for _, _, path in found])
+
+
+def compact(spark: SparkSession, table_dir: str, combine: Callable[[DataFrame], DataFrame]) -> None:
+    """Write ``combine`` of all deltas as one that replaces them for later readers.
+
+    The old folders stay for readers that still use them.
+    """
+    found = deltas(spark, table_dir)
+    if len(found) > 1:
+        _write(combine(read(spark, table_dir)), table_dir, found[0][0], found[-1][1])
+
+
+def _write(rows: DataFrame, table_dir: str, first: int, last: int) -> None:
+    rows.write.parquet(f"{table_dir}/batches-{first:012d}-{last:012d}-{uuid.uuid4().hex[:8]}")

@@ -78,3 +78,21 @@ def stratified_split(df: DataFrame, label: str = "string_label", key: str = "lin
         )
         .drop("_bucket", "_rank", "_before", "_cut")
     )
+
+
+def arrival_ranges(df: DataFrame, column: str, parts: int) -> list[DataFrame]:
+    """Cut ``df`` into consecutive ranges of the timestamp ``column``, about equal in size.
+
+    The cuts are approximate quantiles, computed once, so every row is in
+    exactly one range; rows without a time are in the first.
+    """
+    probs = [i / parts for i in range(1, parts)]
+    cuts = df.select(F.unix_micros(column).alias("t")).agg(
+        F.percentile_approx("t", probs, 10_000).alias("c")).first()["c"] if parts > 1 else None
+    if not cuts:
+        return [df]
+    # Timestamp literals, so that the bounds reach the Parquet scan.
+    time, at = F.col(column), [F.timestamp_micros(F.lit(c)) for c in cuts]
+    return [df.where(time.isNull() | (time <= at[0])),
+            *[df.where((time > lo) & (time <= hi)) for lo, hi in zip(at, at[1:])],
+            df.where(time > at[-1])]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patchlearn.config import FEATURES
-from patchlearn.operators.upsert import merge_version
+from patchlearn.operators import delta_table
 from patchlearn.plans.quality import DELIVERY_ORDER_SQL, LATEST_PATCHES_SQL
 from patchlearn.session import table_path
 from patchlearn.sources import reference_labels as rl
@@ -19,16 +19,40 @@ def merged_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return rl.merge_labels(rl.valid_judgements(rl.read_reference_labels(spark, data_dir)))
 
 
-def reference_label_merge(spark: SparkSession, data_dir: str,
-                          current: DataFrame | None = None) -> DataFrame:
-    """Merge all judgements into the current label table by ``patch_id``.
+def merge_judgements(judgements: DataFrame, table_dir: str, batch_id: int) -> None:
+    """Merge a batch of judgements into the label table at ``table_dir``.
 
-    ``current`` is the label table to merge into (none: start a new table).
-    A row replaces the current one only when its winning judgement is newer.
+    The table keeps all distinct valid judgements, and the labels that followed
+    from them. A batch adds its judgements and new labels for the patches it
+    touches, computed from all their judgements, so neither order nor
+    repetition matters. A batch that is merged again changes nothing.
     """
-    merged = merged_labels(spark, data_dir)
-    order = F.struct(F.col("labelled_at"), F.col("judgements"))
-    return merge_version(current, merged, "patch_id", order, table_path(spark, "current_labels"))
+    spark = judgements.sparkSession
+    valid = rl.valid_judgements(judgements)
+    delta_table.append(valid, f"{table_dir}/judgements", batch_id)
+    known = delta_table.read(spark, f"{table_dir}/judgements")
+    touched = valid.select(F.col("patch_id").alias("_touched")).distinct()
+    of_touched = known.join(touched, F.col("patch_id").eqNullSafe(F.col("_touched")), "left_semi")
+    # Copies of one judgement that came in different batches collapse again.
+    merged = rl.merge_labels(rl.valid_judgements(of_touched))
+    delta_table.append(merged.withColumn("_batch", F.lit(batch_id).cast("long")), f"{table_dir}/labels", batch_id)
+
+
+def current_labels(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current label of each patch in the table at ``table_dir``."""
+    rows = delta_table.read(spark, f"{table_dir}/labels")
+    return delta_table.newest_per_key(rows, "patch_id", F.col("_batch")).drop("_batch")
+
+
+def reference_label_merge(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Merge all judgements into the label table by ``patch_id`` and return it.
+
+    ``table_dir`` is the table to merge into (none: start a new one).
+    """
+    table_dir = table_dir or table_path(spark, "current_labels")
+    batch_id = delta_table.next_batch(spark, f"{table_dir}/labels")
+    merge_judgements(rl.read_reference_labels(spark, data_dir), table_dir, batch_id)
+    return current_labels(spark, table_dir)
 
 
 def annotator_reliability(spark: SparkSession, data_dir: str) -> DataFrame:

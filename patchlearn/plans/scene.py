@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from patchlearn.config import FEATURES, SEED
 from patchlearn.operators import features as feat
-from patchlearn.operators import models
+from patchlearn.operators import delta_table, models
 from patchlearn.operators.naive_bayes import fit_naive_bayes
 from patchlearn.operators.shares import class_shares
+from patchlearn.operators.splits import arrival_ranges
 from patchlearn.plans.training import LabelledData, load_labelled
 from patchlearn.session import table_path, write_table
 from patchlearn.sources import scene_patches as sp
@@ -112,7 +113,9 @@ def scene_patch_predictions(spark: SparkSession, data_dir: str, write: bool = Tr
         "top_probability",
     )
     if write:
-        return write_table(scored, table_path(spark, "scene_patch_predictions"), ["scene_id"])
+        # Few files per scene, while a large scene is still written by many tasks.
+        balanced = scored.hint("rebalance", F.col("scene_id"))
+        return write_table(balanced, table_path(spark, "scene_patch_predictions"), ["scene_id"])
     return scored
 
 
@@ -355,48 +358,38 @@ UPSERT_COLUMNS = ["patch_id", "scene_id", "tile_row", "tile_col", "processing_ve
                   "ingested_at", "predicted_label"]
 
 
-def upsert_predictions(current: DataFrame | None, deliveries: DataFrame,
-                       model: models.FittedModel, table_dir: str) -> DataFrame:
+def upsert_predictions(deliveries: DataFrame, model: models.FittedModel, table_dir: str, batch_id: int) -> None:
     """Merge one batch of deliveries into the per-patch prediction table.
 
     The newest delivery of a patch (latest ingested_at, then the higher
     processing_version) wins, whichever batch it came in, so re-applying a
     batch changes nothing and an older delivery never replaces a newer one.
+    Only the batch's own newest rows are scored and written.
     """
-    from patchlearn.operators.upsert import merge_version
+    ordered = deliveries.withColumn("_order", sp.delivery_order(deliveries))
+    newest = delta_table.newest_per_key(ordered, "patch_id", F.col("_order"))
+    delta_table.append(scored_deliveries(model, newest).select(*UPSERT_COLUMNS, "_order"), table_dir, batch_id)
 
-    scored = scored_deliveries(model, deliveries.withColumn("_order", sp.delivery_order(deliveries)))
-    batch = scored.select(*UPSERT_COLUMNS, "_order")
-    merged = merge_version(current, batch, "patch_id", F.col("_order"), table_dir)
-    return merged
+
+def current_predictions(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The prediction of each patch's newest delivery."""
+    rows = delta_table.read(spark, table_dir)
+    return delta_table.newest_per_key(rows, "patch_id", F.col("_order")).drop("_order")
 
 
 def scene_prediction_upsert(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
     """Keep the per-patch prediction table current as deliveries arrive.
 
-    Deliveries are applied in ``batches`` consecutive ranges of ingested_at
-    (cut at approximate quantiles, so batches are about equal in size), each
-    merged into the table by ``patch_id``.
+    Deliveries are applied in ``batches`` consecutive ranges of ingested_at,
+    each merged into the table by ``patch_id``.
     """
-    data = load_labelled(spark, data_dir)
-    model = final_model(data)
+    model = final_model(load_labelled(spark, data_dir))
     deliveries = sp.read_scene_patches(spark, data_dir)
     require_scoreable(deliveries)
-    probs = [i / batches for i in range(1, batches)]
-    cuts = deliveries.select(F.unix_micros("ingested_at").alias("t")).agg(
-        F.percentile_approx("t", probs, 10_000).alias("c")).first()["c"] if batches > 1 else []
     table_dir = table_path(spark, "scene_predictions")
-    current = None
-    t = F.unix_micros("ingested_at")
-    bounds = [None, *cuts, None]
-    for lo, hi in zip(bounds[:-1], bounds[1:]):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (t > F.lit(lo))
-        if hi is not None:
-            cond = cond & (t <= F.lit(hi))
-        current = upsert_predictions(current, deliveries.where(cond), model, table_dir)
-    return current.drop("_order")
+    for batch_id, batch in enumerate(arrival_ranges(deliveries, "ingested_at", batches)):
+        upsert_predictions(batch, model, table_dir, batch_id)
+    return current_predictions(spark, table_dir)
 
 
 def shares_from_saved_model(spark: SparkSession, model_path: str, scene: DataFrame,
@@ -452,3 +445,40 @@ def reprocessing_label_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     ).where(F.col("_n") == 2)
     return scored.groupBy("scene_id", "first_label", "latest_label").agg(
         F.count(F.lit(1)).alias("patches"))
+
+
+def scene_share_change(spark: SparkSession, data_dir: str, from_version: str = "v1",
+                       to_version: str = "v2") -> DataFrame:
+    """How each class's share of a scene changed between two processing versions.
+
+    The scene's map as of a version takes each patch's newest valid row among
+    those processed up to that version. Scenes with rows of both versions
+    count; each has a row for every class.
+    """
+    from patchlearn.functions.validity import all_features_valid
+
+    model = final_model(load_labelled(spark, data_dir))
+    deliveries = sp.read_scene_patches(spark, data_dir)
+    require_scoreable(deliveries)
+    version = F.col("processing_version")
+    maps = deliveries.withColumn("_map", F.explode(F.array_compact(F.array(
+        F.when(version <= from_version, "before"), F.when(version <= to_version, "after")))))
+    newest = delta_table.newest_per_key(maps, ["patch_id", "_map"], sp.delivery_order(maps))
+    valid = newest.where(all_features_valid()).select("scene_id", "_map", *feat.select_features(newest))
+    counts = score_patches(model, valid).groupBy("scene_id", "predicted_label").agg(
+        F.count_if(F.col("_map") == "before").alias("_before"), F.count_if(F.col("_map") == "after").alias("_after"))
+    both = deliveries.groupBy("scene_id").agg(
+        F.count_if(version == from_version).alias("_from"),
+        F.count_distinct(F.when(version == to_version, F.col("patch_id"))).alias("reprocessed"),
+    ).where("_from > 0 AND reprocessed > 0")
+    classes = F.explode(F.array(*[F.lit(c) for c in model.labels]))
+    rows = both.select("scene_id", classes.alias("predicted_label"), "reprocessed").join(
+        counts, ["scene_id", "predicted_label"], "left").select(
+        "scene_id", "predicted_label", "reprocessed",
+        F.coalesce("_before", F.lit(0)).alias("patches_before"), F.coalesce("_after", F.lit(0)).alias("patches_after"))
+
+    def share(patches: str):
+        return F.try_divide(F.col(patches), F.sum(patches).over(Window.partitionBy("scene_id")))
+
+    return rows.select("*", share("patches_before").alias("share_before"), share("patches_after").alias("share_after")
+                       ).withColumn("share_change", F.col("share_after") - F.col("share_before"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patchlearn.config import FEATURES, SEED
+from patchlearn.functions.validity import finite_non_negative
 from patchlearn.operators import features as feat
 from patchlearn.operators import glcm, models, splits
 from patchlearn.operators.shares import class_shares
@@ -45,6 +46,22 @@ def glcm_directional_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return tex.groupBy("patch_id").agg(*aggs)
 
 
+def pixel_feature_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered texture measures beside those computed from the patch's pixels.
+
+    One row per patch found in both tables and feature. ``difference`` is null
+    when the delivered value is unusable.
+    """
+    delivered = spark.read.parquet(table_in(data_dir, "pixel_patch_features")).groupBy("patch_id").agg(
+        F.max(F.struct(*FEATURES)).alias("_delivered"))
+    both = glcm_features(spark, data_dir).join(delivered, "patch_id")
+    pairs = both.select("patch_id", F.inline(F.array(*[F.struct(
+        F.lit(f).alias("feature"), F.col(f).cast("double").alias("computed"),
+        F.col(f"_delivered.{f}").alias("delivered")) for f in FEATURES])))
+    return pairs.withColumn("difference", F.when(
+        finite_non_negative(F.col("delivered")), F.col("computed") - F.col("delivered").cast("double")))
+
+
 def pixel_patch_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, null and repeated pixels of every raw pixel patch."""
     pixels = read_pixels(spark, data_dir)
@@ -181,3 +198,12 @@ per AS (SELECT patch_id, max(scene_id) AS scene_id, count(*) AS positions,
 SELECT per.patch_id, scene_id, positions, null_pixels, rows - drows AS repeated_rows, rows_present,
        positions = 64 AND null_pixels = 0 AS complete, coalesce(n, 0) AS usable_pairs
 FROM per JOIN tot USING (patch_id) JOIN dis USING (patch_id) LEFT JOIN pairs USING (patch_id)"""
+
+PIXEL_FEATURE_AGREEMENT_SQL = f"""WITH computed AS ({GLCM_FEATURE_EXTRACTION_SQL}),
+delivered AS (SELECT DISTINCT patch_id, {", ".join(FEATURES)} FROM pixel_patch_features),
+pairs AS ({" UNION ALL ".join(
+    f"SELECT patch_id, '{f}' AS feature, c.{f} AS computed, d.{f} AS delivered "
+    "FROM computed c JOIN delivered d USING (patch_id)" for f in FEATURES)})
+SELECT *, CASE WHEN isfinite(delivered) AND delivered >= 0
+               THEN computed - CAST(delivered AS DOUBLE) END AS difference
+FROM pairs"""

@@ -1,97 +1,25 @@
 """Keep the current reference label of each patch as judgements stream in.
 
-Judgements are normalised and filtered as in the batch merge; resubmitted
-copies are dropped by a watermarked de-duplication on (patch, annotator,
-label, labelled_at). Per patch, the state store keeps only the current
-winning judgement and one count per class, so state stays bounded however
-many judgements a patch receives. Each micro-batch upserts the changed
-patches into the current label table by ``patch_id``; versions are keyed by
-batch id, so a re-run batch rewrites the same version content and old
-judgements never replace newer ones.
+Each micro-batch is merged like any other batch of judgements, see
+``plans.labels.merge_judgements``: late judgements and copies of old ones
+count as they would if all had come together.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from patchlearn.config import CLASS_NAMES
-from patchlearn.operators.upsert import newest_per_key
-from patchlearn.sources import reference_labels as rl
-from patchlearn.streaming import tables
-
-# The state functions run in Python workers; ship them by value so executors
-# need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-CURRENT_SCHEMA = ("patch_id long, label string, annotator string, labelled_at timestamp, "
-                  "judgements long, agreeing long, label_id long")
-STATE_SCHEMA = ("label string, annotator string, labelled_at timestamp, label_id long, "
-                "counts array<long>")
-
 
-def _update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold new distinct judgements of one patch into its winner and counts."""
-    if state.exists:
-        label, annotator, at, label_id, counts = state.get
-        counts = list(counts)
-        best = (pd.Timestamp(at), int(label_id))
-    else:
-        label = annotator = None
-        counts = [0] * len(CLASS_NAMES)
-        best = None
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            counts[CLASS_NAMES.index(row.label)] += 1
-            candidate = (pd.Timestamp(row.labelled_at), int(row.label_id))
-            if best is None or candidate > best:
-                best, label, annotator = candidate, row.label, row.annotator
-    state.update((label, annotator, best[0].to_pydatetime(), best[1], counts))
-    yield pd.DataFrame({
-        "patch_id": [key[0]], "label": [label], "annotator": [annotator],
-        "labelled_at": [best[0]], "judgements": [sum(counts)],
-        "agreeing": [counts[CLASS_NAMES.index(label)]], "label_id": [best[1]],
-    })
-
-
-def current_label_stream(judgements: DataFrame, watermark: str = "1 day") -> DataFrame:
-    """Stream of updated current labels, one row per patch changed in a batch."""
-    valid = judgements.select(
-        "label_id", "patch_id", "annotator", "labelled_at",
-        rl.normalise_label(F.col("label")).alias("label"),
-    ).where(F.col("label").isin(CLASS_NAMES))
-    unique = valid.withWatermark("labelled_at", watermark).dropDuplicates(
-        ["patch_id", "annotator", "label", "labelled_at"])
-    return unique.groupBy("patch_id").applyInPandasWithState(
-        _update, CURRENT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+from patchlearn.plans.labels import merge_judgements
 
 
 def start_label_merge(judgements: DataFrame, table_dir: str, checkpoint_path: str,
-                      watermark: str = "1 day", trigger: dict | None = None) -> StreamingQuery:
-    """Start upserting current labels into the versioned table at ``table_dir``."""
-    order = F.struct(F.col("labelled_at"), F.col("label_id"), F.col("judgements"))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        previous = tables.version_before(spark, table_dir, batch_id, batch.schema)
-        rows = batch if previous is None else previous.unionByName(batch)
-        tables.write_version(newest_per_key(rows, "patch_id", order), table_dir, batch_id)
+                      trigger: dict | None = None) -> StreamingQuery:
+    """Start merging judgements into the label table at ``table_dir``."""
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_judgements(batch, table_dir, batch_id)
 
-    writer = (current_label_stream(judgements, watermark).writeStream
-              .option("checkpointLocation", checkpoint_path)
-              .outputMode("append").foreachBatch(upsert))
+    writer = judgements.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(merge)
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
-
-
-def current_labels(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current label table."""
-    return tables.latest(spark, table_dir, CURRENT_SCHEMA).drop("label_id")

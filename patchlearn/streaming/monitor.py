@@ -1,11 +1,8 @@
 """Arrival monitor: scene patch deliveries per scene and hour of arrival.
 
-The stream keeps, per scene, tumbling one-hour window of ``ingested_at``,
-patch and processing version, the number of delivered rows. Windows are
-closed by a watermark, so state stays bounded; updated counts are upserted
-into a versioned table every micro-batch (a count only grows, so the larger
-one is kept and re-runs are harmless). The per-window report, with distinct
-patches and reprocessed rows, is read from that table.
+Every micro-batch appends its own counts per scene, tumbling window of
+``ingested_at``, patch and processing version. The report adds them up, so
+rows count in their window however late they come, and no state is kept.
 """
 
 from __future__ import annotations
@@ -14,38 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from patchlearn.operators.upsert import newest_per_key
-from patchlearn.streaming import tables
+from patchlearn.operators import delta_table
 
-KEYS = ["scene_id", "window_start", "patch_id", "processing_version"]
-COUNT_SCHEMA = "scene_id long, window_start timestamp, patch_id long, processing_version string, rows long"
 
-
-def window_count_stream(deliveries: DataFrame, window: str = "1 hour",
-                        watermark: str = "1 hour") -> DataFrame:
+def window_counts(deliveries: DataFrame, window: str = "1 hour") -> DataFrame:
     """Rows per scene, arrival window, patch and processing version."""
-    return (
-        deliveries.withWatermark("ingested_at", watermark)
-        .groupBy("scene_id", F.window("ingested_at", window).alias("w"), "patch_id",
-                 "processing_version")
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .select("scene_id", F.col("w.start").alias("window_start"), "patch_id",
-                "processing_version", "rows")
-    )
+    return deliveries.groupBy(
+        "scene_id", F.window("ingested_at", window).start.alias("window_start"), "patch_id", "processing_version",
+    ).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def start_window_counts(deliveries: DataFrame, table_dir: str, checkpoint_path: str,
-                        window: str = "1 hour", watermark: str = "1 hour",
-                        trigger: dict | None = None) -> StreamingQuery:
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        previous = tables.version_before(spark, table_dir, batch_id, COUNT_SCHEMA)
-        rows = batch if previous is None else previous.unionByName(batch)
-        tables.write_version(newest_per_key(rows, KEYS, F.col("rows")), table_dir, batch_id)
+                        window: str = "1 hour", trigger: dict | None = None) -> StreamingQuery:
+    """Start appending the counts of each micro-batch to the table at ``table_dir``."""
+    def append(batch: DataFrame, batch_id: int) -> None:
+        delta_table.append(window_counts(batch, window), table_dir, batch_id)
 
-    writer = (window_count_stream(deliveries, window, watermark).writeStream
-              .option("checkpointLocation", checkpoint_path)
-              .outputMode("update").foreachBatch(upsert))
+    writer = deliveries.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(append)
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
@@ -57,7 +39,7 @@ def window_report(spark: SparkSession, table_dir: str) -> DataFrame:
     A row is reprocessed when its processing version is not the smallest
     delivered for its patch.
     """
-    counts = tables.latest(spark, table_dir, COUNT_SCHEMA)
+    counts = delta_table.read(spark, table_dir)
     first_version = counts.groupBy("patch_id").agg(F.min("processing_version").alias("_v0"))
     joined = counts.join(first_version, "patch_id")
     return joined.groupBy("scene_id", "window_start").agg(

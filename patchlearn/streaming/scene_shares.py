@@ -5,8 +5,8 @@ newest delivery seen (ingested_at, processing_version) with its scene and
 class. A newer delivery moves the patch: the state operator emits -1 for
 its old (scene, class) and +1 for the new one, or only the -1 when the new
 delivery is invalid; older deliveries and exact copies emit nothing. Each
-micro-batch adds its deltas to the count table, whose versions are keyed by
-batch id so a re-run batch is not counted twice.
+micro-batch appends its changes to the count table under its batch id, so a
+re-run batch is not counted twice.
 """
 
 from __future__ import annotations
@@ -23,10 +23,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from patchlearn.functions.reporting import whole_percentage
-from patchlearn.sources.scene_patches import TIE_BREAK
+from patchlearn.operators import delta_table
 from patchlearn.operators.models import FittedModel
 from patchlearn.plans.scene import scored_deliveries
-from patchlearn.streaming import tables
+from patchlearn.sources.scene_patches import TIE_BREAK
 
 # The state functions run in Python workers; ship them by value so executors
 # need no installed copy of this package.
@@ -35,7 +35,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 DELTA_SCHEMA = "scene_id long, predicted_label string, delta long"
 STATE_SCHEMA = ("ingested_at timestamp, processing_version string, scene_id long, "
                 "predicted_label string, tie array<double>")
-COUNT_SCHEMA = "scene_id long, predicted_label string, count long"
 
 
 def _tie(row) -> list[float]:
@@ -96,12 +95,8 @@ def start_scene_shares(deliveries: DataFrame, model: FittedModel, table_dir: str
                        checkpoint_path: str, trigger: dict | None = None) -> StreamingQuery:
     """Start maintaining the per-scene class count table at ``table_dir``."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        deltas = batch.groupBy("scene_id", "predicted_label").agg(F.sum("delta").alias("count"))
-        previous = tables.version_before(spark, table_dir, batch_id, COUNT_SCHEMA)
-        rows = deltas if previous is None else previous.unionByName(deltas)
-        counts = rows.groupBy("scene_id", "predicted_label").agg(F.sum("count").alias("count"))
-        tables.write_version(counts.where(F.col("count") != 0), table_dir, batch_id)
+        changes = batch.groupBy("scene_id", "predicted_label").agg(F.sum("delta").alias("count"))
+        delta_table.append(changes, table_dir, batch_id)
 
     writer = (delta_stream(deliveries, model).writeStream
               .option("checkpointLocation", checkpoint_path)
@@ -113,7 +108,8 @@ def start_scene_shares(deliveries: DataFrame, model: FittedModel, table_dir: str
 
 def scene_shares(spark: SparkSession, table_dir: str) -> DataFrame:
     """Current counts with each class's whole percentage of its scene."""
-    counts = tables.latest(spark, table_dir, COUNT_SCHEMA).where(F.col("count") > 0)
+    counts = delta_table.read(spark, table_dir).groupBy("scene_id", "predicted_label").agg(
+        F.sum("count").alias("count")).where(F.col("count") > 0)
     total = F.sum("count").over(Window.partitionBy("scene_id"))
     return counts.select("scene_id", "predicted_label", "count",
                          whole_percentage(F.col("count"), total).alias("percentage"))

@@ -1,41 +1,43 @@
 """Score scene patch deliveries as they arrive.
 
-Exact re-deliveries (equal patch_id, processing_version and ingested_at)
-are dropped by a watermarked de-duplication keyed on those columns, whose
-state expires once arrivals have moved past the watermark. Every other
-delivered row is scored by a model fitted before the stream starts and
-appended to a Parquet table; the file sink and the checkpoint together make
-the append exactly-once across stops and restarts.
+Every micro-batch appends one prediction per delivery (patch_id,
+processing_version, ingested_at) it holds, scored by a model fitted before
+the stream starts. A delivery that comes again in a later micro-batch, however
+late, is left out when the table is read; nothing is dropped by age.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from patchlearn.operators import delta_table
 from patchlearn.operators.models import FittedModel
 from patchlearn.plans.scene import scored_deliveries
+from patchlearn.sources.scene_patches import delivery_order
 
 DELIVERY_KEY = ["patch_id", "processing_version", "ingested_at"]
 SCORED_COLUMNS = ["patch_id", "scene_id", "processing_version", "ingested_at", "valid",
                   "predicted_label"]
 
 
-def scored_stream(deliveries: DataFrame, model: FittedModel, watermark: str = "1 day") -> DataFrame:
-    """The de-duplicated, scored delivery stream."""
-    unique = deliveries.withWatermark("ingested_at", watermark).dropDuplicates(DELIVERY_KEY)
-    return scored_deliveries(model, unique).select(*SCORED_COLUMNS)
+def start_scene_scoring(deliveries: DataFrame, model: FittedModel, table_dir: str,
+                        checkpoint_path: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start appending one prediction per delivery to the table at ``table_dir``."""
+    def append(batch: DataFrame, batch_id: int) -> None:
+        ordered = batch.withColumn("_order", delivery_order(batch))
+        unique = delta_table.newest_per_key(ordered, DELIVERY_KEY, F.col("_order"))
+        delta_table.append(scored_deliveries(model, unique).select(*SCORED_COLUMNS, "_order"), table_dir, batch_id)
 
-
-def start_scene_scoring(deliveries: DataFrame, model: FittedModel, sink_path: str,
-                        checkpoint_path: str, watermark: str = "1 day",
-                        trigger: dict | None = None) -> StreamingQuery:
-    """Start appending one prediction per distinct delivered row to ``sink_path``."""
-    writer = (
-        scored_stream(deliveries, model, watermark).writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint_path)
-        .outputMode("append")
-    )
+    writer = deliveries.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(append)
     if trigger:
         writer = writer.trigger(**trigger)
-    return writer.start(sink_path)
+    return writer.start()
+
+
+def predictions(spark: SparkSession, table_dir: str) -> DataFrame:
+    """One prediction per delivery. Of different rows under one key, the valid one
+    counts, then the one with the larger values."""
+    rows = delta_table.read(spark, table_dir)
+    return delta_table.newest_per_key(rows, DELIVERY_KEY, F.col("_order")).select(*SCORED_COLUMNS)

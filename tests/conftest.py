@@ -15,7 +15,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["scenes", "scene_patches", "patch_pixels", "class_file_lines", "reference_labels",
+TABLES = ["scenes", "scene_patches", "patch_pixels", "pixel_patch_features", "class_file_lines", "reference_labels",
           "model_candidates"]
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from patchlearn.config import FEATURES
 from patchlearn.plans import quality, scene
+from patchlearn.sources import scene_patches as sp
 
 
 def test_classify_scene_shares_laws(spark, sf001):
@@ -92,3 +93,16 @@ def test_reprocessing_shift_matches_window_formulation(spark, sf001):
         key = (b[pid][0], a[pid][1], b[pid][1])
         want[key] = want.get(key, 0) + 1
     assert got == want
+
+
+def test_share_change_ends_at_the_current_shares(spark, sf0001):
+    first, *_, last = [r[0] for r in sp.read_scene_patches(spark, sf0001).select(
+        "processing_version").distinct().orderBy("processing_version").collect()]
+    change = scene.scene_share_change(spark, sf0001, first, last).collect()
+    current = {(r["scene_id"], r["predicted_label"]): r["count"]
+               for r in scene.all_scene_shares(spark, sf0001, write=False).collect()}
+    total = {}
+    for r in change:
+        assert r["patches_after"] == current.get((r["scene_id"], r["predicted_label"]), 0)
+        total[r["scene_id"]] = total.get(r["scene_id"], 0) + (r["share_change"] or 0)
+    assert change and all(abs(t) < 1e-9 for t in total.values())

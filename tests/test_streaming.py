@@ -1,12 +1,11 @@
-"""Streaming jobs replayed from files the tests write: a stop and restart
-gives the same rows as the batch job, and no row twice."""
+"""Streaming jobs replayed from files the tests write: late rows, copies and
+restarts give the same rows as the batch job, and no row twice."""
 
 from __future__ import annotations
 
 import os
 import tempfile
 
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from patchlearn.plans import labels, scene
@@ -17,20 +16,17 @@ from patchlearn.streaming import label_merge, scene_shares, scoring
 ONCE = {"availableNow": True}
 
 
-def _replay(spark, df, order_col, start, parts=4):
-    """Write ``df`` in arrival order as ``parts`` folders; run the query over
-    the first half, stop, then over the rest from the same checkpoint."""
+def _replay(spark, df, start, parts=3):
+    """Deliver ``df`` in ``parts`` arbitrary parts, so that most rows come late and
+    copies come apart; restart the query from its checkpoint after each."""
     root = tempfile.mkdtemp(prefix="patchlearn-stream-test-")
-    ordered = df.withColumn("_bucket", F.ntile(parts).over(Window.orderBy(order_col))).cache()
-    for stage in (range(0, parts // 2), range(parts // 2, parts)):
-        for i in stage:
-            ordered.where(F.col("_bucket") == i + 1).drop("_bucket").coalesce(1).write.parquet(
-                os.path.join(root, "in", f"part-{i:04d}"))
-        stream = (spark.readStream.schema(df.schema).option("maxFilesPerTrigger", 1)
-                  .parquet(os.path.join(root, "in", "part-*")))
-        q = start(stream, root)
-        q.awaitTermination()
-        assert q.exception() is None
+    part = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(parts))
+    dealt = df.withColumn("_part", part).cache()
+    for i in range(parts):
+        dealt.where(F.col("_part") == i).drop("_part").write.parquet(os.path.join(root, "in", f"part-{i:04d}"))
+        stream = spark.readStream.schema(df.schema).parquet(os.path.join(root, "in", "part-*"))
+        start(stream, root).awaitTermination()
+    dealt.unpersist()
     return root
 
 
@@ -38,9 +34,9 @@ def test_label_merge_stream_equals_batch(spark, sf001):
     judgements = spark.read.parquet(table_in(sf001, "reference_labels"))
     # Replaying half of the judgements again must change nothing.
     replayed = judgements.unionByName(judgements.where(F.col("label_id") % 2 == 0))
-    root = _replay(spark, replayed, "labelled_at", lambda s, r: label_merge.start_label_merge(
+    root = _replay(spark, replayed, lambda s, r: label_merge.start_label_merge(
         s, os.path.join(r, "table"), os.path.join(r, "cp"), trigger=ONCE))
-    streamed = label_merge.current_labels(spark, os.path.join(root, "table"))
+    streamed = labels.current_labels(spark, os.path.join(root, "table"))
     batch = labels.merged_labels(spark, sf001)
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0
@@ -49,9 +45,9 @@ def test_label_merge_stream_equals_batch(spark, sf001):
 def test_scene_scoring_stream_drops_redeliveries(spark, sf0001):
     deliveries = spark.read.parquet(table_in(sf0001, "scene_patches"))
     model = scene.final_model(load_labelled(spark, sf0001))
-    root = _replay(spark, deliveries, "ingested_at", lambda s, r: scoring.start_scene_scoring(
+    root = _replay(spark, deliveries, lambda s, r: scoring.start_scene_scoring(
         s, model, os.path.join(r, "out"), os.path.join(r, "cp"), trigger=ONCE))
-    out = spark.read.parquet(os.path.join(root, "out"))
+    out = scoring.predictions(spark, os.path.join(root, "out"))
     keys = ["patch_id", "processing_version", "ingested_at"]
     assert out.count() == deliveries.select(*keys).distinct().count()
     assert out.select(*keys).distinct().count() == out.count()
@@ -61,7 +57,7 @@ def test_scene_scoring_stream_drops_redeliveries(spark, sf0001):
 def test_scene_shares_stream_equals_batch(spark, sf0001):
     deliveries = spark.read.parquet(table_in(sf0001, "scene_patches"))
     model = scene.final_model(load_labelled(spark, sf0001))
-    root = _replay(spark, deliveries, "ingested_at", lambda s, r: scene_shares.start_scene_shares(
+    root = _replay(spark, deliveries, lambda s, r: scene_shares.start_scene_shares(
         s, model, os.path.join(r, "counts"), os.path.join(r, "cp"), trigger=ONCE))
     streamed = scene_shares.scene_shares(spark, os.path.join(root, "counts"))
     batch = scene.all_scene_shares(spark, sf0001, write=False).select(
@@ -74,7 +70,7 @@ def test_window_monitor_stream_equals_batch(spark, sf0001):
     from patchlearn.streaming import monitor
 
     deliveries = spark.read.parquet(table_in(sf0001, "scene_patches"))
-    root = _replay(spark, deliveries, "ingested_at", lambda s, r: monitor.start_window_counts(
+    root = _replay(spark, deliveries, lambda s, r: monitor.start_window_counts(
         s, os.path.join(r, "counts"), os.path.join(r, "cp"), trigger=ONCE))
     streamed = monitor.window_report(spark, os.path.join(root, "counts"))
     first = deliveries.groupBy("patch_id").agg(F.min("processing_version").alias("v0"))

@@ -9,9 +9,10 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from patchlearn.config import FEATURES
+from patchlearn.operators import delta_table
 from patchlearn.operators.models import FittedModel, ModelSpec
 from patchlearn.operators.naive_bayes import NaiveBayesModel
-from patchlearn.plans import quality, scene
+from patchlearn.plans import labels, quality, scene
 
 SCHEMA = ("patch_id long, scene_id long, tile_row int, tile_col int, "
           + ", ".join(f"{f} float" for f in FEATURES)
@@ -45,13 +46,17 @@ def test_upsert_is_idempotent_and_newest_wins(spark):
     older = rows.where(F.col("processing_version") == "v1")
     newer = rows.where(F.col("processing_version") == "v2")
     folder = tempfile.mkdtemp(prefix="patchlearn-upsert-test-")
-    v1 = scene.upsert_predictions(None, newer, model, folder)
-    v2 = scene.upsert_predictions(v1, older, model, folder)     # older arrives late
-    v3 = scene.upsert_predictions(v2, newer, model, folder)     # batch re-applied
-    once = scene.upsert_predictions(None, rows, model, folder)
-    for table in (v2, v3):
-        assert table.drop("_order").exceptAll(once.drop("_order")).count() == 0
-    got = {r["patch_id"]: r for r in v3.collect()}
+    scene.upsert_predictions(newer, model, folder, 0)
+    scene.upsert_predictions(older, model, folder, 1)     # older arrives late
+    scene.upsert_predictions(newer, model, folder, 2)     # the same rows again
+    scene.upsert_predictions(older, model, folder, 2)     # a batch that ran before is left
+    assert [d[:2] for d in delta_table.deltas(spark, folder)] == [(0, 0), (1, 1), (2, 2)]
+    table = scene.current_predictions(spark, folder)
+    got = {r["patch_id"]: r for r in table.collect()}
+    assert len(got) == table.count() == 2
+    delta_table.compact(spark, folder, lambda rows: delta_table.newest_per_key(rows, "patch_id", F.col("_order")))
+    assert [d[:2] for d in delta_table.deltas(spark, folder)] == [(0, 2)]
+    assert scene.current_predictions(spark, folder).exceptAll(table).count() == 0
     assert got[1]["processing_version"] == "v2" and got[1]["predicted_label"] == "b"
     assert got[2]["processing_version"] == "v2" and got[2]["predicted_label"] is None
 
@@ -64,3 +69,20 @@ def test_scene_prediction_upsert_matches_current_rows(spark, sf0001):
     assert table.select(*keys).exceptAll(latest.select(*keys)).count() == 0
     invalid = latest.where("NOT valid").select("patch_id")
     assert table.join(invalid, "patch_id").where("predicted_label IS NOT NULL").count() == 0
+
+
+def test_labels_merge_into_an_existing_table(spark):
+    # Made-up judgements: equal times are decided by the higher label_id.
+    at = datetime(2026, 3, 1)
+    rows = [(5, 1, "road", "ann", 1.0, at), (4, 1, "water", "bo", 1.0, at), (6, 2, "road", "ann", 1.0, at),
+            (7, 1, " Water", "bo", 1.0, at)]
+    columns = "label_id long, patch_id long, label string, annotator string, certainty double, labelled_at timestamp"
+    folder = tempfile.mkdtemp(prefix="patchlearn-labels-test-")
+    wanted = ["road", "road", "road", "water"]
+    for i, row in enumerate(rows):
+        labels.merge_judgements(spark.createDataFrame([row], columns), folder, i)
+        current = {r["patch_id"]: r for r in labels.current_labels(spark, folder).collect()}
+        assert current[1]["label"] == wanted[i]
+    # The resubmitted judgement counts once, under its highest id.
+    assert (current[1]["judgements"], current[1]["agreeing"]) == (2, 1)
+    assert current[2]["judgements"] == 1
