@@ -89,9 +89,9 @@ def pixel_patch_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _labelled_pixel_patches(spark: SparkSession, data_dir: str):
-    """GLCM feature rows of pixel patches joined to their merged label."""
-    rows = glcm_features(spark, data_dir).join(
+def _labelled_pixel_patches(spark: SparkSession, data_dir: str, textures: DataFrame):
+    """Texture rows of pixel patches joined to their merged label."""
+    rows = textures.join(
         merged_labels(spark, data_dir).select("patch_id", F.col("label").alias("string_label")),
         "patch_id",
     )
@@ -102,7 +102,7 @@ def _labelled_pixel_patches(spark: SparkSession, data_dir: str):
 def pixel_trained_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Depth-10 tree trained on computed texture features of labelled pixel
     patches; test accuracy against the majority-class share."""
-    rows, labels = _labelled_pixel_patches(spark, data_dir)
+    rows, labels = _labelled_pixel_patches(spark, data_dir, glcm_feature_extraction(spark, data_dir))
     rows = splits.keyed_split(rows, key="patch_id").persist()
     try:
         train = rows.where(F.col("side") == "train")
@@ -129,9 +129,10 @@ def pixel_trained_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def pixel_scene_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify every pixel patch from its texture features with the tree
     refitted on all labelled pixel patches; class shares per scene."""
-    rows, labels = _labelled_pixel_patches(spark, data_dir)
+    textures = glcm_feature_extraction(spark, data_dir)
+    rows, labels = _labelled_pixel_patches(spark, data_dir, textures)
     model = models.fit(models.ModelSpec("decision_tree", seed=SEED), rows, labels)
-    scored = model.transform(glcm_features(spark, data_dir)).withColumn(
+    scored = model.transform(textures).withColumn(
         "predicted_label", feat.label_name(F.col("prediction"), labels))
     return class_shares(scored, by=["scene_id"]).select(
         "scene_id", "predicted_label", "count", "percentage")

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from patchlearn.operators import glcm
+from patchlearn.plans import texture
 
 
 def _brute(pixels, offset):
@@ -68,3 +69,11 @@ def test_textures_match_brute_force(spark):
                 for k, v in want.items():
                     assert row[k] == pytest.approx(v, rel=1e-9, abs=1e-12), (pid, d, k)
                 assert row["scene_id"] == 7
+
+
+def test_pixel_classifiers_cover_all_patches(spark, sf001):
+    report = texture.pixel_trained_classifier(spark, sf001).first()
+    assert report["accuracy"] > report["majority_share"] > 0
+    patches = texture.glcm_features(spark, sf001).groupBy("scene_id").count().collect()
+    shares = texture.pixel_scene_classification(spark, sf001).groupBy("scene_id").agg({"count": "sum"}).collect()
+    assert sorted(map(tuple, patches)) == sorted(map(tuple, shares))
