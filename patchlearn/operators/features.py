@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.feature import IndexToString, StringIndexerModel, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patchlearn.config import FEATURES, MAX_CLASSES
@@ -44,6 +44,20 @@ def index_labels(df: DataFrame, labels: list[str], input_col: str = "string_labe
     return indexer(labels, input_col, output_col).transform(df)
 
 
+def label_rank(col: str = "string_label") -> Column:
+    """Label index (DOUBLE) of each row of a table with one row per label."""
+    return (F.row_number().over(Window.orderBy(col)) - 1).cast("double")
+
+
+def rank_labels(df: DataFrame, col: str = "string_label", output_col: str = "label") -> DataFrame:
+    """Add the label index by a join, for any number of labels.
+
+    For tables that no model is fitted on; ``index_labels`` adds what MLlib needs.
+    """
+    ranks = df.select(col).distinct().select(col, label_rank(col).alias(output_col))
+    return df.drop(output_col).join(ranks, col)
+
+
 def label_name(prediction: Column, labels: list[str]) -> Column:
     """Class name of a predicted index, as a literal-array lookup."""
     return F.element_at(F.array(*[F.lit(n) for n in labels]), prediction.cast("int") + 1)

@@ -162,14 +162,21 @@ def fold_models(df: DataFrame, labels: list[str], fold_col: str = "fold", folds:
 
 
 def fold_score_columns(models: dict[int, NaiveBayesModel], fold_col: str = "fold") -> list[Column]:
-    """Per-class scores that use the model of the row's own fold."""
-    per_fold = {f: m.score_columns() for f, m in models.items()}
-    k = len(next(iter(models.values())).labels)
+    """Per-class scores that use the model of the row's own fold (0, 1, ...).
+
+    Each parameter is looked up by fold in a constant array, so the
+    expressions don't grow with the number of folds.
+    """
+    in_order = [models[f] for f in range(len(models))]
+    fold = F.col(fold_col)
+
+    def of_fold(values: list[float]) -> Column:
+        return F.get(F.array(*[F.lit(v) for v in values]), fold)
+
     cols = []
-    for c in range(k):
-        expr = None
-        for f, scores in per_fold.items():
-            expr = (F.when(F.col(fold_col) == f, scores[c]) if expr is None
-                    else expr.when(F.col(fold_col) == f, scores[c]))
+    for c in range(len(in_order[0].labels)):
+        expr = of_fold([m.log_prior[c] for m in in_order])
+        for j, f in enumerate(in_order[0].features):
+            expr = expr + of_fold([m.log_theta[c][j] for m in in_order]) * F.col(f).cast("double")
         cols.append(expr)
     return cols

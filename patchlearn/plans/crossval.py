@@ -4,7 +4,9 @@ The prepared table (labelled rows plus their fold) is persisted once for all
 fits. Naive Bayes folds come from a single grouped sum (fold k's model is the
 totals minus fold k), so ten folds cost one pass. For MLlib models every fold
 fit (and refit) of every compared model runs in one pool of concurrent fits;
-each fold's held-out rows are scored by its own model.
+each fold's held-out rows are scored by its own model. MLlib keeps its own copy
+of the training rows for each fit, so ``concurrent_fits`` bounds the memory a
+job needs: lower it when that many copies don't fit in the cluster.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ from patchlearn.operators import naive_bayes as nb
 from patchlearn.plans.training import LabelledData, coverage_counts, load_labelled, union_all
 from patchlearn.session import materialize_small, table_path, write_table
 
+CONCURRENT_FITS = 16
+
 
 class Folds:
     """Labelled rows with their fold, persisted for the duration of the job."""
@@ -47,7 +51,7 @@ class Folds:
         if short or len(present) < self.folds:
             raise ValueError(f"fold fitting parts lack classes: {short or 'empty folds'}")
 
-    def predictions(self, spec: models.ModelSpec, max_workers: int | None = None) -> DataFrame:
+    def predictions(self, spec: models.ModelSpec, concurrent_fits: int = CONCURRENT_FITS) -> DataFrame:
         """Out-of-fold predictions: line_id, fold, label, prediction."""
         if spec.family == "naive_bayes":
             fitted = nb.fold_models(self.rows, self.labels, folds=self.folds,
@@ -58,7 +62,7 @@ class Folds:
         def fit_fold(k: int) -> models.FittedModel:
             return models.fit(spec, self.rows.where(F.col("fold") != k), self.labels)
 
-        with ThreadPoolExecutor(max_workers=max_workers or self.folds) as pool:
+        with ThreadPoolExecutor(max_workers=concurrent_fits) as pool:
             fitted = list(pool.map(fit_fold, range(self.folds)))
         parts = [
             m.transform(self.rows.where(F.col("fold") == k)).select(
@@ -106,12 +110,12 @@ def naive_bayes_cv_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         cv.close()
 
 
-def cv_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def cv_fold_scores(spark: SparkSession, data_dir: str, concurrent_fits: int = CONCURRENT_FITS) -> DataFrame:
     """Accuracy of each standard classifier on every fold (logistic: 300 iterations)."""
     cv = Folds(spark, data_dir)
     try:
         specs = models.standard_models(config.LOGISTIC_CV_ITER)
-        results = compare_models(cv, specs, refit=False)
+        results = compare_models(cv, specs, refit=False, concurrent_fits=concurrent_fits)
         rows = [
             (name, k, int(results[name]["fold_rows"][k]), float(results[name]["fold_accuracy"][k]))
             for name in MODEL_ORDER for k in range(cv.folds)
@@ -122,7 +126,7 @@ def cv_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_models(cv: Folds, specs: dict[str, models.ModelSpec], refit: bool = True,
-                   max_workers: int = 16) -> dict[str, dict]:
+                   concurrent_fits: int = CONCURRENT_FITS) -> dict[str, dict]:
     """Cross-validate several models at once.
 
     Every fold fit and refit of every model goes into one pool of concurrent
@@ -150,7 +154,7 @@ def compare_models(cv: Folds, specs: dict[str, models.ModelSpec], refit: bool =
         return start, time.perf_counter(), float(acc)
 
     jobs = {}
-    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+    with ThreadPoolExecutor(max_workers=concurrent_fits) as pool:
         # Longest fits first, so they never wait behind short ones.
         order = sorted(specs, key=lambda n: specs[n].family != "logistic_regression")
         for name in order:
@@ -185,13 +189,14 @@ def compare_models(cv: Folds, specs: dict[str, models.ModelSpec], refit: bool =
     return out
 
 
-def cv_model_comparison(spark: SparkSession, data_dir: str, write: bool = True) -> DataFrame:
+def cv_model_comparison(spark: SparkSession, data_dir: str, write: bool = True,
+                        concurrent_fits: int = CONCURRENT_FITS) -> DataFrame:
     """Out-of-fold accuracy, its spread, refit training accuracy and wall time per model."""
     cv = Folds(spark, data_dir)
     try:
         specs = models.standard_models(config.LOGISTIC_CV_ITER)
         start = time.perf_counter()
-        results = compare_models(cv, specs)
+        results = compare_models(cv, specs, concurrent_fits=concurrent_fits)
         rows = []
         for name in MODEL_ORDER:
             r = results[name]
@@ -208,9 +213,9 @@ def cv_model_comparison(spark: SparkSession, data_dir: str, write: bool = True)
         cv.close()
 
 
-def model_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_report_lines(spark: SparkSession, data_dir: str, concurrent_fits: int = CONCURRENT_FITS) -> DataFrame:
     """One printable line per model: refit accuracy and time, in the printed comparison format."""
-    cmp = cv_model_comparison(spark, data_dir, write=False)
+    cmp = cv_model_comparison(spark, data_dir, write=False, concurrent_fits=concurrent_fits)
     names = F.create_map(*[x for k, v in config.DISPLAY_NAMES.items() for x in (F.lit(k), F.lit(v))])
     return cmp.select(
         "model",
@@ -220,11 +225,12 @@ def model_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("line", report_line(F.col("display_name"), F.col("accuracy"), F.col("seconds")))
 
 
-def out_of_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def out_of_fold_predictions(spark: SparkSession, data_dir: str,
+                            concurrent_fits: int = CONCURRENT_FITS) -> DataFrame:
     """Every labelled row predicted by the depth-10 tree of the fold that held it out."""
     cv = Folds(spark, data_dir)
     try:
-        preds = cv.predictions(models.ModelSpec("decision_tree")).select(
+        preds = cv.predictions(models.ModelSpec("decision_tree"), concurrent_fits).select(
             "line_id", "fold", "label", "prediction",
             feat.label_name(F.col("prediction"), cv.labels).alias("predicted_label"),
             (F.col("prediction") == F.col("label")).alias("correct"),
@@ -240,13 +246,13 @@ def read_candidates(spark: SparkSession, data_dir: str) -> list:
     return spark.read.parquet(table_in(data_dir, "model_candidates")).orderBy("candidate_id").collect()
 
 
-def param_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def param_grid_search(spark: SparkSession, data_dir: str, concurrent_fits: int = CONCURRENT_FITS) -> DataFrame:
     """Ten-fold mean and spread of out-of-fold accuracy for every listed setting."""
     candidates = read_candidates(spark, data_dir)
     cv = Folds(spark, data_dir)
     try:
         specs = {str(r["candidate_id"]): models.spec_from_candidate(r) for r in candidates}
-        results = compare_models(cv, specs, refit=False)
+        results = compare_models(cv, specs, refit=False, concurrent_fits=concurrent_fits)
         rows = []
         for r in candidates:
             mean, std = _mean_std(results[str(r["candidate_id"])]["fold_accuracy"])
@@ -257,13 +263,13 @@ def param_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
         cv.close()
 
 
-def best_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_model_selection(spark: SparkSession, data_dir: str, concurrent_fits: int = CONCURRENT_FITS) -> DataFrame:
     """The setting with the highest cross-validated accuracy (ties: smaller id).
 
     The grid has one row per listed setting (a small, fixed table), so the
     choice is made on its collected rows.
     """
-    grid = param_grid_search(spark, data_dir).collect()
+    grid = param_grid_search(spark, data_dir, concurrent_fits).collect()
     ranked = sorted(grid, key=lambda r: (-r["cv_accuracy"], r["candidate_id"]))
     best = ranked[0]
     others = [r["cv_accuracy"] for r in ranked[1:]]

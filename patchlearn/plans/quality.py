@@ -13,6 +13,11 @@ QUANTILE_PROBS = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 # Accuracy of percentile_approx: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
+# Size parameter of the KLL sketches: rank error about 0.04 % of the rows.
+SKETCH_SIZE = 16_384
+# Groups in which sketches are merged before the last merge.
+SKETCH_GROUPS = 64
+
 
 def scene_patch_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current row of every delivered patch, with deliveries and validity."""
@@ -128,16 +133,20 @@ def approx_distinct_patches(spark: SparkSession, data_dir: str, lg_config_k: int
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of every feature over all classifiable current patches.
 
-    One global aggregate holding eight bounded quantile sketches (no
-    per-feature pass, no sort), unpivoted into one row per feature and
-    probability.
+    Every task builds one bounded sketch per feature. The sketches are merged
+    in groups first, so the last task merges a fixed number of them however
+    many tasks there were. The result has one row per feature and probability.
     """
     valid = sp.valid_latest_patches(sp.read_scene_patches(spark, data_dir))
-    sketches = valid.agg(
+    partial = valid.withColumn("_group", F.pmod(F.spark_partition_id(), F.lit(SKETCH_GROUPS))).groupBy("_group").agg(
         F.count(F.lit(1)).alias("n"),
-        *[F.percentile_approx(F.col(f).cast("double"), QUANTILE_PROBS, QUANTILE_ACCURACY).alias(f)
-          for f in FEATURES],
+        *[F.kll_sketch_agg_double(F.col(f).cast("double"), SKETCH_SIZE).alias(f) for f in FEATURES],
     )
+    merged = partial.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n"), *[F.kll_merge_agg_double(f, SKETCH_SIZE).alias(f) for f in FEATURES])
+    ranks = F.array(*[F.lit(q) for q in QUANTILE_PROBS])
+    sketches = merged.select("n", *[
+        F.when(F.col("n") > 0, F.kll_sketch_get_quantile_double(f, ranks)).alias(f) for f in FEATURES])
     long = sketches.select(
         "n",
         F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("values"))

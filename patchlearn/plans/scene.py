@@ -69,14 +69,18 @@ def current_valid_patches(spark: SparkSession, data_dir: str,
                           scene_id: int | None = None) -> DataFrame:
     """Valid current row of each patch, features matched by name and cast to FLOAT.
 
-    A scene filter is applied before deduplication, so it reaches the
-    Parquet scan as a pushed filter.
+    With ``scene_id``, the scene's patch ids are found by a filter pushed to the
+    Parquet scan. Their deliveries for other scenes count too when the current
+    row is chosen, so a patch that moved belongs to its newest scene only.
     """
     patches = sp.read_scene_patches(spark, data_dir)
     require_scoreable(patches)
-    if scene_id is not None:
-        patches = patches.where(F.col("scene_id") == F.lit(scene_id))
-    current = sp.valid_latest_patches(patches)
+    if scene_id is None:
+        current = sp.valid_latest_patches(patches)
+    else:
+        in_scene = F.col("scene_id") == F.lit(scene_id)
+        own = patches.where(in_scene).select("patch_id").distinct()
+        current = sp.valid_latest_patches(patches.join(own, "patch_id", "left_semi")).where(in_scene)
     return current.select(
         "patch_id", "scene_id", "tile_row", "tile_col", *feat.select_features(current)
     )

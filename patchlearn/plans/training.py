@@ -55,6 +55,11 @@ def load_labelled(spark: SparkSession, data_dir: str) -> LabelledData:
     return LabelledData(rows.select("line_id", "string_label", *FEATURES, "label"), labels)
 
 
+def valid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid training lines for jobs that read them once: nothing is written, labels aren't indexed."""
+    return cf.valid_rows(parsed_lines(spark, data_dir))
+
+
 def class_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positional, schema-less view of every training line: _c0.._c7 as written."""
     return cf.scan_class_lines(cf.read_class_lines(spark, data_dir))
@@ -95,9 +100,7 @@ def labelled_training_load(spark: SparkSession, data_dir: str, write: bool = Tru
     if write:
         parsed = write_table(parsed, table_path(spark, "class_lines_parsed"))
         write_table(cf.quarantined_rows(parsed), table_path(spark, "class_line_quarantine"))
-    valid = cf.valid_rows(parsed)
-    labels = feat.label_dictionary(valid)
-    labelled = feat.index_labels(valid, labels).select(
+    labelled = feat.rank_labels(cf.valid_rows(parsed)).select(
         "line_id", "string_label", *FEATURES, "label"
     )
     if write:
@@ -126,10 +129,9 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("class_file").alias("files"),
     )
-    labels = feat.label_dictionary(per_class)
     total = F.sum("rows").over(Window.partitionBy())
     return per_class.select(
-        feat.label_index(F.col("string_label"), labels).alias("label"),
+        feat.label_rank().alias("label"),
         "string_label",
         "rows",
         (F.col("rows") / total).alias("share"),
@@ -139,8 +141,8 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assembled_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled row's eight features, in order, as one dense DOUBLE array."""
-    data = load_labelled(spark, data_dir)
-    return data.rows.select("line_id", feat.feature_array().alias("features"), "string_label", "label")
+    valid = valid_lines(spark, data_dir)
+    return feat.rank_labels(valid).select("line_id", feat.feature_array().alias("features"), "string_label", "label")
 
 
 def _long_features(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -158,8 +160,7 @@ def feature_class_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     One grouped aggregate per class computes all statistics of all features
     at once; the result (K rows) is then unpivoted to one row per feature.
     """
-    data = load_labelled(spark, data_dir)
-    stats = data.rows.groupBy("string_label").agg(
+    stats = valid_lines(spark, data_dir).groupBy("string_label").agg(
         F.count(F.lit(1)).alias("rows"),
         *[agg(F.col(f).cast("double")).alias(f"{name}_{f}")
           for f in FEATURES
@@ -207,7 +208,7 @@ def feature_histograms(spark: SparkSession, data_dir: str, bins: int = 32) -> Da
 
 def training_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature vectors that occur more than once, and the classes they carry."""
-    rows = load_labelled(spark, data_dir).rows
+    rows = valid_lines(spark, data_dir)
     return (
         rows.groupBy(*FEATURES)
         .agg(
@@ -221,13 +222,13 @@ def training_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyed_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """80/20 split by the seeded hash of ``line_id``."""
-    rows = load_labelled(spark, data_dir).rows
+    rows = valid_lines(spark, data_dir)
     return splits.keyed_split(rows).select("line_id", "string_label", "b", "side")
 
 
 def kfold_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten folds by the seeded hash of ``line_id``."""
-    rows = load_labelled(spark, data_dir).rows
+    rows = valid_lines(spark, data_dir)
     return splits.kfold_assign(rows).select("line_id", "string_label", "fold")
 
 

@@ -6,13 +6,16 @@ from __future__ import annotations
 import tempfile
 
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import functions as F
 
 from patchlearn.config import FEATURES
 from patchlearn.operators import models, splits
+from patchlearn.operators.features import assembler
 from patchlearn.operators.publish import publish_model
-from patchlearn.operators.tuning import cross_validate
 from patchlearn.plans import crossval, holdout, scene, training
 
 
@@ -22,7 +25,10 @@ def test_cross_validator_on_hash_folds_matches_fold_loop(spark, sf0001):
         spec = models.ModelSpec("decision_tree")
         mine = crossval.compare_models(cv, {"decision_tree": spec}, refit=False)
         accs = mine["decision_tree"]["fold_accuracy"]
-        cvm = cross_validate(DecisionTreeClassifier(maxDepth=10, seed=42), cv.rows)
+        cvm = CrossValidator(
+            estimator=Pipeline(stages=[assembler(), DecisionTreeClassifier(maxDepth=10, seed=42)]),
+            estimatorParamMaps=ParamGridBuilder().build(), foldCol="fold", numFolds=10, parallelism=4,
+            evaluator=MulticlassClassificationEvaluator(metricName="accuracy")).fit(cv.rows)
         assert cvm.avgMetrics[0] == pytest.approx(sum(accs) / len(accs), rel=1e-12)
     finally:
         cv.close()

@@ -27,7 +27,7 @@ def test_feature_quantiles_rank_bounds(spark, sf001):
     out = quality.approx_feature_quantiles(spark, sf001).collect()
     valid = quality.scene_patch_latest(spark, sf001).where("valid")
     n = valid.count()
-    for f in FEATURES[:3]:
+    for f in FEATURES:
         values = sorted(r[0] for r in valid.select(F.col(f).cast("double")).collect())
         rows = sorted((r for r in out if r["feature"] == f), key=lambda r: r["q"])
         assert [r["value"] for r in rows] == sorted(r["value"] for r in rows)
