@@ -169,3 +169,23 @@ def test_best_setting(spark, monkeypatch, scores, want):
         "candidate_id bigint, model_family string, cv_accuracy double, cv_std double"))
     best = crossval.best_model_selection(spark, "").first()
     assert (best.candidate_id, best.cv_accuracy, best.runner_up_accuracy) == want
+
+
+def test_weighted_metrics_and_coefficients_fit_the_predictions(spark, sf0001):
+    hits, weights = defaultdict(list), defaultdict(dict)
+    predicted = holdout.holdout_test_predictions(spark, sf0001).collect()
+    for r in predicted:
+        hits[r.model].append(r.label == r.prediction)
+    rows = holdout.holdout_weighted_metrics(spark, sf0001).collect()
+    assert {r.model for r in rows} == set(MODEL_ORDER)
+    for r in rows:
+        assert r.accuracy == r.weighted_recall == r.weighted_tpr == pytest.approx(mean(hits[r.model]))
+    for r in holdout.logistic_coefficients(spark, sf0001).collect():
+        weights[r.label][r.term] = r.weight
+    assert all(set(w) == {*FEATURES, "intercept"} for w in weights.values())
+    values = {r.line_id: r for r in training.valid_lines(spark, sf0001).collect()}
+    for r in predicted:
+        if r.model == "logistic_regression":
+            x = values[r.line_id]
+            scores = {k: w["intercept"] + sum(w[f] * x[f] for f in FEATURES) for k, w in weights.items()}
+            assert scores[r.prediction] == pytest.approx(max(scores.values()))
