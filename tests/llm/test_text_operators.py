@@ -186,6 +186,16 @@ def test_boilerplate_lines(spark, odd_docs):
     assert same.exceptAll(odd_docs).isEmpty() and same.count() == odd_docs.count()
 
 
+def test_short_boilerplate_lines(spark):
+    """Menu lines go however short they are; a short sentence that many sites use now and then stays."""
+    docs = frame(spark, [(i, f"Page {i} of its site\n" + ("Log in" if i % 4 else "Yes." if i < 64 else ""),
+                          None, f"site{i // 4 % 8}") for i in range(8000)])
+    got = {r.doc_id: r for r in line_dedup.remove_boilerplate(docs, min_sites=5).collect()}
+    assert got[1].text.endswith("Log in") and not got[1].n_removed_lines
+    assert all(r.text == f"Page {i} of its site" and r.n_removed_lines == 1 for i, r in got.items() if i % 4 and i > 1)
+    assert all(r.n_removed_lines == 0 for i, r in got.items() if i % 4 == 0)
+
+
 def test_near_duplicates_equal_brute_force(spark, odd_docs):
     rng = random.Random(4)
     rows, base = [], [words(rng, 120) for _ in range(12)]
