@@ -8,7 +8,9 @@ Items are grouped in blocks, and the index keeps each term's highest share in
 each block. The sum of those over a passage's terms bounds the score of every
 item in the block, so almost all blocks are passed over without looking at an
 item. What remains is scored exactly, and items above the threshold are
-checked word for word: the question and the answer must both be there.
+checked word for word: the question and the answer must both be there. Long
+parts are compared by their five-word runs. One changed word breaks five runs,
+so short parts are compared by their single words, each at its place.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ K1, B = 1.2, 0.75
 HALF = 64
 ITEMS_PER_BLOCK = 4
 SHINGLE = 5
+# From this many words on, half of a part's runs outlast a changed word.
+LONG_PART = 3 * SHINGLE - 1
 # Items indexed at once. A larger benchmark is searched part by part.
 ITEMS_PER_PART = 2_000
 _EDGES = re.compile(r"^[\W_]+|[\W_]+$")
@@ -42,8 +46,9 @@ LEAK = (T.StructType().add("item_id", "long").add("score", "double")
 @dataclass(frozen=True)
 class LeakRules:
     """``min_score``: BM25 share of the item's own score that a passage needs.
-    ``min_overlap``: share of the five-word runs of the question, and of the
-    answer, that must be found. Items under ``min_words`` words are ignored,
+    ``min_overlap``: share of the question, and of the answer, that must be
+    found: of the five-word runs, or of the words in parts under 14 words. An
+    item without an answer of two words or more is one part. Items under ``min_words`` words are ignored,
     as ordinary text contains them."""
 
     min_score: float = 0.6
@@ -65,6 +70,28 @@ def split_item(text: str) -> tuple[list[str], int]:
     return before + [w for w in map(plain_word, chunks(answer)) if w], len(before)
 
 
+def _runs(words: list[int]) -> set[tuple[int, ...]]:
+    return set(zip(*(words[k:] for k in range(SHINGLE))))
+
+
+def _overlap(near: list[int], words: list[int], begin: int, end: int) -> float:
+    """Share of ``words[begin:end]`` found in the text ``near``."""
+    own = _runs(words[begin:end])
+    found = len(own & _runs(near)) / len(own) if own else 0.0
+    if end - begin >= LONG_PART or found == 1:
+        return found
+    # The part lies where most of its words and their neighbours in the item are in line with the text.
+    first = max(0, begin - LONG_PART)
+    item = np.array(words[first:end + LONG_PART])
+    place, word = np.nonzero(np.array(near)[:, None] == item)
+    if not len(place):
+        return found
+    shift = int(np.bincount(place - word + len(item)).argmax()) - len(item) - first
+    # One word more or less before it moves a word by one place.
+    there = sum(words[k] in near[max(0, k + shift - 1):max(0, k + shift + 2)] for k in range(begin, end))
+    return max(found, there / (end - begin))
+
+
 class ItemIndex:
     """Inverted index of benchmark items: blocks of items with each term's highest share."""
 
@@ -75,7 +102,7 @@ class ItemIndex:
         self.terms: dict[str, int] = {}
         self.items = [(i, [self.terms.setdefault(w, len(self.terms)) for w in words], answer)
                       for i, words, answer in parsed]
-        self.shingles = [self._parts(words, answer) for _, words, answer in self.items]
+        self.parts = [self._parts(len(words), answer) for _, words, answer in self.items]
         # Long items are indexed by pieces of HALF words, so that a passage can hold a piece whole.
         self.pieces = [(n, Counter(words[a:a + HALF])) for n, (_, words, _) in enumerate(self.items)
                        for a in range(0, max(1, len(words) - HALF // 2), HALF)]
@@ -83,11 +110,10 @@ class ItemIndex:
         self._weigh()
 
     @staticmethod
-    def _parts(words: list[int], answer: int) -> tuple[set, set]:
-        """The five-word runs of the question and of the answer; short parts borrow words from the other."""
-        runs = list(zip(*(words[k:] for k in range(SHINGLE))))
-        first_of_answer = min(answer, len(runs) - 1)
-        return set(runs[:max(1, answer - SHINGLE + 1)]), set(runs[first_of_answer:])
+    def _parts(size: int, answer: int) -> list[tuple[int, int]]:
+        """Where the question and the answer begin and end. A part of one word can't be told
+        from a changed word, so such an item is one part."""
+        return [(0, answer), (answer, size)] if min(answer, size - answer) > 1 else [(0, size)] * 2
 
     def _term(self, chunk: str) -> int:
         """Term number of a word; -1 for words in no item, -2 for bare punctuation."""
@@ -162,8 +188,7 @@ class ItemIndex:
     def _verify(self, terms: np.ndarray, start: int, n: int, score: float, found: dict[int, dict]) -> None:
         item, words, _ = self.items[n]
         near = terms[max(0, start - len(words)):start + 2 * HALF + len(words)].tolist()
-        runs = set(zip(*(near[k:] for k in range(SHINGLE))))
-        question, answer = (len(part & runs) / len(part) for part in self.shingles[n])
+        question, answer = (_overlap(near, words, *part) for part in self.parts[n])
         if min(question, answer) >= self.rules.min_overlap:
             old = found.get(n)
             if old is None or (old["question_overlap"] + old["answer_overlap"], old["score"]) < (question + answer, score):

@@ -238,6 +238,21 @@ def test_leaks_are_found_in_whole_texts(spark, odd_docs):
         assert all(r.leaks == [] for r in benchmark_leaks.find_leaks(odd_docs, items_given).collect())
 
 
+def test_leaks_with_one_changed_word():
+    rng = random.Random(7)
+    sizes = [(20, 1), (20, 2), (20, 7), (6, 12), (13, 13), (2, 15), (0, 16), (30, 30)]
+    items = [(i, " ".join(words(rng, q)) + "? " * (q > 0) + " ".join(words(rng, a)) + ".") for i, (q, a) in enumerate(sizes)]
+    index = benchmark_leaks.ItemIndex(items, benchmark_leaks.LeakRules())
+    before, after = " ".join(words(rng, 70)), " ".join(words(rng, 70))
+    for i, text in items:
+        split = text.split()
+        changed = [" ".join([before, *split[:k], *new, *split[k + 1:], after])
+                   for k in range(len(split)) for new in (["changed"], [], [split[k], "added"])]
+        assert all([x["item_id"] for x in found] == [i] for found in index.search(changed))
+    questions = [f"{before} {text.split('?')[0]} {after}" for _, text in items[1:6]]
+    assert index.search(questions) == [[]] * 5
+
+
 def test_pipeline_on_given_tables(spark, sf0001):
     pipeline = pytest.importorskip("corpus_pipeline")
     given = spark.read.parquet(os.path.join(sf0001, "documents.parquet"))
