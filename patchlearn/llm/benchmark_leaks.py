@@ -48,8 +48,10 @@ class LeakRules:
     """``min_score``: BM25 share of the item's own score that a passage needs.
     ``min_overlap``: share of the question, and of the answer, that must be
     found: of the five-word runs, or of the words in parts under 14 words. An
-    item without an answer of two words or more is one part. Items under ``min_words`` words are ignored,
-    as ordinary text contains them."""
+    item without an answer of two words or more is one part. Items under
+    ``min_words`` words must be found word for word, as ordinary text contains
+    much of them; those under five words that are no question with an answer are
+    ignored, as ordinary text contains them whole."""
 
     min_score: float = 0.6
     min_overlap: float = 0.5
@@ -98,7 +100,7 @@ class ItemIndex:
     def __init__(self, items: list[tuple[int, str]], rules: LeakRules):
         self.rules = rules
         parsed = [(i, *split_item(text)) for i, text in items]
-        parsed = [p for p in parsed if len(p[1]) >= rules.min_words]
+        parsed = [p for p in parsed if len(p[1]) >= min(SHINGLE, rules.min_words) or 0 < p[2] < len(p[1])]
         self.terms: dict[str, int] = {}
         self.items = [(i, [self.terms.setdefault(w, len(self.terms)) for w in words], answer)
                       for i, words, answer in parsed]
@@ -188,7 +190,10 @@ class ItemIndex:
     def _verify(self, terms: np.ndarray, start: int, n: int, score: float, found: dict[int, dict]) -> None:
         item, words, _ = self.items[n]
         near = terms[max(0, start - len(words)):start + 2 * HALF + len(words)].tolist()
-        question, answer = (_overlap(near, words, *part) for part in self.parts[n])
+        if len(words) < self.rules.min_words:
+            question = answer = float(any(near[k:k + len(words)] == words for k in range(len(near))))
+        else:
+            question, answer = (_overlap(near, words, *part) for part in self.parts[n])
         if min(question, answer) >= self.rules.min_overlap:
             old = found.get(n)
             if old is None or (old["question_overlap"] + old["answer_overlap"], old["score"]) < (question + answer, score):
@@ -201,8 +206,8 @@ def find_leaks(
     """Add ``leaks``: the items of ``benchmark`` (``item_id``, ``text``) that a document contains.
 
     Each leak has the item's id, the best passage's score and the overlaps.
-    Null and empty texts, and an empty benchmark, give empty lists. Null and
-    short items are ignored; repeated items are found once each. The index is
+    Null and empty texts, and an empty benchmark, give empty lists. Null items
+    and mere phrases are ignored; repeated items are found once each. The index is
     shared with all tasks in parts of about 2,000 items, so its size does not
     depend on the benchmark's; each part reads the documents once more.
     """

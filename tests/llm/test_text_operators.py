@@ -253,6 +253,14 @@ def test_leaks_with_one_changed_word():
     assert index.search(questions) == [[]] * 5
 
 
+def test_short_items_are_found_word_for_word():
+    index = benchmark_leaks.ItemIndex(
+        [(0, "Capital of Peru? Lima."), (1, "Who wrote the long blue book"), (2, "of the")], benchmark_leaks.LeakRules())
+    texts = ["Q: capital of Peru?\nLima. Of the", "The capital of Peru is Lima", "guess who wrote the long blue book!",
+             "who wrote the blue book"]
+    assert [[x["item_id"] for x in found] for found in index.search(texts)] == [[0], [], [1], []]
+
+
 def test_pipeline_on_given_tables(spark, sf0001):
     pipeline = pytest.importorskip("corpus_pipeline")
     given = spark.read.parquet(os.path.join(sf0001, "documents.parquet"))
