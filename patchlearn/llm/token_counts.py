@@ -6,8 +6,8 @@ the best score up to it and how many pieces that took. An automaton over the
 vocabulary finds the pieces that end at each position.
 
 Ties follow the tokenizer: among equal scores the cut with the longest last
-piece stays. A character that no piece covers is an unknown piece, scored 10
-below the worst piece, and neighbouring unknown pieces count as one.
+piece stays. A character that no piece covers is scored 10 below the worst
+piece and counts as its UTF-8 bytes, each of which is a piece.
 """
 
 from __future__ import annotations
@@ -63,7 +63,7 @@ class PieceCounter:
 
     def _count_marked(self, text: str) -> int:
         size = len(text)
-        best, count, after_unknown = [0.0] * (size + 1), [0] * (size + 1), [False] * (size + 1)
+        best, count = [0.0] * (size + 1), [0] * (size + 1)
         found: list[list[tuple[int, float]]] = [[] for _ in range(size + 1)]
         for end, match in self.automaton.iter(text):
             found[end + 1].append(match)
@@ -74,11 +74,11 @@ class PieceCounter:
                 total = best[end - length] + score
                 if total > top:
                     top, origin = total, end - length
-            unknown = False
+            pieces = 1
             if not single and best[end - 1] + self.unknown > top:
-                top, origin, unknown = best[end - 1] + self.unknown, end - 1, True
-            best[end], after_unknown[end] = top, unknown
-            count[end] = count[origin] + (not (unknown and after_unknown[origin]))
+                top, origin = best[end - 1] + self.unknown, end - 1
+                pieces = len(text[origin].encode())
+            best[end], count[end] = top, count[origin] + pieces
         return count[size]
 
     def count(self, text: str | None) -> int:

@@ -77,6 +77,18 @@ def test_token_counts_equal_a_unigram_tokenizer(odd_docs):
     assert [r.n_tokens for r in rows] == [len(library.encode(r.text or "").ids) for r in rows]
 
 
+def test_uncovered_characters_count_as_bytes():
+    path = tokenizer_file(PIECES)
+    pieces = token_counts.ranked_vocabulary(path)
+    worst = min(score for _, score in pieces)
+    library = Tokenizer(models.Unigram(pieces + [(f"<0x{b:02X}>", worst) for b in range(256)], unk_id=0, byte_fallback=True))
+    library.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.Metaspace()])
+    counter = token_counts.PieceCounter(pieces)
+    assert counter.count("ꦲꦏ") == 1 + 2 * 3
+    for text in ("ꦲꦏ꧀ꦱꦫ", "the ꦲꦏ꧀ꦱꦫthe 𓀀𓀁ing", "ꦲ\x00ꦏ a"):
+        assert counter.count(text) == len(library.encode(text).ids)
+
+
 def test_token_files_round_trip(spark, odd_docs):
     path, folder = tokenizer_file(WORD_BPE), table_path(spark, "token-files")
     library = Tokenizer.from_file(path)
