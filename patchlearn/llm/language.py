@@ -147,15 +147,16 @@ class LanguageScorer:
 
 
 def _labelled_word_counts(docs: DataFrame, texts_per_language: int) -> DataFrame:
-    """How often each word occurs in the sampled texts of each language: ``lang, word, count``."""
+    """How often each word occurs in the sampled texts of each language: ``lang, word, count``.
+    Copies of a text count once."""
     labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    sizes = dict(labelled.groupBy("lang").agg(F.count_distinct(F.xxhash64("text"))).collect())
     if not sizes:
         return docs.sparkSession.createDataFrame([], "lang string, word string, count long")
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, texts_per_language / n))])
     place = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
     words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}[\p{L}\p{M}]*"), F.lit(0)))
-    return (labelled.where(place < share[F.col("lang")]).select("lang", words.alias("word"))
+    return (labelled.where(place < share[F.col("lang")]).distinct().select("lang", words.alias("word"))
             .groupBy("lang", "word").count())
 
 
@@ -165,7 +166,7 @@ def train_language_model(
     """Learn piece probabilities from ``text`` and non-null ``lang``.
 
     Learns from a sample, chosen by a hash of the text, of about
-    ``texts_per_language`` texts of each language. The driver holds one number
+    ``texts_per_language`` distinct texts of each language. The driver holds one number
     per piece and language. Without labelled texts the model has no languages.
     """
     spark = docs.sparkSession

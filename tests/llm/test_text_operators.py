@@ -145,6 +145,14 @@ def test_languages_on_held_out_texts(spark, odd_docs):
     assert {r.lang_pred for r in language.identify_language(odd_docs, empty).collect()} == {"und"}
 
 
+def test_languages_of_few_texts_are_learned(spark):
+    docs = frame(spark, [(i, f"the same {'abc'[i % 3]}", "aa" if i % 2 else "bb", None) for i in range(600)])
+    model = language.train_language_model(docs, tokenizer_file(PIECES), texts_per_language=3, rounds=1)
+    assert model.languages == ["aa", "bb"]
+    counts = language._labelled_word_counts(docs, 3).where("word = 'same'").collect()
+    assert sorted((r["lang"], r["count"]) for r in counts) == [("aa", 3), ("bb", 3)]
+
+
 def test_forward_sums_all_segmentations():
     path = tokenizer_file(PIECES)
     finder = language.load_finder(path)
