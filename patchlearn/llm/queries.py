@@ -11,12 +11,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patchlearn.llm import benchmark_leaks, bpe, chat, language, line_dedup, near_duplicates, quality, shards, token_counts, token_files
+from patchlearn.llm import (benchmark_leaks, bpe, byte_bpe, chat, filter_audit, language, line_dedup, near_duplicates,
+                            quality, shards, token_counts, token_files, whitening)
 from patchlearn.session import table_in, table_path
 
 WORD_BPE = "word_bpe_49k.json"
 CHAT_BPE = "byte_bpe_50k.json"
 PIECES = "piece_bpe_32k.model"
+BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 END_OF_DOCUMENT = 1
 NUM_SHARDS = 40
 
@@ -104,3 +106,44 @@ def documents_with_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate class of every document and how many documents it is linked to."""
     return near_duplicates.near_duplicates(documents(spark, data_dir).select("doc_id", "text"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every order of the five text rules and each language: what each step removes and loses."""
+    labels = spark.read.parquet(table_in(data_dir, "labels")).groupBy("doc_id").agg(
+        (F.max("quality") == 1).alias("good"), (F.max("toxic") == 1).alias("toxic"))
+    docs = documents(spark, data_dir).select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("part"))
+    failed = filter_audit.failed_rules(docs.join(labels, "doc_id", "left"), ["part"], ["good", "toxic"])
+    return filter_audit.audit_filters(failed, filter_audit.RULES, ["part"], ["good", "toxic"]).select(
+        "part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails",
+        F.col("removed_good").alias("good_lost"), F.col("removed_toxic").alias("toxic_lost"), "shapley")
+
+
+def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode and decode every document by byte-level BPE: token count and digests of ids and bytes."""
+    path = tokenizer_file(BYTE_RANKS)
+    ids = byte_bpe.encode_bytes(documents(spark, data_dir).select("doc_id", "text"), path).drop("text")
+    return byte_bpe.decode_bytes(ids, path).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding on up to 32 uncorrelated components of equal variance, one row for each.
+
+    ``deviation`` is null where it exceeds a 64-bit integer.
+    """
+    vectors = spark.read.parquet(table_in(data_dir, "embeddings")).select("vec_id", "embedding")
+    model = whitening.fit_whitening(vectors, "embedding")
+    if model is None:
+        columns = ("vec_id long, component int, n long, deviation long, whitened double, explained double, "
+                   "identity_error double")
+        return spark.createDataFrame([], columns)
+    error = whitening.identity_error(vectors, "embedding", model)
+    explained = F.array(*[F.lit(None if e != e else float(e)).cast("double") for e in model.explained])
+    return whitening.whiten(vectors, "embedding", model).select(
+        "vec_id", "deviation", F.posexplode("whitened").alias("_i", "whitened")).select(
+        "vec_id", (F.col("_i") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"), "whitened",
+        F.get(explained, F.col("_i")).alias("explained"), F.lit(error).cast("double").alias("identity_error"))
