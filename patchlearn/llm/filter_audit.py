@@ -81,40 +81,45 @@ def audit_filters(failed: DataFrame, names: Sequence[str], groups: list[str], lo
         *[f"removed_{c}" for c in losses], "shapley")
 
 
-def failed_rules(docs: DataFrame, groups: list[str], losses: Sequence[str] = ()) -> DataFrame:
-    """Count documents by the text rules they fail, as ``audit_filters`` takes them.
-
-    ``docs`` has ``doc_id``, ``text``, the ``groups`` and the ``losses`` (true
-    for documents of that kind; null counts as false). The rules, as bits from
-    the lowest: A, under 100 words; B, under 80 distinct words in 100; C, more
-    than 10 capitals A-Z in 100 characters; D, any of ``#$%&*|``; E, the same
-    text as a document with a smaller id. Words are what space, tab and line
-    breaks separate. Null texts count as empty. Documents without an id come
-    after all others; of several with the smallest id one is the original.
-
-    Equal texts are told by their SHA-256 and counted where they lie before
-    they are brought together, so a text that fills much of the table is no
-    burden on one task.
+def measure_rules(docs: DataFrame) -> DataFrame:
+    """Replace ``text`` by ``digest``, its SHA-256, and ``failed``, the rules that the text itself fails.
+
+    The rules, as bits from the lowest: A, under 100 words; B, under 80
+    distinct words in 100; C, more than 10 capitals A-Z in 100 characters; D,
+    any of ``#$%&*|``. Words are what space, tab and line breaks separate.
+    Null texts count as empty. Columns called ``digest`` or ``failed`` are
+    replaced, all others kept. Nothing is shuffled, so joins can follow that
+    don't carry the texts.
     """
     text = F.coalesce("text", F.lit(""))
-    measured = docs.select(
-        "doc_id", *groups, *[F.coalesce(c, F.lit(False)).alias(c) for c in losses],
-        F.unhex(F.sha2(text, 256)).alias("_digest"), F.array_remove(F.split(text, WORD_GAP), "").alias("_words"),
-        F.char_length(text).alias("_chars"),
-        (F.octet_length(text) - F.octet_length(F.regexp_replace(text, "[A-Z]+", ""))).alias("_capitals"),
-        text.rlike("[#$%&*|]").alias("_symbols"))
-    words = F.size("_words").cast("long")
-    rules = [words < 100, 100 * F.size(F.array_distinct("_words")).cast("long") < 80 * words,
-             100 * F.col("_capitals").cast("long") > 10 * F.col("_chars").cast("long"), F.col("_symbols")]
-    bits = sum((F.when(rule, 1 << i).otherwise(0) for i, rule in enumerate(rules)), F.lit(0))
-    kinds = [*groups, *losses, "failed"]
-    alike = measured.withColumn("failed", bits).groupBy("_digest", *kinds).agg(
-        F.count("*").alias("_n"), F.min("doc_id").alias("_first"))
+    kept = [c for c in docs.columns if c.lower() not in ("text", "digest", "failed")]
+    measured = docs.select(*kept, F.unhex(F.sha2(text, 256)).alias("digest"), F.struct(
+        F.array_remove(F.split(text, WORD_GAP), "").alias("words"), F.char_length(text).cast("long").alias("chars"),
+        (F.octet_length(text) - F.octet_length(F.regexp_replace(text, "[A-Z]+", ""))).cast("long").alias("capitals"),
+        text.rlike("[#$%&*|]").alias("symbols")).alias("failed"))
+    words, distinct = (F.size(w).cast("long") for w in ("failed.words", F.array_distinct("failed.words")))
+    rules = [words < 100, 100 * distinct < 80 * words, 100 * F.col("failed.capitals") > 10 * F.col("failed.chars"),
+             F.col("failed.symbols")]
+    return measured.withColumn("failed", sum((F.when(rule, 1 << i).otherwise(0) for i, rule in enumerate(rules)), F.lit(0)))
+
+
+def count_failures(measured: DataFrame, groups: list[str], losses: Sequence[str] = ()) -> DataFrame:
+    """Count the documents of ``measure_rules`` as ``audit_filters`` takes them, with one more rule.
+
+    Rule E fails for documents with the same text as one with a smaller
+    ``doc_id``, in any group. Documents without an id come after all others;
+    of several with the smallest id one is the original. The ``losses`` are
+    true for documents of that kind; null counts as false.
+
+    Equal texts are counted where they lie before they are brought together,
+    so a text that fills much of the table is no burden on one task.
+    """
+    copy_bit, kinds = 1 << RULES.index("E"), [*groups, *losses, "failed"]
+    alike = measured.select("doc_id", "digest", *groups, "failed", *[F.coalesce(c, F.lit(False)).alias(c) for c in losses])
+    alike = alike.groupBy("digest", *kinds).agg(F.count("*").alias("_n"), F.min("doc_id").alias("_first"))
     # One row per text, group and kind meets in a window.
-    rank = F.row_number().over(Window.partitionBy("_digest").orderBy(F.asc_nulls_last("_first"), *kinds))
-    original = F.when(rank == 1, 1).otherwise(0)
-    copy_bit = 1 << len(rules)
-    counts = alike.withColumn("_original", original).select(*groups, *losses, F.inline(F.array(
+    rank = F.row_number().over(Window.partitionBy("digest").orderBy(F.asc_nulls_last("_first"), *kinds))
+    counts = alike.withColumn("_original", F.when(rank == 1, 1).otherwise(0)).select(*groups, *losses, F.inline(F.array(
         F.struct(F.col("failed"), F.col("_original").cast("long").alias("rows")),
         F.struct((F.col("failed") + copy_bit).alias("failed"), (F.col("_n") - F.col("_original")).alias("rows")))))
     return counts.select(*groups, "failed", "rows", *[F.when(F.col(c), F.col("rows")).otherwise(0).alias(c) for c in losses])

@@ -113,7 +113,8 @@ def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = spark.read.parquet(table_in(data_dir, "labels")).groupBy("doc_id").agg(
         (F.max("quality") == 1).alias("good"), (F.max("toxic") == 1).alias("toxic"))
     docs = documents(spark, data_dir).select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("part"))
-    failed = filter_audit.failed_rules(docs.join(labels, "doc_id", "left"), ["part"], ["good", "toxic"])
+    measured = filter_audit.measure_rules(docs).join(labels, "doc_id", "left")
+    failed = filter_audit.count_failures(measured, ["part"], ["good", "toxic"])
     return filter_audit.audit_filters(failed, filter_audit.RULES, ["part"], ["good", "toxic"]).select(
         "part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails",
         F.col("removed_good").alias("good_lost"), F.col("removed_toxic").alias("toxic_lost"), "shapley")

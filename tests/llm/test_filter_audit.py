@@ -77,5 +77,5 @@ def test_edges_count_every_order():
 
 def test_rows_without_an_id_come_last(spark):
     docs = spark.createDataFrame([(None, "same"), (None, "same"), (4, "same"), (None, "alone")], "doc_id long, text string")
-    copies = filter_audit.failed_rules(docs, []).where("failed >= 16").groupBy().sum("rows").first()[0]
+    copies = filter_audit.count_failures(filter_audit.measure_rules(docs), []).where("failed >= 16").groupBy().sum("rows").first()[0]
     assert copies == 2
