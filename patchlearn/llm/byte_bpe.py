@@ -17,10 +17,11 @@ from __future__ import annotations
 import base64
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -43,12 +44,16 @@ class ByteEncoder:
     def __init__(self, path: str, pattern: str = PATTERN, part_chars: int = PART_CHARS):
         with open(path, "rb") as f:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
+        self.ranks = ranks
         self.library = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-        # Takes its whole input as one match.
-        self.single = tiktoken.Encoding("single", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
         self.part_chars = part_chars
         self.long_blank = re.compile(f"{_BLANK}{{{part_chars},}}")
 
+    @cached_property
+    def single(self) -> tiktoken.Encoding:
+        """Takes its whole input as one match."""
+        return tiktoken.Encoding("single", pat_str=r"[\s\S]+", mergeable_ranks=self.ranks, special_tokens={})
+
     def _cut(self, text: str, start: int, end: int) -> Iterator[str]:
         while end - start > self.part_chars:
             border = _CUT.search(text, start + self.part_chars, end)
@@ -116,8 +121,11 @@ def decode_bytes(docs: DataFrame, ranks_path: str, ids_col: str = "ids") -> Data
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = byte_encoder(ranks_path)
-        for batch in batches:
-            decoded = [encoder.decode(ids or []) for ids in batch.column(ids_col).to_pylist()]
+        for batch in filter(len, batches):
+            column = batch.column(ids_col)
+            ends = np.cumsum(pc.fill_null(pc.list_value_length(column), 0))
+            # Python numbers for one row at a time, as they take much more memory.
+            decoded = [encoder.decode(ids.tolist()) for ids in np.split(column.flatten().to_numpy(), ends[:-1])]
             yield replace_columns(batch, keep, {"decoded": pa.array(decoded, pa.binary())})
 
     return docs.mapInArrow(run, schema)
