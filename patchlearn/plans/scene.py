@@ -107,15 +107,19 @@ def classify_scene_shares(spark: SparkSession, data_dir: str,
     return shares.select("prediction", "predicted_label", "count", "percentage")
 
 
+def predicted_patches(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
+    """Position, predicted class and confidence of every classifiable patch, and all classes."""
+    model = final_model(load_labelled(spark, data_dir))
+    return score_patches(model, current_valid_patches(spark, data_dir)).select(
+        "patch_id", "scene_id", "tile_row", "tile_col", "prediction", "predicted_label",
+        "top_probability",
+    ), model.labels
+
+
 def scene_patch_predictions(spark: SparkSession, data_dir: str, write: bool = True) -> DataFrame:
     """Position, predicted class and confidence of every classifiable patch,
     written partitioned by scene so results can be mapped per scene."""
-    data = load_labelled(spark, data_dir)
-    model = final_model(data)
-    scored = score_patches(model, current_valid_patches(spark, data_dir)).select(
-        "patch_id", "scene_id", "tile_row", "tile_col", "prediction", "predicted_label",
-        "top_probability",
-    )
+    scored, _ = predicted_patches(spark, data_dir)
     if write:
         # Few files per scene, while a large scene is still written by many tasks.
         balanced = scored.hint("rebalance", F.col("scene_id"))
