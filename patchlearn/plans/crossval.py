@@ -15,6 +15,7 @@ import statistics
 import time
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +25,7 @@ from patchlearn.functions.reporting import report_line
 from patchlearn.operators import features as feat
 from patchlearn.operators import models, splits
 from patchlearn.operators import naive_bayes as nb
+from patchlearn.plans.scene import current_valid_patches, score_patches
 from patchlearn.plans.training import LabelledData, coverage_counts, load_labelled, union_all
 from patchlearn.session import materialize_small, table_path, write_table
 
@@ -51,13 +53,14 @@ class Folds:
         if short or len(present) < self.folds:
             raise ValueError(f"fold fitting parts lack classes: {short or 'empty folds'}")
 
-    def predictions(self, spec: models.ModelSpec, concurrent_fits: int = CONCURRENT_FITS) -> DataFrame:
-        """Out-of-fold predictions: line_id, fold, label, prediction."""
+    def predictions(self, spec: models.ModelSpec, concurrent_fits: int = CONCURRENT_FITS,
+                    extra: tuple[str, ...] = ()) -> DataFrame:
+        """Out-of-fold predictions: line_id, fold, label, prediction and ``extra`` columns of the scores."""
         if spec.family == "naive_bayes":
             fitted = nb.fold_models(self.rows, self.labels, folds=self.folds,
                                     smoothing=spec.smoothing)
             scored = nb.with_scores(self.rows, nb.fold_score_columns(fitted))
-            return scored.select("line_id", "fold", "label", "prediction")
+            return scored.select("line_id", "fold", "label", "prediction", *extra)
 
         def fit_fold(k: int) -> models.FittedModel:
             return models.fit(spec, self.rows.where(F.col("fold") != k), self.labels)
@@ -66,7 +69,7 @@ class Folds:
             fitted = list(pool.map(fit_fold, range(self.folds)))
         parts = [
             m.transform(self.rows.where(F.col("fold") == k)).select(
-                "line_id", "fold", "label", "prediction")
+                "line_id", "fold", "label", "prediction", *extra)
             for k, m in enumerate(fitted)
         ]
         return union_all(parts)
@@ -240,6 +243,36 @@ def out_of_fold_predictions(spark: SparkSession, data_dir: str,
         cv.close()
 
 
+def confidence_calibration(spark: SparkSession, data_dir: str,
+                           concurrent_fits: int = CONCURRENT_FITS) -> DataFrame:
+    """What share of predictions is right at the final tree's confidence in each scene patch.
+
+    The evidence, written as ``calibration_evidence``, is each labelled row's
+    prediction by the tree of the fold that held it out. The calibration is the
+    never falling function of confidence with the least squared error on it.
+    Rows of equal confidence count as one with their number as weight, so the
+    fit sees no more rows than the trees have leaves.
+    """
+    with Folds(spark, data_dir) as cv:
+        evidence = write_table(
+            cv.predictions(models.ModelSpec("decision_tree"), concurrent_fits, ("top_probability",)).select(
+                "line_id", F.col("top_probability").alias("confidence"), (F.col("prediction") == F.col("label")).alias("correct")),
+            table_path(spark, "calibration_evidence"))
+        tree = models.fit(models.ModelSpec("decision_tree"), cv.rows.drop("fold"), cv.labels)
+    calibration = fit_calibration(evidence)
+    scored = score_patches(tree, current_valid_patches(spark, data_dir)).select(
+        "patch_id", "scene_id", "predicted_label", "top_probability")
+    return calibration.transform(scored)
+
+
+def fit_calibration(evidence: DataFrame) -> IsotonicRegressionModel:
+    """Isotonic regression of ``correct`` on ``confidence``, applied to ``top_probability``."""
+    per_confidence = evidence.groupBy("confidence").agg(
+        F.avg(F.col("correct").cast("double")).alias("share"), F.count("*").cast("double").alias("rows"))
+    model = IsotonicRegression(featuresCol="confidence", labelCol="share", weightCol="rows").fit(per_confidence)
+    return model.setFeaturesCol("top_probability").setPredictionCol("calibrated_probability")
+
+
 def read_candidates(spark: SparkSession, data_dir: str) -> list:
     """The model settings to compare (a small, fixed table)."""
     from patchlearn.session import table_in

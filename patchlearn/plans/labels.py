@@ -6,10 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from patchlearn.config import FEATURES
-from patchlearn.operators import delta_table
+from patchlearn.config import CLASS_NAMES, FEATURES
+from patchlearn.operators import consensus
+from patchlearn.operators.appended import append_batch
 from patchlearn.plans.quality import DELIVERY_ORDER_SQL, LATEST_PATCHES_SQL
-from patchlearn.session import table_path
+from patchlearn.session import table_path, write_table
 from patchlearn.sources import reference_labels as rl
 from patchlearn.sources import scene_patches as sp
 
@@ -19,29 +20,20 @@ def merged_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return rl.merge_labels(rl.valid_judgements(rl.read_reference_labels(spark, data_dir)))
 
 
-def merge_judgements(judgements: DataFrame, table_dir: str, batch_id: int) -> None:
+def merge_judgements(judgements: DataFrame, table_dir: str, writer: str | None = None) -> None:
     """Merge a batch of judgements into the label table at ``table_dir``.
 
-    The table keeps all distinct valid judgements, and the labels that followed
-    from them. A batch adds its judgements and new labels for the patches it
-    touches, computed from all their judgements, so neither order nor
-    repetition matters. A batch that is merged again changes nothing.
+    The table keeps the valid judgements of all batches; a label follows from
+    all those of its patch when it is read. So the order of batches, repeated
+    rows and several writers at once make no difference, and a batch costs no
+    more when the table is large.
     """
-    spark = judgements.sparkSession
-    valid = rl.valid_judgements(judgements)
-    delta_table.append(valid, f"{table_dir}/judgements", batch_id)
-    known = delta_table.read(spark, f"{table_dir}/judgements")
-    touched = valid.select(F.col("patch_id").alias("_touched")).distinct()
-    of_touched = known.join(touched, F.col("patch_id").eqNullSafe(F.col("_touched")), "left_semi")
-    # Copies of one judgement that came in different batches collapse again.
-    merged = rl.merge_labels(rl.valid_judgements(of_touched))
-    delta_table.append(merged.withColumn("_batch", F.lit(batch_id).cast("long")), f"{table_dir}/labels", batch_id)
+    append_batch(rl.valid_judgements(judgements), table_dir, writer)
 
 
 def current_labels(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current label of each patch in the table at ``table_dir``."""
-    rows = delta_table.read(spark, f"{table_dir}/labels")
-    return delta_table.newest_per_key(rows, "patch_id", F.col("_batch")).drop("_batch")
+    return rl.merge_labels(rl.valid_judgements(spark.read.parquet(table_dir)))
 
 
 def reference_label_merge(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
@@ -50,8 +42,7 @@ def reference_label_merge(spark: SparkSession, data_dir: str, table_dir: str | N
     ``table_dir`` is the table to merge into (none: start a new one).
     """
     table_dir = table_dir or table_path(spark, "current_labels")
-    batch_id = delta_table.next_batch(spark, f"{table_dir}/labels")
-    merge_judgements(rl.read_reference_labels(spark, data_dir), table_dir, batch_id)
+    merge_judgements(rl.read_reference_labels(spark, data_dir), table_dir)
     return current_labels(spark, table_dir)
 
 
@@ -72,6 +63,17 @@ def annotator_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("match_share", F.col("matching") / F.col("judgements"))
 
 
+def annotator_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most probable class of each judged patch, trusting annotators by their estimated error rates.
+
+    The error rates are written beside the labels, as ``annotator_error_rates``.
+    """
+    judged = rl.valid_judgements(rl.read_reference_labels(spark, data_dir))
+    labels, error_rates = consensus.annotator_consensus(judged, CLASS_NAMES)
+    write_table(error_rates, table_path(spark, "annotator_error_rates"))
+    return labels
+
+
 def label_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patches whose annotators disagree, with votes per label."""
     judged = rl.valid_judgements(rl.read_reference_labels(spark, data_dir))

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from patchlearn.config import FEATURES, SEED
 from patchlearn.operators import features as feat
-from patchlearn.operators import delta_table, models
+from patchlearn.operators import models
+from patchlearn.operators.appended import append_batch, newest_per_key
 from patchlearn.operators.naive_bayes import fit_naive_bayes
 from patchlearn.operators.shares import class_shares
 from patchlearn.operators.splits import arrival_ranges
@@ -366,7 +367,8 @@ UPSERT_COLUMNS = ["patch_id", "scene_id", "tile_row", "tile_col", "processing_ve
                   "ingested_at", "predicted_label"]
 
 
-def upsert_predictions(deliveries: DataFrame, model: models.FittedModel, table_dir: str, batch_id: int) -> None:
+def upsert_predictions(deliveries: DataFrame, model: models.FittedModel, table_dir: str,
+                       writer: str | None = None) -> None:
     """Merge one batch of deliveries into the per-patch prediction table.
 
     The newest delivery of a patch (latest ingested_at, then the higher
@@ -375,14 +377,14 @@ def upsert_predictions(deliveries: DataFrame, model: models.FittedModel, table_d
     Only the batch's own newest rows are scored and written.
     """
     ordered = deliveries.withColumn("_order", sp.delivery_order(deliveries))
-    newest = delta_table.newest_per_key(ordered, "patch_id", F.col("_order"))
-    delta_table.append(scored_deliveries(model, newest).select(*UPSERT_COLUMNS, "_order"), table_dir, batch_id)
+    newest = newest_per_key(ordered, "patch_id", F.col("_order"))
+    append_batch(scored_deliveries(model, newest).select(*UPSERT_COLUMNS, "_order"), table_dir, writer)
 
 
 def current_predictions(spark: SparkSession, table_dir: str) -> DataFrame:
     """The prediction of each patch's newest delivery."""
-    rows = delta_table.read(spark, table_dir)
-    return delta_table.newest_per_key(rows, "patch_id", F.col("_order")).drop("_order")
+    rows = spark.read.parquet(table_dir).select(*UPSERT_COLUMNS, "_order")
+    return newest_per_key(rows, "patch_id", F.col("_order")).drop("_order")
 
 
 def scene_prediction_upsert(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
@@ -395,8 +397,8 @@ def scene_prediction_upsert(spark: SparkSession, data_dir: str, batches: int = 4
     deliveries = sp.read_scene_patches(spark, data_dir)
     require_scoreable(deliveries)
     table_dir = table_path(spark, "scene_predictions")
-    for batch_id, batch in enumerate(arrival_ranges(deliveries, "ingested_at", batches)):
-        upsert_predictions(batch, model, table_dir, batch_id)
+    for batch in arrival_ranges(deliveries, "ingested_at", batches):
+        upsert_predictions(batch, model, table_dir)
     return current_predictions(spark, table_dir)
 
 
@@ -471,7 +473,7 @@ def scene_share_change(spark: SparkSession, data_dir: str, from_version: str = "
     version = F.col("processing_version")
     maps = deliveries.withColumn("_map", F.explode(F.array_compact(F.array(
         F.when(version <= from_version, "before"), F.when(version <= to_version, "after")))))
-    newest = delta_table.newest_per_key(maps, ["patch_id", "_map"], sp.delivery_order(maps))
+    newest = newest_per_key(maps, ["patch_id", "_map"], sp.delivery_order(maps))
     valid = newest.where(all_features_valid()).select("scene_id", "_map", *feat.select_features(newest))
     counts = score_patches(model, valid).groupBy("scene_id", "predicted_label").agg(
         F.count_if(F.col("_map") == "before").alias("_before"), F.count_if(F.col("_map") == "after").alias("_after"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from patchlearn.operators.appended import stream_writer
 from patchlearn.plans.labels import merge_judgements
 
 
@@ -17,7 +18,7 @@ def start_label_merge(judgements: DataFrame, table_dir: str, checkpoint_path: st
                       trigger: dict | None = None) -> StreamingQuery:
     """Start merging judgements into the label table at ``table_dir``."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_judgements(batch, table_dir, batch_id)
+        merge_judgements(batch, table_dir, stream_writer(checkpoint_path))
 
     writer = judgements.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(merge)
     if trigger:

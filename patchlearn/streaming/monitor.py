@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from patchlearn.operators import delta_table
+from patchlearn.operators.appended import append_batch, stream_writer
 
 
 def window_counts(deliveries: DataFrame, window: str = "1 hour") -> DataFrame:
@@ -25,7 +25,8 @@ def start_window_counts(deliveries: DataFrame, table_dir: str, checkpoint_path:
                         window: str = "1 hour", trigger: dict | None = None) -> StreamingQuery:
     """Start appending the counts of each micro-batch to the table at ``table_dir``."""
     def append(batch: DataFrame, batch_id: int) -> None:
-        delta_table.append(window_counts(batch, window), table_dir, batch_id)
+        counts = window_counts(batch, window).withColumn("batch", F.lit(batch_id).cast("long"))
+        append_batch(counts, table_dir, stream_writer(checkpoint_path))
 
     writer = deliveries.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(append)
     if trigger:
@@ -39,7 +40,8 @@ def window_report(spark: SparkSession, table_dir: str) -> DataFrame:
     A row is reprocessed when its processing version is not the smallest
     delivered for its patch.
     """
-    counts = delta_table.read(spark, table_dir)
+    # A batch that ran twice left equal rows, told from others by its number and writer.
+    counts = spark.read.parquet(table_dir).distinct()
     first_version = counts.groupBy("patch_id").agg(F.min("processing_version").alias("_v0"))
     joined = counts.join(first_version, "patch_id")
     return joined.groupBy("scene_id", "window_start").agg(

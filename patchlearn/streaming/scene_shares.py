@@ -1,106 +1,29 @@
 """Running per-scene class counts while scene patch deliveries stream in.
 
-Each delivery is scored on arrival. Per patch, the state store keeps the
-newest delivery seen (ingested_at, processing_version) with its scene and
-class. A newer delivery moves the patch: the state operator emits -1 for
-its old (scene, class) and +1 for the new one, or only the -1 when the new
-delivery is invalid; older deliveries and exact copies emit nothing. Each
-micro-batch appends its changes to the count table under its batch id, so a
-re-run batch is not counted twice.
+Each micro-batch adds its deliveries' predictions to the per-patch prediction
+table, like any other batch. The shares count the newest delivery of every
+patch, so late rows, copies and patches that move to another scene are right
+whatever order they come in, and the stream keeps no state.
 """
 
 from __future__ import annotations
 
-import math
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from patchlearn.functions.reporting import whole_percentage
-from patchlearn.operators import delta_table
+from patchlearn.operators.appended import stream_writer
 from patchlearn.operators.models import FittedModel
-from patchlearn.plans.scene import scored_deliveries
-from patchlearn.sources.scene_patches import TIE_BREAK
-
-# The state functions run in Python workers; ship them by value so executors
-# need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-DELTA_SCHEMA = "scene_id long, predicted_label string, delta long"
-STATE_SCHEMA = ("ingested_at timestamp, processing_version string, scene_id long, "
-                "predicted_label string, tie array<double>")
-
-
-def _tie(row) -> list[float]:
-    """Tie-break values of a delivery, encoded so that list order matches
-    Spark's struct order: validity, then each value with null lowest and NaN
-    highest. Pandas shows nulls as NaN, so nulls come as separate flags."""
-    out = [1.0 if row.valid else 0.0]
-    for c in TIE_BREAK:
-        v = getattr(row, f"tie_v_{c}")
-        if getattr(row, f"tie_n_{c}"):
-            out += [0.0, 0.0]
-        elif math.isnan(v):
-            out += [2.0, 0.0]
-        else:
-            out += [1.0, float(v)]
-    return out
-
-
-def _move(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    current = state.get if state.exists else None
-    best = None
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            order = (pd.Timestamp(row.ingested_at), row.processing_version, _tie(row))
-            if best is None or order > best[0]:
-                best = (order, row.scene_id, row.predicted_label)
-    if best is None:
-        return
-    if current is not None and best[0] <= (pd.Timestamp(current[0]), current[1], list(current[4])):
-        return
-    out = []
-    if current is not None and current[3] is not None:
-        out.append((current[2], current[3], -1))
-    label = None if pd.isna(best[2]) else best[2]
-    if label is not None:
-        out.append((best[1], label, 1))
-    state.update((best[0][0].to_pydatetime(), best[0][1], int(best[1]), label, best[0][2]))
-    if out:
-        yield pd.DataFrame(out, columns=["scene_id", "predicted_label", "delta"])
-
-
-def delta_stream(deliveries: DataFrame, model: FittedModel) -> DataFrame:
-    """Count changes caused by each batch of deliveries."""
-    # Keep the delivered values for tie-breaking; scoring zeroes invalid ones.
-    deliveries = deliveries.select(
-        "*",
-        *[F.col(c).cast("double").alias(f"tie_v_{c}") for c in TIE_BREAK],
-        *[F.col(c).isNull().alias(f"tie_n_{c}") for c in TIE_BREAK],
-    )
-    scored = scored_deliveries(model, deliveries).select(
-        "patch_id", "scene_id", "ingested_at", "processing_version", "predicted_label", "valid",
-        *[f"tie_v_{c}" for c in TIE_BREAK], *[f"tie_n_{c}" for c in TIE_BREAK])
-    return scored.groupBy("patch_id").applyInPandasWithState(
-        _move, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+from patchlearn.operators.shares import class_shares
+from patchlearn.plans.scene import current_predictions, upsert_predictions
 
 
 def start_scene_shares(deliveries: DataFrame, model: FittedModel, table_dir: str,
                        checkpoint_path: str, trigger: dict | None = None) -> StreamingQuery:
-    """Start maintaining the per-scene class count table at ``table_dir``."""
+    """Start keeping the prediction table at ``table_dir`` current."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        changes = batch.groupBy("scene_id", "predicted_label").agg(F.sum("delta").alias("count"))
-        delta_table.append(changes, table_dir, batch_id)
+        upsert_predictions(batch, model, table_dir, stream_writer(checkpoint_path))
 
-    writer = (delta_stream(deliveries, model).writeStream
-              .option("checkpointLocation", checkpoint_path)
-              .outputMode("append").foreachBatch(apply))
+    writer = deliveries.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(apply)
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
@@ -108,8 +31,5 @@ def start_scene_shares(deliveries: DataFrame, model: FittedModel, table_dir: str
 
 def scene_shares(spark: SparkSession, table_dir: str) -> DataFrame:
     """Current counts with each class's whole percentage of its scene."""
-    counts = delta_table.read(spark, table_dir).groupBy("scene_id", "predicted_label").agg(
-        F.sum("count").alias("count")).where(F.col("count") > 0)
-    total = F.sum("count").over(Window.partitionBy("scene_id"))
-    return counts.select("scene_id", "predicted_label", "count",
-                         whole_percentage(F.col("count"), total).alias("percentage"))
+    valid = current_predictions(spark, table_dir).where("predicted_label IS NOT NULL")
+    return class_shares(valid, by=["scene_id"]).select("scene_id", "predicted_label", "count", "percentage")

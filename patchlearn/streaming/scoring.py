@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from patchlearn.operators import delta_table
+from patchlearn.operators.appended import append_batch, newest_per_key, stream_writer
 from patchlearn.operators.models import FittedModel
 from patchlearn.plans.scene import scored_deliveries
 from patchlearn.sources.scene_patches import delivery_order
@@ -27,8 +27,9 @@ def start_scene_scoring(deliveries: DataFrame, model: FittedModel, table_dir: st
     """Start appending one prediction per delivery to the table at ``table_dir``."""
     def append(batch: DataFrame, batch_id: int) -> None:
         ordered = batch.withColumn("_order", delivery_order(batch))
-        unique = delta_table.newest_per_key(ordered, DELIVERY_KEY, F.col("_order"))
-        delta_table.append(scored_deliveries(model, unique).select(*SCORED_COLUMNS, "_order"), table_dir, batch_id)
+        unique = newest_per_key(ordered, DELIVERY_KEY, F.col("_order"))
+        append_batch(scored_deliveries(model, unique).select(*SCORED_COLUMNS, "_order"), table_dir,
+                     stream_writer(checkpoint_path))
 
     writer = deliveries.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(append)
     if trigger:
@@ -39,5 +40,5 @@ def start_scene_scoring(deliveries: DataFrame, model: FittedModel, table_dir: st
 def predictions(spark: SparkSession, table_dir: str) -> DataFrame:
     """One prediction per delivery. Of different rows under one key, the valid one
     counts, then the one with the larger values."""
-    rows = delta_table.read(spark, table_dir)
-    return delta_table.newest_per_key(rows, DELIVERY_KEY, F.col("_order")).select(*SCORED_COLUMNS)
+    rows = spark.read.parquet(table_dir)
+    return newest_per_key(rows, DELIVERY_KEY, F.col("_order")).select(*SCORED_COLUMNS)

@@ -8,10 +8,11 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from patchlearn.operators.appended import append_batch
 from patchlearn.plans import labels, scene
 from patchlearn.plans.training import load_labelled
 from patchlearn.session import table_in
-from patchlearn.streaming import label_merge, scene_shares, scoring
+from patchlearn.streaming import label_merge, monitor, scene_shares, scoring
 
 ONCE = {"availableNow": True}
 
@@ -42,6 +43,30 @@ def test_label_merge_stream_equals_batch(spark, sf001):
     assert streamed.exceptAll(batch).count() == 0
 
 
+def test_stream_and_batch_merge_into_one_label_table(spark, sf001):
+    judgements = spark.read.parquet(table_in(sf001, "reference_labels"))
+    third = F.col("label_id") % 3
+    root = tempfile.mkdtemp(prefix="patchlearn-stream-test-")
+    table = os.path.join(root, "table")
+    for i in (0, 2):
+        judgements.where(third == i).write.parquet(os.path.join(root, "in", f"part-{i}"))
+        stream = spark.readStream.schema(judgements.schema).parquet(os.path.join(root, "in", "part-*"))
+        label_merge.start_label_merge(stream, table, os.path.join(root, "cp"), trigger=ONCE).awaitTermination()
+        if i == 0:  # between two batches of the stream
+            labels.merge_judgements(judgements.where(third == 1), table)
+    merged, batch = labels.current_labels(spark, table), labels.merged_labels(spark, sf001)
+    assert merged.count() == batch.count()
+    assert merged.exceptAll(batch).count() == 0
+
+
+def test_a_count_batch_that_runs_twice_counts_once(spark, sf0001):
+    deliveries = spark.read.parquet(table_in(sf0001, "scene_patches")).limit(500).cache()
+    table = tempfile.mkdtemp(prefix="patchlearn-stream-test-")
+    for batch in (0, 1, 1):
+        append_batch(monitor.window_counts(deliveries).withColumn("batch", F.lit(batch).cast("long")), table, "one")
+    assert monitor.window_report(spark, table).agg(F.sum("rows")).first()[0] == 1000
+
+
 def test_scene_scoring_stream_drops_redeliveries(spark, sf0001):
     deliveries = spark.read.parquet(table_in(sf0001, "scene_patches"))
     model = scene.final_model(load_labelled(spark, sf0001))
@@ -67,8 +92,6 @@ def test_scene_shares_stream_equals_batch(spark, sf0001):
 
 
 def test_window_monitor_stream_equals_batch(spark, sf0001):
-    from patchlearn.streaming import monitor
-
     deliveries = spark.read.parquet(table_in(sf0001, "scene_patches"))
     root = _replay(spark, deliveries, lambda s, r: monitor.start_window_counts(
         s, os.path.join(r, "counts"), os.path.join(r, "cp"), trigger=ONCE))

@@ -9,7 +9,6 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from patchlearn.config import FEATURES
-from patchlearn.operators import delta_table
 from patchlearn.operators.models import FittedModel, ModelSpec
 from patchlearn.operators.naive_bayes import NaiveBayesModel
 from patchlearn.plans import labels, quality, scene
@@ -46,17 +45,13 @@ def test_upsert_is_idempotent_and_newest_wins(spark):
     older = rows.where(F.col("processing_version") == "v1")
     newer = rows.where(F.col("processing_version") == "v2")
     folder = tempfile.mkdtemp(prefix="patchlearn-upsert-test-")
-    scene.upsert_predictions(newer, model, folder, 0)
-    scene.upsert_predictions(older, model, folder, 1)     # older arrives late
-    scene.upsert_predictions(newer, model, folder, 2)     # the same rows again
-    scene.upsert_predictions(older, model, folder, 2)     # a batch that ran before is left
-    assert [d[:2] for d in delta_table.deltas(spark, folder)] == [(0, 0), (1, 1), (2, 2)]
-    table = scene.current_predictions(spark, folder)
-    got = {r["patch_id"]: r for r in table.collect()}
-    assert len(got) == table.count() == 2
-    delta_table.compact(spark, folder, lambda rows: delta_table.newest_per_key(rows, "patch_id", F.col("_order")))
-    assert [d[:2] for d in delta_table.deltas(spark, folder)] == [(0, 2)]
-    assert scene.current_predictions(spark, folder).exceptAll(table).count() == 0
+    scene.upsert_predictions(newer, model, folder, "one")
+    scene.upsert_predictions(older, model, folder, "two")  # older rows arrive late, from another writer
+    table = scene.current_predictions(spark, folder).collect()
+    scene.upsert_predictions(newer, model, folder, "one")  # the same batch again
+    assert sorted(scene.current_predictions(spark, folder).collect()) == sorted(table)
+    got = {r["patch_id"]: r for r in table}
+    assert len(got) == len(table) == 2
     assert got[1]["processing_version"] == "v2" and got[1]["predicted_label"] == "b"
     assert got[2]["processing_version"] == "v2" and got[2]["predicted_label"] is None
 
@@ -80,7 +75,7 @@ def test_labels_merge_into_an_existing_table(spark):
     folder = tempfile.mkdtemp(prefix="patchlearn-labels-test-")
     wanted = ["road", "road", "road", "water"]
     for i, row in enumerate(rows):
-        labels.merge_judgements(spark.createDataFrame([row], columns), folder, i)
+        labels.merge_judgements(spark.createDataFrame([row], columns), folder)
         current = {r["patch_id"]: r for r in labels.current_labels(spark, folder).collect()}
         assert current[1]["label"] == wanted[i]
     # The resubmitted judgement counts once, under its highest id.
