@@ -12,7 +12,7 @@ from patchlearn.operators.appended import append_batch
 from patchlearn.plans import labels, scene
 from patchlearn.plans.training import load_labelled
 from patchlearn.session import table_in
-from patchlearn.streaming import label_merge, monitor, scene_shares, scoring
+from patchlearn.streaming import label_merge, monitor, scene_shares, scoring, sessions
 
 ONCE = {"availableNow": True}
 
@@ -104,3 +104,26 @@ def test_window_monitor_stream_equals_batch(spark, sf0001):
         F.count_if(F.col("processing_version") != F.col("v0")).alias("reprocessed_rows"))
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0
+
+
+def test_sessions_stream_equals_sorting_all_rows(spark, sf0001):
+    deliveries = spark.read.parquet(table_in(sf0001, "scene_patches"))
+    gap = 1800
+    root = _replay(spark, deliveries, lambda s, r: sessions.start_session_counts(
+        s, os.path.join(r, "counts"), os.path.join(r, "cp"), gap, trigger=ONCE))
+    streamed = sessions.delivery_sessions(spark, os.path.join(root, "counts"), gap)
+    want, last = [], {}
+    for r in deliveries.select("scene_id", "ingested_at", "patch_id").orderBy("scene_id", "ingested_at").collect():
+        if r.scene_id not in last or (r.ingested_at - last[r.scene_id]).total_seconds() > gap:
+            want.append([r.scene_id, r.ingested_at, r.ingested_at, 0, set()])
+        last[r.scene_id] = want[-1][2] = r.ingested_at
+        want[-1][3] += 1
+        want[-1][4].add(r.patch_id)
+    assert sorted(map(tuple, streamed.collect())) == [(*w[:4], len(w[4])) for w in want]
+
+
+def test_a_pause_of_exactly_the_gap_stays_in_the_session(spark):
+    at = [0, 3600, 3600 + 3600, 3 * 3600 + 1]
+    rows = spark.createDataFrame([(1, t, i) for i, t in enumerate(at)], "scene_id int, t long, patch_id int")
+    counts = sessions.slot_counts(rows.withColumn("ingested_at", F.timestamp_seconds("t")))
+    assert sorted(r.rows for r in sessions.sessions(counts).collect()) == [1, 3]
