@@ -35,6 +35,10 @@ from patchlearn.llm.words import WordCache, chunks, text_slices
 from patchlearn.session import table_path, write_table
 
 READ_TOKENS = 4_000_000
+# New words that go to the library in one text.
+JOINED_WORDS = 1_000
+# Names that Spark gives to file systems which Arrow knows by others.
+ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3", "dbfs": "file"}
 # Words whose ids a worker process keeps, about 200 bytes each: the library is slow on single words.
 ENCODED_WORDS = 1_200_000
 
@@ -48,17 +52,31 @@ class LibraryEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.width = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        # Special tokens are cut out before anything else is done to a text.
+        special = self.tokenizer.get_added_tokens_decoder()
+        self.border, self.border_text = next(
+            ((i, t.content) for i, t in special.items() if t.special and not (t.lstrip or t.rstrip or t.single_word)), (None, ""))
         self.words = WordCache(self._encode_word, ENCODED_WORDS)
 
     def _encode_word(self, word: str) -> bytes:
         return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.width).tobytes()
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word. A call costs more than a word, so many go in one text with a special token between."""
+        if self.border is None or len(words) < 2:
+            return list(map(self._encode_word, words))
+        ids = np.array(self.tokenizer.encode(self.border_text.join(words), add_special_tokens=False).ids, self.width)
+        first, *others = np.split(ids, np.flatnonzero(ids == self.border))
+        return [first.tobytes(), *(part[1:].tobytes() for part in others)]
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text. Words not seen lately go to the library in one call."""
+        """The ids of each text. Words not seen lately go to the library together."""
         split = [chunks(t or "") for t in texts]
-        new = [w for w in set().union(*split) if w not in self.words and w not in self.words.older]
-        for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.words.keep(word, np.array(encoded.ids, self.width).tobytes())
+        new = [w for w in set().union(*split) if w not in self.words and w not in self.words.older
+               and not (self.border_text and self.border_text in w)]
+        for i in range(0, len(new), JOINED_WORDS):
+            for word, ids in zip(new[i:i + JOINED_WORDS], self._encode_words(new[i:i + JOINED_WORDS]), strict=True):
+                self.words.keep(word, ids)
         return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
 
@@ -69,8 +87,16 @@ def library_encoder(path: str) -> LibraryEncoder:
 
 
 def _open_folder(folder: str) -> tuple[pafs.FileSystem, str]:
-    """The file system and path of a folder given as a path or URI."""
-    return pafs.FileSystem.from_uri(folder if ":/" in folder else f"file://{os.path.abspath(folder)}")
+    """The file system and path of a folder given as a path or URI.
+
+    ``dbfs:/`` folders are reached by their mount.
+    """
+    scheme, colon, rest = folder.partition(":/")
+    if not colon:
+        return pafs.FileSystem.from_uri(f"file://{os.path.abspath(folder)}")
+    if scheme == "dbfs":
+        rest = f"//dbfs/{rest.lstrip('/')}"
+    return pafs.FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}:/{rest}")
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int) -> DataFrame:
@@ -138,7 +164,7 @@ def map_file(folder: str, name: str, dtype: str) -> np.ndarray:
 
 def read_token_files(manifest: DataFrame, folder: str) -> DataFrame:
     """The documents of a data set: ``doc_id``, ``start`` (tokens before it), ``n_tokens``,
-    ``ids`` (binary, little-endian unsigned 32-bit). One task reads a shard or more."""
+    ``ids`` (binary, little-endian unsigned 32-bit). Every shard has a task of its own."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in (row for batch in batches for row in batch.to_pylist()):
@@ -156,6 +182,7 @@ def read_token_files(manifest: DataFrame, folder: str) -> DataFrame:
                 ], names=["doc_id", "start", "n_tokens", "ids"])
                 at = to
 
-    spread = manifest.repartition(F.col("shard"))
+    # Ranges and a fixed number keep Spark from merging the few small rows that stand for large files.
+    spread = manifest.repartitionByRange(max(1, manifest.count()), "shard")
     rows = spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
     return rows.withColumn("doc_id", F.when(F.col("doc_id") > -(1 << 63), F.col("doc_id")))
