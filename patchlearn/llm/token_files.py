@@ -65,9 +65,12 @@ class LibraryEncoder:
         """The ids of each word. A call costs more than a word, so many go in one text with a special token between."""
         if self.border is None or len(words) < 2:
             return list(map(self._encode_word, words))
-        ids = np.array(self.tokenizer.encode(self.border_text.join(words), add_special_tokens=False).ids, self.width)
-        first, *others = np.split(ids, np.flatnonzero(ids == self.border))
-        return [first.tobytes(), *(part[1:].tobytes() for part in others)]
+        # The fast call leaves out the places of the tokens, which aren't needed.
+        [joined] = self.tokenizer.encode_batch_fast([self.border_text.join(words)], add_special_tokens=False)
+        ids = np.array(joined.ids, self.width)
+        borders = (np.flatnonzero(ids == self.border) * ids.itemsize).tolist()
+        data = ids.tobytes()
+        return [data[a:b] for a, b in zip([0, *(b + ids.itemsize for b in borders)], [*borders, len(data)])]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text. Words not seen lately go to the library together."""
