@@ -202,17 +202,21 @@ def scene_ground_truth_accuracy(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def doubtful_patches(spark: SparkSession, data_dir: str, data: LabelledData) -> DataFrame:
+    """Features and scores of the patches whose random-forest top class probability is below one half."""
+    scored = score_patches(final_model(data, "random_forest"), current_valid_patches(spark, data_dir).select(
+        "patch_id", "scene_id", *FEATURES))
+    return scored.where(F.col("top_probability") < 0.5)
+
+
 def low_confidence_patches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Patches whose random-forest top class probability is below one half."""
+    """Patches for review or relabelling, with the two classes that the forest wavers between."""
     data = load_labelled(spark, data_dir)
-    model = final_model(data, "random_forest")
-    scored = score_patches(model, current_valid_patches(spark, data_dir).select(
-        "patch_id", "scene_id", *FEATURES))
     ranked = F.array_sort(F.transform(
         F.col("probability"), lambda p, i: F.struct((-p).alias("neg_p"), i.alias("c"))))
-    return scored.where(F.col("top_probability") < 0.5).select(
+    return doubtful_patches(spark, data_dir, data).select(
         "patch_id", "scene_id", "predicted_label", "top_probability",
-        feat.label_name(ranked[1]["c"], model.labels).alias("second_label"),
+        feat.label_name(ranked[1]["c"], data.labels).alias("second_label"),
     )
 
 
