@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from patchlearn.llm.words import WordCache, chunks, replace_columns, schema_with, text_slices
+from patchlearn.session import table_path, write_table
 
 K1, B = 1.2, 0.75
 # A passage is two neighbouring halves, so any run of HALF words lies within one.
@@ -42,6 +43,8 @@ _EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 LEAK = (T.StructType().add("item_id", "long").add("score", "double")
         .add("question_overlap", "double").add("answer_overlap", "double"))
 
+LEAKS = pa.list_(pa.struct([("item_id", pa.int64()), *[(name, pa.float64()) for name in LEAK.names[1:]]]))
+
 
 @dataclass(frozen=True)
 class LeakRules:
@@ -209,27 +212,37 @@ def find_leaks(
     Null and empty texts, and an empty benchmark, give empty lists. Null items
     and mere phrases are ignored; repeated items are found once each. The index is
     shared with all tasks in parts of about 2,000 items, so its size does not
-    depend on the benchmark's; each part reads the documents once more.
+    depend on the benchmark's; each part reads the documents once more, in
+    tasks of its own.
     """
-    spark = docs.sparkSession
     keep, schema = schema_with(docs, {"leaks": T.ArrayType(LEAK)})
     items = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("long"), "text")
     parts = max(1, -(-items.count() // ITEMS_PER_PART))
-    found = docs.drop("leaks").withColumn("leaks", F.array().cast(T.ArrayType(LEAK)))
+    if parts == 1:
+        return docs.mapInArrow(_searcher(items, keep, rules, text_col), schema)
+    # Each part finds the few texts with leaks, and every document looks its text up among them.
+    text, found = docs.select(text_col), None
     for part in range(parts):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        shared = spark.sparkContext.broadcast(sorted(own.collect(), key=lambda r: (r[0] is None, r)))
-        found = found.mapInArrow(_searcher(shared, rules, keep, text_col), schema)
-    return found
+        leaky = text.mapInArrow(_searcher(own, [text_col], rules, text_col), T.StructType(
+            [text.schema[text_col], schema["leaks"]])).where(F.size("leaks") > 0)
+        hits = write_table(leaky.select(F.sha2(text_col, 256).alias("_digest"), "leaks").distinct(),
+                           table_path(docs.sparkSession, "leaky-texts"))
+        found = hits if found is None else found.union(hits)
+    by_text = found.groupBy("_digest").agg(F.array_sort(F.flatten(F.collect_list("leaks"))).alias("_leaks"))
+    none = F.array().cast(schema["leaks"].dataType)
+    return docs.drop("leaks").join(by_text, F.sha2(text_col, 256) == F.col("_digest"), "left").select(
+        *keep, F.coalesce("_leaks", none).alias("leaks"))
+
 
+def _searcher(items: DataFrame, keep: list[str], rules: LeakRules, text_col: str):
+    """Adds to batches of documents the leaks of ``items``, which reach the tasks as one index."""
+    shared = items.sparkSession.sparkContext.broadcast(sorted(items.collect(), key=lambda r: (r[0] is None, r)))
 
-def _searcher(shared, rules: LeakRules, keep: list[str], text_col: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = ItemIndex([tuple(r) for r in shared.value], rules)
         for batch in text_slices(batches, text_col):
             leaks = index.search(batch.column(text_col).to_pylist())
-            before = batch.column("leaks")
-            both = [a + b for a, b in zip(before.to_pylist(), leaks)]
-            yield replace_columns(batch, keep, {"leaks": pa.array(both, before.type)})
+            yield replace_columns(batch, keep, {"leaks": pa.array(leaks, LEAKS)})
 
     return run

@@ -31,8 +31,10 @@ from patchlearn.session import table_path, write_table
 
 LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 UNDETERMINED = "und"
-# Longer runs of letters are scored in parts of this many letters.
+# Words up to this many letters are scored side by side and remembered. Longer runs, as in
+# scripts without spaces, are summed the same way, but rescaled as they go.
 PART_LETTERS = 40
+RESCALE_LETTERS = 16
 # Forward sums are scaled by this many nats a letter, to stay within floating point.
 NATS_PER_LETTER = 4.0
 # Probability of a letter outside every piece.
@@ -90,7 +92,36 @@ def _forward(words: list[str], found: tuple[np.ndarray, ...], weights: np.ndarra
     return sums
 
 
+def _forward_logs(words: list[str], found: tuple[np.ndarray, ...], weights: np.ndarray, reach: int) -> np.ndarray:
+    """Logarithms of the last of ``_forward``'s sums, (word, language), for words of any length.
+
+    Only the sums that a piece of up to ``reach`` letters can start from are
+    kept, so memory doesn't grow with the words.
+    """
+    word, begin, end, _ = found
+    n, languages = len(words), weights.shape[1]
+    sizes = np.array([len(w) + 1 for w in words])
+    recent, taken, out = np.zeros((reach + 1, n, languages)), np.zeros((n, languages)), np.empty((n, languages))
+    recent[0] = 1.0
+    bounds = np.searchsorted(end, np.arange(1, sizes.max() + 2))
+    unknown = UNKNOWN_LETTER * math.exp(NATS_PER_LETTER)
+    for at in range(1, sizes.max() + 1):
+        rows = slice(bounds[at - 1], bounds[at])
+        now = unknown * recent[(at - 1) % (reach + 1)]
+        np.add.at(now, word[rows], recent[begin[rows] % (reach + 1), word[rows]] * weights[rows])
+        recent[at % (reach + 1)] = now
+        ended = sizes == at
+        if ended.any():
+            out[ended] = np.log(now[ended]) + taken[ended]
+        if at % RESCALE_LETTERS == 0:
+            highest = recent.max(axis=0)
+            recent /= highest
+            taken += np.log(highest)
+    return out
+
+
 def parts(letters: str) -> list[str]:
+    """A long run of letters in pieces that training can learn from one by one."""
     return [letters[i:i + PART_LETTERS] for i in range(0, len(letters), PART_LETTERS)]
 
 
@@ -121,26 +152,28 @@ class LanguageScorer:
             own = [words[k] for k in chosen]
             found = self.finder.matches(own)
             sizes = np.array([len(w) + 1 for w in own])
-            sums = _forward(own, found, self.scaled[found[3]])[sizes, np.arange(len(own))]
-            out[chosen] = np.log(sums) - NATS_PER_LETTER * sizes[:, None]
+            if sizes[-1] > PART_LETTERS + 1:
+                logs = _forward_logs(own, found, self.scaled[found[3]], int(self.finder.lengths.max()))
+            else:
+                logs = np.log(_forward(own, found, self.scaled[found[3]])[sizes, np.arange(len(own))])
+            out[chosen] = logs - NATS_PER_LETTER * sizes[:, None]
         return out
 
     def score(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Log-probability of each text under each language, and its number of words."""
         split = [LETTERS.findall(t.lower()) if t else [] for t in texts]
-        words = [w if len(w) <= PART_LETTERS else parts(w) for own in split for w in own]
-        counts = [len(own) for own in split]
-        if any(isinstance(w, list) for w in words):
-            split = [[p for w in own for p in parts(w)] for own in split]
-            words, counts = [w for own in split for w in own], [len(own) for own in split]
-        new = list({w for w in words if w not in self.known})
-        if len(self.known) + len(new) > CACHED_WORDS:
+        words, counts = [w for own in split for w in own], [len(own) for own in split]
+        new = {w for w in words if w not in self.known}
+        if len(self.table) + len(new) > CACHED_WORDS:
             self.known.clear()
-            self.table, new = np.empty((0, self.languages)), list(set(words))
-        if new:
-            self.known.update(zip(new, range(len(self.table), len(self.table) + len(new))))
-            self.table = np.concatenate([self.table, self._word_scores(new)])
+            self.table, new = np.empty((0, self.languages)), set(words)
+        long = [w for w in new if len(w) > PART_LETTERS]
+        for group in filter(None, ([w for w in new if len(w) <= PART_LETTERS], long)):
+            self.known.update(zip(group, range(len(self.table), len(self.table) + len(group))))
+            self.table = np.concatenate([self.table, self._word_scores(group)])
         rows = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        for w in long:
+            del self.known[w]
         sums = np.concatenate([np.zeros((1, self.languages)), np.cumsum(self.table[rows], axis=0)])
         ends = np.cumsum(counts)
         return sums[ends] - sums[ends - counts], np.array(counts)
