@@ -66,22 +66,37 @@ def require_scoreable(scene: DataFrame, features: list[str] = FEATURES) -> None:
         raise ValueError(f"scene features are not numeric: {bad}")
 
 
+def patches_of_scene(patches: DataFrame, scene_id: int) -> DataFrame:
+    """Current rows of the patches whose newest delivery is for this scene.
+
+    Features are read for the scene alone, by a filter pushed to the Parquet
+    scan. Whether a patch has moved since shows in the times and versions of its
+    deliveries elsewhere. Only where those are equal do all values decide, so
+    just such patches are read in full.
+    """
+    spark, here, when = patches.sparkSession, F.col("scene_id") == F.lit(scene_id), F.struct("ingested_at", "processing_version")
+    own = write_table(sp.latest_patches(patches.where(here)), table_path(spark, "scene_current"))
+    elsewhere = patches.where(~here).select("patch_id", when.alias("_when")).join(
+        own.select("patch_id"), "patch_id", "left_semi").groupBy("patch_id").agg(F.max("_when").alias("_elsewhere"))
+    compared = write_table(own.select("patch_id", when.alias("_when")).join(elsewhere, "patch_id").where("_elsewhere >= _when").select(
+        "patch_id", (F.col("_elsewhere") == F.col("_when")).alias("_tied")), table_path(spark, "scene_rivals"))
+    current = own.join(compared, "patch_id", "left_anti")
+    tied = compared.where("_tied").select("patch_id")
+    if tied.isEmpty():
+        return current
+    return current.unionByName(sp.latest_patches(patches.join(tied, "patch_id", "left_semi")).where(here).select(*current.columns))
+
+
 def current_valid_patches(spark: SparkSession, data_dir: str,
                           scene_id: int | None = None) -> DataFrame:
     """Valid current row of each patch, features matched by name and cast to FLOAT.
 
-    With ``scene_id``, the scene's patch ids are found by a filter pushed to the
-    Parquet scan. Their deliveries for other scenes count too when the current
-    row is chosen, so a patch that moved belongs to its newest scene only.
+    With ``scene_id``, only that scene's patches, see ``patches_of_scene``.
     """
     patches = sp.read_scene_patches(spark, data_dir)
     require_scoreable(patches)
-    if scene_id is None:
-        current = sp.valid_latest_patches(patches)
-    else:
-        in_scene = F.col("scene_id") == F.lit(scene_id)
-        own = patches.where(in_scene).select("patch_id").distinct()
-        current = sp.valid_latest_patches(patches.join(own, "patch_id", "left_semi")).where(in_scene)
+    current = sp.latest_patches(patches) if scene_id is None else patches_of_scene(patches, scene_id)
+    current = current.where("valid")
     return current.select(
         "patch_id", "scene_id", "tile_row", "tile_col", *feat.select_features(current)
     )

@@ -60,6 +60,11 @@ def valid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cf.valid_rows(parsed_lines(spark, data_dir))
 
 
+def stored_lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """``valid_lines`` for jobs that read them twice: these columns are written, so lines are parsed once."""
+    return write_table(valid_lines(spark, data_dir).select(*columns), table_path(spark, "valid_lines"))
+
+
 def class_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positional, schema-less view of every training line: _c0.._c7 as written."""
     return cf.scan_class_lines(cf.read_class_lines(spark, data_dir))
@@ -183,7 +188,7 @@ def feature_histograms(spark: SparkSession, data_dir: str, bins: int = 32) -> Da
     The feature ranges come from one global aggregate (a single row); the
     binning and counting is then one partial-aggregated group-by.
     """
-    rows = load_labelled(spark, data_dir).rows
+    rows = stored_lines(spark, data_dir, "string_label", *FEATURES)
     long = _long_features(rows, ["string_label"])
     ranges = long.groupBy("feature").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
     width = F.col("hi") - F.col("lo")
@@ -234,13 +239,13 @@ def kfold_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def random_split_80_20(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unstratified random 80/20 split with seed 42 (partitioning-dependent)."""
-    rows = load_labelled(spark, data_dir).rows.select("line_id", "string_label")
+    rows = stored_lines(spark, data_dir, "line_id", "string_label")
     return splits.random_split(rows).select("line_id", "string_label", "side")
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact 80/20 split within every class."""
-    rows = load_labelled(spark, data_dir).rows.select("line_id", "string_label")
+    rows = stored_lines(spark, data_dir, "line_id", "string_label")
     return splits.stratified_split(rows).select("line_id", "string_label", "side")
 
 
@@ -266,20 +271,15 @@ def coverage_counts(rows: DataFrame, folds: int = NUM_FOLDS) -> DataFrame:
 def class_coverage_check(spark: SparkSession, data_dir: str, folds: int = NUM_FOLDS) -> DataFrame:
     """Rows of every class in every training and scoring part; ``missing`` when none.
 
-    The grid of parts x classes (22 x K rows) fills in the zero counts.
+    Each class brings its counts by part (22 at most), and gets a row for every part.
     """
-    data = load_labelled(spark, data_dir)
-    counts = coverage_counts(data.rows, folds)
+    counts = coverage_counts(valid_lines(spark, data_dir), folds)
     part_names = ["train", "test"] + [f"fold_{k}_{s}" for k in range(folds) for s in ("fit", "score")]
-    grid = spark.createDataFrame(
-        [(p, c) for p in part_names for c in data.labels], "part string, string_label string"
-    )
-    return grid.join(counts, ["part", "string_label"], "left").select(
-        "part",
-        "string_label",
-        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
-        F.coalesce(F.col("rows") == 0, F.lit(True)).alias("missing"),
-    )
+    per_class = counts.groupBy("string_label").agg(
+        F.map_from_entries(F.collect_list(F.struct("part", "rows"))).alias("_rows"))
+    rows = F.coalesce(F.col("_rows")[F.col("part")], F.lit(0)).cast("bigint")
+    return per_class.select("string_label", "_rows", F.explode(F.array(*map(F.lit, part_names))).alias("part")).select(
+        "part", "string_label", rows.alias("rows"), (rows == 0).alias("missing"))
 
 
 def require_coverage(coverage: DataFrame) -> None:

@@ -106,3 +106,25 @@ def test_share_change_ends_at_the_current_shares(spark, sf0001):
         assert r["patches_after"] == current.get((r["scene_id"], r["predicted_label"]), 0)
         total[r["scene_id"]] = total.get(r["scene_id"], 0) + (r["share_change"] or 0)
     assert change and all(abs(t) < 1e-9 for t in total.values())
+
+
+def test_one_scene_equals_the_same_rows_of_all(spark, sf0001, tmp_path):
+    given = sp.read_scene_patches(spark, sf0001)
+    some = given.where("patch_id % 5 = 0")
+    # Made up: the same deliveries again for another scene, at the same time and an hour later.
+    tied = some.where("patch_id % 2 = 0").withColumns({"scene_id": F.lit(7).cast("long"), "contrast": F.col("contrast") + F.rand(1) - 0.5})
+    moved = some.where("patch_id % 2 = 1").withColumns({"scene_id": F.lit(7).cast("long"), "ingested_at": F.expr("ingested_at + INTERVAL 1 HOUR")})
+    given.union(tied).union(moved).write.parquet(str(tmp_path / "patches"))
+    patches = spark.read.parquet(str(tmp_path / "patches"))
+    current = sp.latest_patches(patches).drop("deliveries").cache()
+    for scene_id in (scene.DEFAULT_SCENE, 7, 8):
+        want = current.where(F.col("scene_id") == scene_id)
+        got = scene.patches_of_scene(patches, scene_id).drop("deliveries").select(want.columns)
+        assert got.count() == want.count() and got.exceptAll(want).count() == 0
+    assert current.where("scene_id = 7").count() > 0
+
+
+def test_features_are_read_for_one_scene_only(spark, sf0001, capsys):
+    patches = sp.read_scene_patches(spark, sf0001)
+    sp.latest_patches(patches.where(F.col("scene_id") == 5)).explain("formatted")
+    assert "EqualTo(scene_id,5)" in capsys.readouterr().out
