@@ -7,11 +7,14 @@ feature's unit on both sides changes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from patchlearn.config import FEATURES
 
@@ -31,14 +34,19 @@ class ClassDistance:
 
     def measure(self, rows: DataFrame) -> DataFrame:
         """Add ``distances``, an array with the distance to each class in the order of ``labels``."""
-        shifted = [F.col(f).cast("double") - float(o) for f, o in zip(self.features, self.origin)]
-        place = F.array(*[sum(x * float(a) for x, a in zip(shifted, axis)) for axis in self.axes])
-
-        def to(centre: np.ndarray) -> Column:
-            return F.sqrt(sum(F.pow(F.get("_place", F.lit(i)) - float(c), 2) for i, c in enumerate(centre)))
-
-        return rows.withColumn("_place", place).withColumn(
-            "distances", F.array(*map(to, self.centres))).drop("_place")
+        schema = T.StructType([*rows.schema.fields, T.StructField("distances", T.ArrayType(T.DoubleType()))])
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                values = [batch.column(f).to_numpy(zero_copy_only=False).astype("f8") for f in self.features]
+                # Added up feature by feature, so that equal rows get equal distances in any batch.
+                place = sum((v - o)[:, None] * axis for v, o, axis in zip(values, self.origin, self.axes.T))
+                away = np.sqrt(sum((place[:, j, None] - self.centres[:, j]) ** 2 for j in range(len(self.axes))))
+                lists = pa.ListArray.from_arrays(
+                    np.arange(len(away) + 1, dtype="i4") * len(self.labels), pa.array(away.ravel()))
+                yield pa.RecordBatch.from_arrays([*batch.columns, lists], names=[*batch.schema.names, "distances"])
+
+        return rows.mapInArrow(run, schema)
 
 
 def fit_class_distance(rows: DataFrame, labels: list[str], features: list[str] = FEATURES) -> ClassDistance:

@@ -24,7 +24,7 @@ def scene_outlier_patches(spark: SparkSession, data_dir: str, limit: float = OUT
     """Patches farther from every trained class than all but ``limit`` of the training rows are from their own."""
     data = load_labelled(spark, data_dir)
     model = fit_class_distance(data.rows, data.labels)
-    training = model.measure(data.rows).select(F.element_at(
+    training = model.measure(data.rows.select("string_label", *FEATURES)).select(F.element_at(
         "distances", F.array_position(F.array(*map(F.lit, model.labels)), F.col("string_label")).cast("int")).alias("distance"))
     patches = model.measure(current_valid_patches(spark, data_dir)).withColumn("distance", F.array_min("distances")).select(
         "patch_id", "scene_id",
