@@ -231,8 +231,8 @@ def find_leaks(
         found = hits if found is None else found.union(hits)
     by_text = found.groupBy("_digest").agg(F.array_sort(F.flatten(F.collect_list("leaks"))).alias("_leaks"))
     none = F.array().cast(schema["leaks"].dataType)
-    return docs.drop("leaks").join(by_text, F.sha2(text_col, 256) == F.col("_digest"), "left").select(
-        *keep, F.coalesce("_leaks", none).alias("leaks"))
+    return docs.join(by_text, F.sha2(docs[text_col], 256) == by_text["_digest"], "left").select(
+        *[docs[c] for c in keep], F.coalesce(by_text["_leaks"], none).alias("leaks"))
 
 
 def _searcher(items: DataFrame, keep: list[str], rules: LeakRules, text_col: str):

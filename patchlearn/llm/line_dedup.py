@@ -96,10 +96,12 @@ def remove_boilerplate(
             F.sort_array(F.collect_set(F.struct("_pos", drop.alias("drop")))).alias("_flags"),
             F.max(drop).alias("_any"))
         .where("_any").select("_doc", "_text", "_flags").hint("shuffle_hash"))
-    kept = F.zip_with(F.split("text", "\n"), "_flags", lambda line, flag: F.when(~flag["drop"], line))
-    same = F.xxhash64("text") == F.col("_text")
-    removed = F.size(F.filter("_flags", lambda flag: flag["drop"]))
-    return docs.drop("n_removed_lines").join(flags, F.col("doc_id").eqNullSafe(F.col("_doc")) & same, "left").select(
-        *[(F.when(F.col("_flags").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text")
-           if c == "text" else F.col(c)) for c in docs.columns if c != "n_removed_lines"],
-        F.when(F.col("_flags").isNull(), 0).otherwise(removed).cast("long").alias("n_removed_lines"))
+    # Columns are named with their table, as ``docs`` may have any names.
+    found, text = flags["_flags"], docs["text"]
+    kept = F.zip_with(F.split(text, "\n"), found, lambda line, flag: F.when(~flag["drop"], line))
+    same = docs["doc_id"].eqNullSafe(flags["_doc"]) & (F.xxhash64(text) == flags["_text"])
+    removed = F.size(F.filter(found, lambda flag: flag["drop"]))
+    return docs.join(flags, same, "left").select(
+        *[(F.when(found.isNull(), text).otherwise(F.array_join(kept, "\n")).alias("text") if c == "text" else docs[c])
+          for c in docs.columns if c != "n_removed_lines"],
+        F.when(found.isNull(), 0).otherwise(removed).cast("long").alias("n_removed_lines"))

@@ -41,7 +41,8 @@ _MULTIPLIERS = _RANDOM.integers(0, 1 << 63, SIGNATURE + SHINGLE, np.uint64) * np
 class JoinRules:
     """``similarity``: least Jaccard similarity of a link. ``branches``: positions sampled
     in each node. ``recall``: least probability of finding a link just at the limit.
-    ``node_size``: nodes up to this size are compared pair by pair. ``progress``: a
+    ``node_size``, ``node_runs``: nodes of up to so many documents, with up to so many
+    five-word runs in all, are compared pair by pair. ``progress``: a
     node that kept more than this share of its parent is compared in blocks instead
     of being split again, as its documents are too alike to part."""
 
@@ -49,6 +50,7 @@ class JoinRules:
     branches: int = 2
     recall: float = 0.999
     node_size: int = 1000
+    node_runs: int = 8_000_000
     progress: float = 0.7
 
     def runs(self) -> int:
@@ -92,14 +94,16 @@ def min_hashes(shingles: np.ndarray) -> np.ndarray:
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher = ShingleHasher()
     for batch in text_slices(batches):
-        sets, signatures = [], []
+        sets, signatures, sizes = [], [], []
         for text in batch.column("text").to_pylist():
             shingles = hasher.shingles(text)
             sets.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
             signatures.append(min_hashes(shingles) if len(shingles) else None)
+            sizes.append(len(shingles))
         yield pa.RecordBatch.from_arrays([
             batch.column("doc_id"), batch.column("text_key"), pa.array(sets, pa.binary()),
-            pa.array(signatures, pa.list_(pa.int32()))], names=["doc_id", "text_key", "set", "signature"])
+            pa.array(signatures, pa.list_(pa.int32())), pa.array(sizes, pa.int64())],
+            names=["doc_id", "text_key", "set", "signature", "runs"])
 
 
 def _children(path: Column, branches: int) -> Column:
@@ -109,25 +113,28 @@ def _children(path: Column, branches: int) -> Column:
 
 
 def small_nodes(sets: DataFrame, rules: JoinRules) -> DataFrame:
-    """Split ``sets`` (``set``, ``signature``) until all nodes are small: ``set``, ``path``.
+    """Split ``sets`` (``set``, ``signature``, ``runs``) until all nodes are small: ``set``, ``path``.
 
     Every node is split twice at least: documents that share no more than a
     common phrase rarely meet twice, so their texts need not be compared.
     """
     spark = sets.sparkSession
     roots = F.explode(F.array(*[F.xxhash64(F.lit(r)) for r in range(rules.runs())]))
-    nodes, above, found = sets.select("set", "signature", roots.alias("path")), F.lit(float("inf")), []
+    nodes, above, found = sets.select("set", "signature", "runs", roots.alias("path")), F.lit(float("inf")), []
     for depth in itertools.count(1):
-        own = write_table(nodes.select("set", _children(F.col("path"), rules.branches).alias("path"),
+        own = write_table(nodes.select("set", "runs", _children(F.col("path"), rules.branches).alias("path"),
                                        above.alias("above")), table_path(spark, "join-nodes"))
-        sizes = own.groupBy("path").agg(F.count("*").alias("size"), F.max("above").alias("above")).where("size > 1")
+        # How many times as large as may be compared at once.
+        load = F.greatest(F.count("*") / rules.node_size, F.sum("runs") / rules.node_runs)
+        sizes = own.groupBy("path").agg(
+            F.count("*").alias("size"), load.alias("load"), F.max("above").alias("above")).where("size > 1")
         sizes = write_table(sizes, table_path(spark, "join-node-sizes"))
-        small = (F.col("size") <= rules.node_size) & F.lit(depth > 1)
-        dense = (F.col("size") > rules.node_size) & (F.col("size") > rules.progress * F.col("above"))
+        small = (F.col("load") <= 1) & F.lit(depth > 1)
+        dense = (F.col("load") > 1) & (F.col("size") > rules.progress * F.col("above"))
         found.append(own.select("set", "path").join(sizes.where(small), "path").select("set", "path"))
         if not sizes.where(dense).isEmpty():
             # Every two blocks of a dense node meet in a node of their own.
-            blocks = F.ceil(2 * F.col("size") / rules.node_size).cast("int")
+            blocks = F.ceil(2 * F.col("load")).cast("int")
             block = F.pmod(F.xxhash64("set"), blocks).cast("int")
             meetings = F.transform(F.sequence(F.lit(0), blocks - 1), lambda other: F.xxhash64(
                 "path", F.least(block, other), F.greatest(block, other)))
@@ -227,11 +234,11 @@ def _classified(docs: DataFrame, rules: JoinRules) -> DataFrame:
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     signed = write_table(keyed.mapInArrow(
-        _sign, f"doc_id {kind}, text_key long, set binary, signature array<int>"), table_path(spark, "signatures"))
+        _sign, f"doc_id {kind}, text_key long, set binary, signature array<int>, runs long"), table_path(spark, "signatures"))
     sets = write_table(signed.where("set IS NOT NULL").groupBy("set").agg(
         F.count("*").alias("copies"), F.min(F.struct(*_identity())).alias("one"),
-        F.first("signature").alias("signature")), table_path(spark, "distinct-sets"))
-    nodes = write_table(_without_repeats(small_nodes(sets.select("set", "signature"), rules)),
+        F.first("signature").alias("signature"), F.first("runs").alias("runs")), table_path(spark, "distinct-sets"))
+    nodes = write_table(_without_repeats(small_nodes(sets.select("set", "signature", "runs"), rules)),
                         table_path(spark, "small-nodes"))
 
     # The text of one document for each set that has company.
@@ -297,11 +304,11 @@ def keep_one_of_each(docs: DataFrame, rules: JoinRules = JoinRules()) -> DataFra
         _classified(docs, rules).where("one IS NOT NULL").select(
             *[c.alias(f"_{n}") for c, n in zip(_identity()[1:], ("doc", "key"))],
             (F.struct(*_identity()) == F.col("one")).alias("_first")), table_path(spark, "duplicate-documents"))
-    same = (F.xxhash64("text") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_doc"))
+    # Columns are named with their table, as ``docs`` may have any names.
+    same = (F.xxhash64(docs["text"]) == found["_key"]) & docs["doc_id"].eqNullSafe(found["_doc"])
     kept = docs.join(found.where("NOT _first").distinct(), same, "left_anti")
     repeated = found.groupBy("_doc", "_key").count().where("count > 1").select("_doc", "_key")
     if repeated.isEmpty():
         return kept
-    once = kept.join(repeated, same, "left_semi").withColumn("_text_key", F.xxhash64("text"))
-    return kept.join(repeated, same, "left_anti").union(
-        once.dropDuplicates(["doc_id", "_text_key"]).drop("_text_key"))
+    once = kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, same, "left_anti").union(once)

@@ -50,17 +50,14 @@ def assign_shards(df: DataFrame, key: str, weights: Sequence[float]) -> DataFram
     only the columns that are needed.
     """
     placed = write_table(
-        df.drop("shard", "slot").withColumn("shard", rendezvous_shard(F.col(key), weights))
-        .withColumn("_record", F.monotonically_increasing_id()),
+        # The given columns travel in one, so that no name clashes.
+        df.drop("shard", "slot").select(F.struct("*").alias("given"), rendezvous_shard(F.col(key), weights).alias("shard"),
+                                        F.monotonically_increasing_id().alias("record")),
         table_path(df.sparkSession, "shards"),
-    ).withColumn("_block", F.shiftright("_record", BLOCK_BITS))
-    before = Window.partitionBy("shard").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    bases = placed.groupBy("shard", "_block").count().select(
-        "shard", "_block", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_base"))
-    inside = Window.partitionBy("shard", "_block").orderBy("_record")
-    return (
-        placed.withColumn("_row", F.row_number().over(inside))
-        .join(bases, ["shard", "_block"])
-        .withColumn("slot", F.col("_base") + F.col("_row") - 1)
-        .select(*[c for c in placed.columns if not c.startswith("_")], "slot")
-    )
+    ).withColumn("block", F.shiftright("record", BLOCK_BITS))
+    before = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    bases = placed.groupBy("shard", "block").count().select(
+        "shard", "block", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("base"))
+    inside = Window.partitionBy("shard", "block").orderBy("record")
+    return placed.withColumn("row", F.row_number().over(inside)).join(bases, ["shard", "block"]).select(
+        "given.*", "shard", (F.col("base") + F.col("row") - 1).alias("slot"))

@@ -48,7 +48,8 @@ def test_a_benchmark_in_parts_finds_the_same(spark, monkeypatch):
     docs = [(i, " ".join([f"w{rng.randrange(3000)}" for _ in range(50)] + [items[j][1] for j in rng.sample(range(60), i % 3)]))
             for i in range(40)] + [(40, None), (41, ""), (42, items[3][1]), (43, items[3][1])]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    given = spark.createDataFrame([(*d, "x") for d in docs], "doc_id long, text string, leaks string")
+    given = spark.createDataFrame([(*d, "x", "y", "z") for d in docs],
+                                  "doc_id long, text string, leaks string, _digest string, _leaks string")
 
     def leaks():
         return {r.doc_id: [x.item_id for x in r.leaks] for r in benchmark_leaks.find_leaks(given, benchmark).collect()}

@@ -169,10 +169,12 @@ def test_forward_sums_all_segmentations():
 
 
 def test_shards_move_only_to_the_new_one(spark):
-    docs = spark.range(5000).select(F.when(F.col("id") % 7 > 0, F.col("id")).alias("doc_id"), F.lit(1).alias("slot"))
+    docs = spark.range(5000).select(F.when(F.col("id") % 7 > 0, F.col("id")).alias("doc_id"), F.lit(1).alias("slot"),
+                                    F.lit("x").alias("_record"), F.lit("y").alias("base"))
     rows = shards.assign_shards(docs, "doc_id", [1.0, 1.0, 2.0, 0.0]).withColumn(
         "grown", shards.rendezvous_shard(F.col("doc_id"), [1.0, 1.0, 2.0, 0.0, 1.0])).collect()
     slots = {}
+    assert {(r["_record"], r["base"]) for r in rows} == {("x", "y")}
     for r in rows:
         slots.setdefault(r.shard, []).append(r.slot)
         assert r.grown in (r.shard, 4)
@@ -234,12 +236,15 @@ def test_near_duplicates_equal_brute_force(spark, odd_docs):
             if group[j] is None:
                 group[j] = i
                 stack += linked[j]
-    # Small nodes make the join split and compare in blocks.
-    for rules in (near_duplicates.JoinRules(), near_duplicates.JoinRules(node_size=4, recall=0.99999)):
+    # Small nodes make the join split and compare in blocks, whether few documents or few runs fit in.
+    for rules in (near_duplicates.JoinRules(), near_duplicates.JoinRules(node_size=4, recall=0.99999),
+                  near_duplicates.JoinRules(node_runs=500, recall=0.99999)):
         got = {r.doc_id: r for r in near_duplicates.near_duplicates(frame(spark, rows), rules).collect()}
         assert {i: r.n_links for i, r in got.items()} == {i: len(v) for i, v in linked.items()}
         assert {i: r.class_id for i, r in got.items()} == group
-    kept = near_duplicates.keep_one_of_each(odd_docs.union(odd_docs.where("doc_id IS NULL")))
+    repeated = odd_docs.union(odd_docs.where("doc_id IS NULL")).withColumns({"_key": F.lit(1), "_doc": F.lit("x")})
+    kept = near_duplicates.keep_one_of_each(repeated)
+    assert kept.columns == repeated.columns
     assert sorted(str(r.doc_id) for r in kept.collect()) == sorted(map(str, [0, 1, 2, 3, 4, 5, 6, 7, 8, None]))
 
 
