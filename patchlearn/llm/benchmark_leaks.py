@@ -11,13 +11,17 @@ item. What remains is scored exactly, and items above the threshold are
 checked word for word: the question and the answer must both be there. Long
 parts are compared by their five-word runs. One changed word breaks five runs,
 so short parts are compared by their single words, each at its place.
+
+Ordinary text may contain a short item by chance. How likely that is depends on
+the item's words: each carries as many bits as it is rare in the documents, and
+a match counts once the words found carry enough of them.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from patchlearn.llm.words import WordCache, chunks, replace_columns, schema_with, text_slices
+from patchlearn.llm.words import CACHED_WORDS, WordCache, chunks, replace_columns, schema_with, text_slices
 from patchlearn.session import table_path, write_table
 
 K1, B = 1.2, 0.75
@@ -38,6 +42,8 @@ SHINGLE = 5
 LONG_PART = 3 * SHINGLE - 1
 # Items indexed at once. A larger benchmark is searched part by part.
 ITEMS_PER_PART = 2_000
+# In word frequencies, each benchmark word counts as found once in so many words of other text.
+PRIOR_WORDS = 10_000
 _EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 
 LEAK = (T.StructType().add("item_id", "long").add("score", "double")
@@ -51,19 +57,22 @@ class LeakRules:
     """``min_score``: BM25 share of the item's own score that a passage needs.
     ``min_overlap``: share of the question, and of the answer, that must be
     found: of the five-word runs, or of the words in parts under 14 words. An
-    item without an answer of two words or more is one part. Items under
-    ``min_words`` words must be found word for word, as ordinary text contains
-    much of them; those under five words that are no question with an answer are
-    ignored, as ordinary text contains them whole."""
+    item without an answer of two words or more is one part. ``min_bits``: what
+    the words of a copy must carry when it is word for word; a word that makes up
+    a thousandth of all text carries ten bits. ``changed_bits``: what the words
+    found must carry in any other copy. Items of fewer than ``min_bits``, such as
+    mere phrases, are part of ordinary text and never found."""
 
     min_score: float = 0.6
     min_overlap: float = 0.5
-    min_words: int = 8
+    min_bits: float = 40.0
+    changed_bits: float = 80.0
 
 
 def plain_word(chunk: str) -> str:
     """A word in lower case without punctuation around it; empty for bare punctuation."""
-    return _EDGES.sub("", chunk.lower())
+    word = chunk.lower()
+    return word if word.isalnum() else _EDGES.sub("", word)
 
 
 def split_item(text: str) -> tuple[list[str], int]:
@@ -100,14 +109,21 @@ def _overlap(near: list[int], words: list[int], begin: int, end: int) -> float:
 class ItemIndex:
     """Inverted index of benchmark items: blocks of items with each term's highest share."""
 
-    def __init__(self, items: list[tuple[int, str]], rules: LeakRules):
-        self.rules = rules
-        parsed = [(i, *split_item(text)) for i, text in items]
-        parsed = [p for p in parsed if len(p[1]) >= min(SHINGLE, rules.min_words) or 0 < p[2] < len(p[1])]
+    def __init__(self, items: list[tuple[int, str]], rules: LeakRules, counts: Mapping[str, int] | None = None):
+        """``counts``: how often each word of the items is in the documents; under "", the number of all words."""
+        self.rules, counts = rules, counts or {}
+        everything = counts.get("", 0) + PRIOR_WORDS
+
+        def bits(words: list[str]) -> float:
+            return sum(np.log2(everything / (counts.get(w, 0) + 1)) for w in words)
+
+        parsed = [p for p in ((i, *split_item(text)) for i, text in items) if bits(p[1]) >= rules.min_bits]
         self.terms: dict[str, int] = {}
         self.items = [(i, [self.terms.setdefault(w, len(self.terms)) for w in words], answer)
                       for i, words, answer in parsed]
         self.parts = [self._parts(len(words), answer) for _, words, answer in self.items]
+        self.bits = [(bits(words), *[bits(words[a:b]) for a, b in parts])
+                     for (_, words, _), parts in zip(parsed, self.parts)]
         # Long items are indexed by pieces of HALF words, so that a passage can hold a piece whole.
         self.pieces = [(n, Counter(words[a:a + HALF])) for n, (_, words, _) in enumerate(self.items)
                        for a in range(0, max(1, len(words) - HALF // 2), HALF)]
@@ -193,11 +209,12 @@ class ItemIndex:
     def _verify(self, terms: np.ndarray, start: int, n: int, score: float, found: dict[int, dict]) -> None:
         item, words, _ = self.items[n]
         near = terms[max(0, start - len(words)):start + 2 * HALF + len(words)].tolist()
-        if len(words) < self.rules.min_words:
-            question = answer = float(any(near[k:k + len(words)] == words for k in range(len(near))))
-        else:
-            question, answer = (_overlap(near, words, *part) for part in self.parts[n])
-        if min(question, answer) >= self.rules.min_overlap:
+        question, answer = (_overlap(near, words, *part) for part in self.parts[n])
+        if min(question, answer) < self.rules.min_overlap:
+            return
+        whole, of_question, of_answer = self.bits[n]
+        carried = whole * (question * of_question + answer * of_answer) / (of_question + of_answer)
+        if carried >= self.rules.changed_bits or any(near[k:k + len(words)] == words for k in range(len(near))):
             old = found.get(n)
             if old is None or (old["question_overlap"] + old["answer_overlap"], old["score"]) < (question + answer, score):
                 found[n] = {"item_id": item, "score": score, "question_overlap": question, "answer_overlap": answer}
@@ -210,21 +227,22 @@ def find_leaks(
 
     Each leak has the item's id, the best passage's score and the overlaps.
     Null and empty texts, and an empty benchmark, give empty lists. Null items
-    and mere phrases are ignored; repeated items are found once each. The index is
+    and mere phrases are ignored; repeated items are found once each. The documents
+    are read twice: first to count the benchmark's words in them. The index is
     shared with all tasks in parts of about 2,000 items, so its size does not
-    depend on the benchmark's; each part reads the documents once more, in
-    tasks of its own.
+    depend on the benchmark's; each part reads the documents anew, in tasks of
+    its own.
     """
     keep, schema = schema_with(docs, {"leaks": T.ArrayType(LEAK)})
     items = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("long"), "text")
     parts = max(1, -(-items.count() // ITEMS_PER_PART))
     if parts == 1:
-        return docs.mapInArrow(_searcher(items, keep, rules, text_col), schema)
+        return docs.mapInArrow(_searcher(docs, items, keep, rules, text_col), schema)
     # Each part finds the few texts with leaks, and every document looks its text up among them.
     text, found = docs.select(text_col), None
     for part in range(parts):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        leaky = text.mapInArrow(_searcher(own, [text_col], rules, text_col), T.StructType(
+        leaky = text.mapInArrow(_searcher(text, own, [text_col], rules, text_col), T.StructType(
             [text.schema[text_col], schema["leaks"]])).where(F.size("leaks") > 0)
         hits = write_table(leaky.select(F.sha2(text_col, 256).alias("_digest"), "leaks").distinct(),
                            table_path(docs.sparkSession, "leaky-texts"))
@@ -235,12 +253,45 @@ def find_leaks(
         *[docs[c] for c in keep], F.coalesce(by_text["_leaks"], none).alias("leaks"))
 
 
-def _searcher(items: DataFrame, keep: list[str], rules: LeakRules, text_col: str):
+def count_words(docs: DataFrame, words: set[str], text_col: str) -> dict[str, int]:
+    """How often each of ``words`` is in the documents; under "", the number of all their words.
+
+    Punctuation that stands alone counts as a word of the documents.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(sorted(words))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, seen = Counter({"": 0}), Counter()
+
+        def settle() -> None:
+            for chunk, n in seen.items():
+                if (word := plain_word(chunk)) in wanted:
+                    counts[word] += n
+            counts[""] += seen.total()
+            seen.clear()
+
+        wanted = set(shared.value)
+        for batch in text_slices(batches, text_col):
+            for text in batch.column(text_col).to_pylist():
+                seen.update(chunks(text or ""))
+            if len(seen) > CACHED_WORDS:
+                settle()
+        settle()
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], names=["word", "n"])
+
+    rows = docs.select(text_col).mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return {r.word: r.n for r in rows.collect()}
+
+
+def _searcher(docs: DataFrame, items: DataFrame, keep: list[str], rules: LeakRules, text_col: str):
     """Adds to batches of documents the leaks of ``items``, which reach the tasks as one index."""
-    shared = items.sparkSession.sparkContext.broadcast(sorted(items.collect(), key=lambda r: (r[0] is None, r)))
+    given = [tuple(r) for r in sorted(items.collect(), key=lambda r: (r[0] is None, r))]
+    counts = count_words(docs, {w for _, text in given for w in split_item(text)[0]}, text_col) if given else {}
+    shared = items.sparkSession.sparkContext.broadcast((given, counts))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = ItemIndex([tuple(r) for r in shared.value], rules)
+        index = ItemIndex(shared.value[0], rules, shared.value[1])
         for batch in text_slices(batches, text_col):
             leaks = index.search(batch.column(text_col).to_pylist())
             yield replace_columns(batch, keep, {"leaks": pa.array(leaks, LEAKS)})

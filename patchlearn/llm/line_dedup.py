@@ -6,9 +6,9 @@ HyperLogLog sketch per line estimates it and merges across tasks, whatever
 the number of pages. Lines whose estimate is close to the limit are counted
 exactly before anything is removed.
 
-Short lines may be ordinary sentences, which reach many sites by chance. A menu
-is also on many pages of each site, so short lines need more sites and a share
-of those sites' texts.
+One rule holds for lines of every length, as menus are short and notices long.
+A one-word sentence that many sites use goes like a menu entry of one word:
+nothing in the line tells them apart.
 
 Everything here is DataFrame expressions; lines travel as hashes.
 """
@@ -24,9 +24,6 @@ from patchlearn.session import table_path, write_table
 SKETCH_BITS = 12
 # Estimates within this share of the limit (about six standard errors) are checked exactly.
 NEAR_SHARE = 0.1
-# Short lines need so many times the sites, and this share of the texts of the sites that have them.
-SHORT_SITES = 1.5
-SHORT_TEXTS = 0.01
 
 
 def _row_key() -> list:
@@ -45,49 +42,36 @@ def hashed_lines(docs: DataFrame, site_col: str) -> DataFrame:
              F.when(judged, F.char_length(line)).alias("_size"))
 
 
-def widespread_lines(lines: DataFrame, min_sites: int, min_chars: int) -> DataFrame:
+def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     """The lines found at ``min_sites`` distinct sites or more: ``_hash``, ``_size``, and the
-    least document id that has the line, ``_first``. Lines under ``min_chars`` characters
-    must pass the stricter test for short lines."""
-    spark, key = lines.sparkSession, ["_hash", "_size"]
-    short = F.col("_size") < min_chars
-    needed = F.when(short, SHORT_SITES * min_sites).otherwise(min_sites)
+    least document id that has the line, ``_first``."""
+    key = ["_hash", "_size"]
     estimated = lines.where("_hash IS NOT NULL").groupBy(*key).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("_site", F.lit(SKETCH_BITS))).alias("_sites"),
         F.min("_doc").alias("_first"))
-    margin = F.greatest(F.lit(1.0), NEAR_SHARE * needed)
-    candidates = write_table(estimated.where(F.col("_sites") >= needed - margin), table_path(spark, "line-spread"))
-    sure = ~short & (F.col("_sites") > needed + margin)
-    # Every text has one first line.
-    sites = write_table(lines.where("_pos = 0").groupBy("_site").agg(F.count_distinct("_text").alias("_texts")),
-                        table_path(spark, "site-texts"))
+    margin = max(1.0, NEAR_SHARE * min_sites)
+    candidates = write_table(estimated.where(F.col("_sites") >= min_sites - margin),
+                             table_path(lines.sparkSession, "line-spread"))
+    sure = F.col("_sites") > min_sites + margin
     exact = (
         lines.join(candidates.where(~sure).select(*key), key, "left_semi")
-        .groupBy(*key, "_site").agg(F.count_distinct(F.when(short, F.col("_text"))).alias("_with"))
-        .join(sites, "_site").groupBy(*key)
-        .agg(F.count("*").alias("_exact"), F.sum("_with").alias("_with"), F.sum("_texts").alias("_texts"))
-        .where((F.col("_exact") >= needed) & (~short | (F.col("_with") >= SHORT_TEXTS * F.col("_texts")))))
+        .groupBy(*key).agg(F.count_distinct("_site").alias("_exact")).where(F.col("_exact") >= min_sites))
     return candidates.where(sure).select(*key, "_first").union(
         candidates.where(~sure).join(exact, key, "left_semi").select(*key, "_first"))
 
 
-def remove_boilerplate(
-    docs: DataFrame, site_col: str = "source", min_sites: int = 10, min_chars: int = 16
-) -> DataFrame:
+def remove_boilerplate(docs: DataFrame, site_col: str = "source", min_sites: int = 10) -> DataFrame:
     """Remove from ``text`` the lines that ``min_sites`` distinct sites or more carry.
 
     The document with the least id keeps the line, so no text is lost
     altogether. Adds ``n_removed_lines``; other columns stay as they are.
     Lines are compared without surrounding spaces; blank ones always stay.
-    Lines under ``min_chars`` characters go only if half as many sites again
-    carry them, on at least 1 % of those sites' distinct texts; on sites with few
-    texts the number of sites decides. Null sites count as one site. Null and empty texts
-    stay as they are. Documents without an id keep a line only if no document
+    Null sites count as one site. Null and empty texts stay as they are. Documents without an id keep a line only if no document
     with an id has it.
     """
     spark = docs.sparkSession
     lines = write_table(hashed_lines(docs, site_col), table_path(spark, "lines"))
-    boilerplate = widespread_lines(lines, min_sites, min_chars)
+    boilerplate = widespread_lines(lines, min_sites)
     drop = F.col("_first").isNotNull() & ~F.col("_doc").eqNullSafe(F.col("_first"))
     # Repeated rows have the same positions and flags, which the set holds once.
     flags = (

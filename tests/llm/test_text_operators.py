@@ -198,24 +198,30 @@ def test_chats_read_back(spark):
 
 def test_boilerplate_lines(spark, odd_docs):
     line, own = "Subscribe to our newsletter", "This line stands on one page only"
-    docs = frame(spark, [(i, f"{own} {i}\n {line}\nshort", None, f"site{i % 6}") for i in range(12)]
+    docs = frame(spark, [(i, f"{own} {i}\n {line}\nLog in", None, f"site{i % 6}") for i in range(12)]
                  + [(20 + i, f"seen at four sites only, often\n{i} and a text", None, f"site{i % 4}") for i in range(40)])
     got = {r.doc_id: r for r in line_dedup.remove_boilerplate(docs, min_sites=5).collect()}
-    assert got[0].text == f"{own} 0\n {line}\nshort" and got[0].n_removed_lines == 0
-    assert all(got[i].text == f"{own} {i}\nshort" and got[i].n_removed_lines == 1 for i in range(1, 12))
+    assert got[0].text == f"{own} 0\n {line}\nLog in" and got[0].n_removed_lines == 0
+    assert all(got[i].text == f"{own} {i}" and got[i].n_removed_lines == 2 for i in range(1, 12))
     assert all(got[i].n_removed_lines == 0 for i in range(20, 60))
-    same = line_dedup.remove_boilerplate(odd_docs, min_sites=2, min_chars=1).select(odd_docs.columns)
+    same = line_dedup.remove_boilerplate(odd_docs, min_sites=2).select(odd_docs.columns)
     assert same.exceptAll(odd_docs).isEmpty() and same.count() == odd_docs.count()
 
 
-def test_short_boilerplate_lines(spark):
-    """Menu lines go however short they are; a short sentence that many sites use now and then stays."""
-    docs = frame(spark, [(i, f"Page {i} of its site\n" + ("Log in" if i % 4 else "Yes." if i < 64 else ""),
-                          None, f"site{i // 4 % 8}") for i in range(8000)])
+def test_boilerplate_equals_counting_sites(spark):
+    """Lines of every length go from the same number of sites on, however many texts of a site have them."""
+    rng = random.Random(10)
+    lines = ["x" * size for size in (1, 2, 3, 6, 14, 15, 16, 17, 40, 3000)] + ["Yes.", "Log in", "中文", "🙂"]
+    sites = {line: rng.sample(range(14), k) for line, k in zip(lines, [4, 5, 6, 9, 14] * 3)}
+    given = [(f"site{s}", line) for line in lines for s in sites[line] for _ in range(rng.choice([1, 1, 30]))]
+    rng.shuffle(given)
+    docs = frame(spark, [(i, f"Page {i}\n\t{line} \n\n{line}", None, site) for i, (site, line) in enumerate(given)])
+    first = {line: min(i for i, (_, own) in enumerate(given) if own == line) for line in lines}
     got = {r.doc_id: r for r in line_dedup.remove_boilerplate(docs, min_sites=5).collect()}
-    assert got[1].text.endswith("Log in") and not got[1].n_removed_lines
-    assert all(r.text == f"Page {i} of its site" and r.n_removed_lines == 1 for i, r in got.items() if i % 4 and i > 1)
-    assert all(r.n_removed_lines == 0 for i, r in got.items() if i % 4 == 0)
+    for i, (_, line) in enumerate(given):
+        gone = len(sites[line]) >= 5 and i != first[line]
+        assert got[i].text == (f"Page {i}\n" if gone else f"Page {i}\n\t{line} \n\n{line}")
+        assert got[i].n_removed_lines == 2 * gone
 
 
 def test_near_duplicates_equal_brute_force(spark, odd_docs):
@@ -286,6 +292,32 @@ def test_short_items_are_found_word_for_word():
     assert [[x["item_id"] for x in found] for found in index.search(texts)] == [[0], [], [1], []]
 
 
+def test_rare_words_decide_about_short_items():
+    """A copy counts by what its words carry, not by how many there are."""
+    common, rare = [f"c{k}" for k in range(12)], [f"r{k}" for k in range(12)]
+    # Common words make up a 64th of all text each (six bits), rare ones a 2^20th (20 bits).
+    counts = {"": 2**24 - benchmark_leaks.PRIOR_WORDS, **dict.fromkeys(common, 2**18 - 1), **dict.fromkeys(rare, 15)}
+
+    def found(item, text):
+        index = benchmark_leaks.ItemIndex([(0, " ".join(item))], benchmark_leaks.LeakRules(), counts)
+        return index.search([f"some text {' '.join(text)} and more"]) != [[]]
+
+    for size in range(1, 13):
+        assert found(common[:size], common[:size]) == (6 * size >= 40)
+        assert found(rare[:size], rare[:size]) == (20 * size >= 40)
+        if size > 2:
+            assert found(rare[:size], [*rare[:size - 2], "changed", rare[size - 1]]) == (20 * (size - 1) >= 80)
+            assert not found(common[:size], [*common[:size - 2], "changed", common[size - 1]])
+
+
+def test_word_counts_cover_all_documents(spark, odd_docs):
+    got = benchmark_leaks.count_words(odd_docs, {"same", "here", "id", "absent"}, "text")
+    texts = [r.text or "" for r in odd_docs.collect()]
+    every = [w for t in texts for w in benchmark_leaks.chunks(t)]
+    assert got == {"": len(every), "same": 2, "here": 2, "id": 1}
+    assert benchmark_leaks.count_words(odd_docs.where("false"), {"same"}, "text").get("", 0) == 0
+
+
 def test_pipeline_on_given_tables(spark, sf0001):
     pipeline = pytest.importorskip("corpus_pipeline")
     given = spark.read.parquet(os.path.join(sf0001, "documents.parquet"))
