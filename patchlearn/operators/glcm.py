@@ -5,17 +5,19 @@ to grey levels, neighbouring pixels at a fixed offset form pairs, each pair
 is counted in both orders (a symmetric matrix), and texture measures are
 moments of the normalised matrix p = count / total.
 
-Copies of a pixel collapse in a map-side combined aggregate; the pixels are
-then hash-partitioned by patch once, neighbours are found by windows along
-each direction, and cell counts and the sums over the cells of each patch run
-in the partitions that exchange produced, with no further shuffle. Second moments are
-formed from integer sums, so variance and correlation are exact for a flat
-patch.
+The pixels of a patch are gathered as a set of packed numbers, which combines
+map-side, so copies collapse before the one shuffle and a patch crosses it in
+eight bytes a pixel. Neighbours and cell counts are then found inside each
+patch's own row, many patches at a time, with nothing left to sort or shuffle.
+Second moments are formed from integer sums, so variance and correlation are
+exact for a flat patch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Grey level of an 8-bit intensity: floor(v / 32), eight levels 0..7.
@@ -24,104 +26,88 @@ LEVEL_WIDTH = 32
 HORIZONTAL = [(0, 1)]
 FOUR_DIRECTIONS = [(0, 1), (1, 1), (1, 0), (1, -1)]
 
+# Sums over the cells (i, j) of one direction's symmetric matrix, n pixel pairs in each.
+CELL_SUMS = {"direction": "int", "t": "bigint", "contrast": "bigint", "dissim": "bigint", "homog": "double",
+             "sq": "bigint", "nlogn": "double", "a": "bigint", "b": "bigint", "c": "bigint"}
+CELL_TYPES = [(name, {"int": pa.int32(), "bigint": pa.int64(), "double": pa.float64()}[kind])
+              for name, kind in CELL_SUMS.items()]
 
-def pixel_positions(pixels: DataFrame) -> DataFrame:
-    """One row per (patch, y, x): copies of a pixel row count once.
-
-    A map-side combined aggregate, so even a patch delivered many times sends
-    one row per position and partition through the shuffle. Adds ``rows``,
-    the rows delivered for the position, copies included.
-    """
-    return pixels.groupBy("patch_id", "y", "x").agg(
-        F.max("scene_id").alias("scene_id"),
-        F.max("intensity").alias("intensity"),
-        F.count(F.lit(1)).alias("rows"),
-    )
 
+def packed_pixel(width: int = LEVEL_WIDTH) -> Column:
+    """y, x and grey level in one BIGINT (24, 24 and 16 bits); null for a pixel without intensity."""
+    level = F.floor(F.col("intensity") / width)
+    y, x = F.col("y").cast("bigint"), F.col("x").cast("bigint")
+    return (y * 2**24 + x + 2**23) * 2**16 + level + 2**15
 
-def grey_levels(positions: DataFrame, width: int = LEVEL_WIDTH) -> DataFrame:
-    """Non-null pixels with their grey level ``g``, hash-partitioned by patch.
 
-    This is the one exchange keyed by patch: the neighbour windows, cell
-    counts and per-patch sums that follow are all keyed by patch first and
-    run inside these partitions. After copies are removed a patch holds at
-    most one row per position, so no single patch can overload a partition.
-    """
-    return positions.where(F.col("intensity").isNotNull()).select(
-        "patch_id", "scene_id", F.col("y").cast("int").alias("y"), F.col("x").cast("int").alias("x"),
-        F.floor(F.col("intensity") / width).cast("int").alias("g"),
-    ).repartition("patch_id")
+def patch_pixel_sets(pixels: DataFrame) -> DataFrame:
+    """One row per patch: its scene and the set of its packed pixels."""
+    return pixels.groupBy("patch_id").agg(
+        F.max("scene_id").alias("scene_id"), F.collect_set(packed_pixel()).alias("_pixels"))
 
 
-def neighbour_pairs(levels: DataFrame, offsets: list[tuple[int, int]]) -> DataFrame:
-    """Pairs (y, x)-(y+dy, x+dx) with both pixels present: direction, i, j.
+def cell_sums(patches: pa.Array, offsets: list[tuple[int, int]]) -> pa.Array:
+    """``CELL_SUMS`` of each direction with a pair, for every patch (a list of packed pixels).
 
-    Pixels on one line of direction (dy, dx) share ``dy * x - dx * y``; in
-    (y, x) order the next pixel on that line is the neighbour exactly when it
-    sits at (y + dy, x + dx). Each direction is one window partitioned by patch
-    and line, so pairing needs no join and no further exchange.
+    Each pixel gets a number that rises by patch, y and x, so its neighbour at an
+    offset has a known number and is found by binary search. Where copies of a
+    pixel differ, the highest level counts.
     """
-    nexts = []
+    packed = patches.flatten().to_numpy()
+    patch = np.repeat(np.arange(len(patches)), patches.value_lengths().to_numpy(zero_copy_only=False))
+    level, place = (packed & 0xFFFF) - 2**15, packed >> 16
+    y, x = place >> 24, place & 0xFFFFFF
+    if not len(packed):
+        return pa.array([[]] * len(patches), pa.list_(pa.struct(CELL_TYPES)))
+    y, x, low = y - y.min(), x - x.min(), level.min()
+    # Numbers are left free at the edges, so that no neighbour is met across them.
+    reach = max(max(abs(dy), abs(dx)) for dy, dx in offsets)
+    rows, columns, levels = y.max() + 1 + reach, x.max() + 1 + reach, level.max() - low + 1
+    number = (patch * rows + y) * columns + x
+    order = np.lexsort((level, number))
+    order = order[np.append(np.diff(number[order]) != 0, True)]
+    number, patch, level = number[order], patch[order], level[order] - low
+    cells = []
     for d, (dy, dx) in enumerate(offsets):
-        line = Window.partitionBy("patch_id", F.lit(dy) * F.col("x") - F.lit(dx) * F.col("y")) \
-            .orderBy("y", "x")
-        nxt = F.lead(F.struct("y", "x", "g")).over(line)
-        is_pair = (nxt["y"] == F.col("y") + dy) & (nxt["x"] == F.col("x") + dx)
-        nexts.append(F.struct(F.lit(d).alias("direction"), F.col("g").alias("i"),
-                              F.when(is_pair, nxt["g"]).alias("j")).alias(f"_d{d}"))
-    with_next = levels.select("patch_id", "scene_id", *nexts)
-    pairs = with_next.select(
-        "patch_id", "scene_id",
-        F.explode(F.array(*[F.col(f"_d{d}") for d in range(len(offsets))])).alias("_p"))
-    return pairs.where(F.col("_p.j").isNotNull()).select(
-        "patch_id", "scene_id", F.col("_p.direction").alias("direction"),
-        F.col("_p.i").alias("i"), F.col("_p.j").alias("j"))
-
-
-def cooccurrence_cells(pairs: DataFrame) -> DataFrame:
-    """Symmetric co-occurrence counts: patch, direction, i, j, n."""
-    both = F.explode(F.array(
-        F.struct(F.col("i").alias("i"), F.col("j").alias("j")),
-        F.struct(F.col("j").alias("i"), F.col("i").alias("j")),
-    ))
-    return pairs.select("patch_id", "scene_id", "direction", both.alias("_c")).groupBy(
-        "patch_id", "scene_id", "direction", F.col("_c.i").alias("i"), F.col("_c.j").alias("j")
-    ).agg(F.count(F.lit(1)).alias("n"))
-
-
-def texture_measures(cells: DataFrame) -> DataFrame:
-    """Texture measures per patch and direction from the symmetric cell counts."""
-    n = F.col("n")
-    i, j = F.col("i"), F.col("j")
-    d2 = (i - j) * (i - j)
-    sums = cells.groupBy("patch_id", "scene_id", "direction").agg(
-        F.sum(n).alias("_t"),
-        F.sum(n * d2).alias("_contrast"),
-        F.sum(n * F.abs(i - j)).alias("_dissim"),
-        F.sum(n / (d2 + 1.0)).alias("_homog"),
-        F.sum(n * n).alias("_sq"),
-        F.sum(n * F.log(n)).alias("_nlogn"),
-        F.sum(n * i).alias("_a"),
-        F.sum(n * i * i).alias("_b"),
-        F.sum(n * i * j).alias("_c"),
-    )
-    t = F.col("_t").cast("double")
-    var_num = (F.col("_b") * F.col("_t") - F.col("_a") * F.col("_a")).cast("double")
-    cov_num = (F.col("_c") * F.col("_t") - F.col("_a") * F.col("_a")).cast("double")
+        wanted = number + dy * columns + dx
+        at = np.minimum(np.searchsorted(number, wanted), len(number) - 1)
+        pair = number[at] == wanted
+        i, j, matrix = level[pair], level[at[pair]], patch[pair] * len(offsets) + d
+        cells += [(matrix * levels + i) * levels + j, (matrix * levels + j) * levels + i]
+    cell, n = np.unique(np.concatenate(cells), return_counts=True)
+    matrix, of = np.unique(cell // levels**2, return_inverse=True)
+    i, j = cell // levels % levels + low, cell % levels + low
+    d2 = (i - j) ** 2
+
+    def total(values: np.ndarray, kind: type = np.int64) -> np.ndarray:
+        return np.bincount(of, values, len(matrix)).astype(kind)
+
+    sums = [(matrix % len(offsets)).astype(np.int32), total(n), total(n * d2), total(n * abs(i - j)),
+            total(n / (d2 + 1.0), float), total(n * n), total(n * np.log(n), float),
+            total(n * i), total(n * i * i), total(n * i * j)]
+    ends = np.searchsorted(matrix, np.arange(len(patches) + 1) * len(offsets)).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays([pa.array(s) for s in sums], list(CELL_SUMS)))
+
+
+def texture_measures(sums: DataFrame) -> DataFrame:
+    """Texture measures per patch and direction from the sums over its cells."""
+    t = F.col("t").cast("double")
+    var_num = (F.col("b") * F.col("t") - F.col("a") * F.col("a")).cast("double")
+    cov_num = (F.col("c") * F.col("t") - F.col("a") * F.col("a")).cast("double")
     # -sum (n/T) ln(n/T) = ln T - sum(n ln n) / T: plain sums, no per-cell lists.
-    entropy = F.log(t) - F.col("_nlogn") / t
+    entropy = F.log(t) - F.col("nlogn") / t
     return sums.select(
         "patch_id",
         "scene_id",
         "direction",
-        (F.col("_t") / 2).cast("bigint").alias("pair_count"),
-        (F.col("_contrast") / t).alias("contrast"),
-        (F.col("_dissim") / t).alias("dissimilarity"),
-        (F.col("_homog") / t).alias("homogeneity"),
-        (F.col("_sq") / (t * t)).alias("asm"),
-        F.sqrt(F.col("_sq") / (t * t)).alias("energy"),
+        (F.col("t") / 2).cast("bigint").alias("pair_count"),
+        (F.col("contrast") / t).alias("contrast"),
+        (F.col("dissim") / t).alias("dissimilarity"),
+        (F.col("homog") / t).alias("homogeneity"),
+        (F.col("sq") / (t * t)).alias("asm"),
+        F.sqrt(F.col("sq") / (t * t)).alias("energy"),
         entropy.alias("entropy"),
-        (F.col("_a") / t).alias("glcm_mean"),
+        (F.col("a") / t).alias("glcm_mean"),
         (var_num / (t * t)).alias("glcm_variance"),
         F.when(var_num == 0, F.lit(1.0)).otherwise(cov_num / var_num).alias("correlation"),
     )
@@ -129,5 +115,8 @@ def texture_measures(cells: DataFrame) -> DataFrame:
 
 def patch_textures(pixels: DataFrame, offsets: list[tuple[int, int]] = HORIZONTAL) -> DataFrame:
     """Texture measures per patch and direction, with the patch's scene."""
-    levels = grey_levels(pixel_positions(pixels))
-    return texture_measures(cooccurrence_cells(neighbour_pairs(levels, offsets)))
+    def sums_of(patches: pa.Array) -> pa.Array:
+        return cell_sums(patches, offsets)
+
+    sums = F.arrow_udf(sums_of, f"array<struct<{','.join(f'{n}:{k}' for n, k in CELL_SUMS.items())}>>")
+    return texture_measures(patch_pixel_sets(pixels).select("patch_id", "scene_id", F.inline(sums("_pixels"))))

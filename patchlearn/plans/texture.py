@@ -80,8 +80,7 @@ def pixel_patch_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.sum("rows") - F.sum("distinct_rows")).alias("repeated_rows"),
         F.count_distinct("y").alias("rows_present"),
     )
-    pairs = glcm.neighbour_pairs(glcm.grey_levels(per_position), glcm.HORIZONTAL).groupBy(
-        "patch_id").agg(F.count(F.lit(1)).alias("usable_pairs"))
+    pairs = glcm.patch_textures(pixels).select("patch_id", F.col("pair_count").alias("usable_pairs"))
     return per_patch.join(pairs, "patch_id", "left").select(
         "patch_id", "scene_id", "positions", "null_pixels", "repeated_rows", "rows_present",
         ((F.col("positions") == 64) & (F.col("null_pixels") == 0)).alias("complete"),

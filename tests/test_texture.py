@@ -77,3 +77,18 @@ def test_pixel_classifiers_cover_all_patches(spark, sf001):
     patches = texture.glcm_features(spark, sf001).groupBy("scene_id").count().collect()
     shares = texture.pixel_scene_classification(spark, sf001).groupBy("scene_id").agg({"count": "sum"}).collect()
     assert sorted(map(tuple, patches)) == sorted(map(tuple, shares))
+
+
+def test_pixels_are_not_sorted(spark, sf0001):
+    """Sorting pixel rows spills many times their size on large tables."""
+    plan = glcm.patch_textures(texture.read_pixels(spark, sf0001), glcm.FOUR_DIRECTIONS)._jdf.queryExecution().toString()
+    assert "Window" not in plan and plan.count("Exchange") <= 2
+
+
+def test_differing_copies_and_far_pixels(spark):
+    """The highest level of a pixel counts; row ends are not neighbours of the next row or patch."""
+    rows = [(1, 5, 0, 0, 10), (1, 5, 0, 0, 200), (1, 5, 0, 1, 40), (1, 5, 1, 0, None), (1, 5, 1, 7, 90),
+            (2, 6, 0, 0, 90), (3, 6, 0, 0, None), (4, 7, -3, 30000, 255), (4, 7, -3, 30001, 255)]
+    df = spark.createDataFrame(rows, "patch_id bigint, scene_id bigint, y smallint, x smallint, intensity smallint")
+    got = {(r["patch_id"], r["scene_id"], r["pair_count"], r["contrast"]) for r in glcm.patch_textures(df).collect()}
+    assert got == {(1, 5, 1, 25.0), (4, 7, 1, 0.0)}
