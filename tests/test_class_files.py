@@ -71,3 +71,9 @@ def test_batch_and_class_of_file(spark):
     df = spark.createDataFrame([("data/batch_1/x/road.csv",)], "p string")
     row = df.select(cf.batch_of_file(F.col("p")), cf.class_of_file(F.col("p"))).first()
     assert tuple(row) == ("data/batch_1/x", "road")
+
+
+def test_lines_are_split_once(spark, sf0001):
+    """A filter on ``reason`` must not copy the steps before it."""
+    valid = cf.valid_rows(cf.parse_class_lines(cf.read_class_lines(spark, sf0001)))
+    assert valid._jdf.queryExecution().optimizedPlan().toString().count("transform(split(") == 1

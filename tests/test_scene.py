@@ -128,3 +128,15 @@ def test_features_are_read_for_one_scene_only(spark, sf0001, capsys):
     patches = sp.read_scene_patches(spark, sf0001)
     sp.latest_patches(patches.where(F.col("scene_id") == 5)).explain("formatted")
     assert "EqualTo(scene_id,5)" in capsys.readouterr().out
+
+
+def test_many_tasks_write_the_scene_folders(spark, sf001, tmp_path):
+    """One task would write thousands of scenes one after another."""
+    spark.conf.set("spark.patchlearn.outputDir", str(tmp_path))
+    try:
+        rows = scene.all_scene_shares(spark, sf001).collect()
+    finally:
+        spark.conf.unset("spark.patchlearn.outputDir")
+    files = list(tmp_path.glob("all_scene_shares-*/scene_id=*/part-*.parquet"))
+    assert {int(f.parent.name.split("=")[1]) for f in files} == {r["scene_id"] for r in rows}
+    assert len({f.name.split("-")[1] for f in files}) > 1
