@@ -1,12 +1,13 @@
 """Cross-validation jobs over the labelled table with hash-assigned folds.
 
-The prepared table (labelled rows plus their fold) is persisted once for all
-fits. Naive Bayes folds come from a single grouped sum (fold k's model is the
+The prepared table (labelled rows, their fold and feature vector) is persisted
+once for all fits. Naive Bayes folds come from a single grouped sum (fold k's model is the
 totals minus fold k), so ten folds cost one pass. For MLlib models every fold
 fit (and refit) of every compared model runs in one pool of concurrent fits;
 each fold's held-out rows are scored by its own model. MLlib keeps its own copy
-of the training rows for each fit, so ``concurrent_fits`` bounds the memory a
-job needs: lower it when that many copies don't fit in the cluster.
+of the training rows for each fit, so many fits run at once over a small table
+and few over a large one, whose fits fill the cluster by themselves.
+``concurrent_fits`` sets another number.
 """
 
 from __future__ import annotations
@@ -29,7 +30,10 @@ from patchlearn.plans.scene import current_valid_patches, score_patches
 from patchlearn.plans.training import LabelledData, coverage_counts, load_labelled, union_all
 from patchlearn.session import materialize_small, table_path, write_table
 
+# Most fits that run at once, and the training rows they may hold for each core
+# (a forest of 50 trees keeps just under 1 kB a row).
 CONCURRENT_FITS = 16
+ROWS_PER_CORE = 1_500_000
 
 
 class Folds:
@@ -40,7 +44,8 @@ class Folds:
         self.folds = folds
         data = load_labelled(spark, data_dir)
         self.labels = data.labels
-        self.data = LabelledData(splits.kfold_assign(data.rows, folds=folds), data.labels).persist()
+        prepared = feat.assembler(output_col="feature_vector").transform(splits.kfold_assign(data.rows, folds=folds))
+        self.data = LabelledData(prepared, data.labels).persist()
         self.rows = self.data.rows
         self._check_coverage()
 
@@ -48,12 +53,19 @@ class Folds:
         """Stop before fitting when some fold's fitting rows lack a class."""
         parts = coverage_counts(self.rows, self.folds).where(
             F.col("part").endswith("_fit") & (F.col("rows") > 0))
-        present = parts.groupBy("part").agg(F.count_distinct("string_label").alias("k")).collect()
+        present = parts.groupBy("part").agg(
+            F.count_distinct("string_label").alias("k"), F.sum("rows").alias("rows")).collect()
         short = [r["part"] for r in present if r["k"] < len(self.labels)]
         if short or len(present) < self.folds:
             raise ValueError(f"fold fitting parts lack classes: {short or 'empty folds'}")
+        self.fit_rows = max(r["rows"] for r in present)
 
-    def predictions(self, spec: models.ModelSpec, concurrent_fits: int = CONCURRENT_FITS,
+    def fits_at_once(self) -> int:
+        """How many fits run together without their copies of the rows outgrowing memory."""
+        room = ROWS_PER_CORE * self.spark.sparkContext.defaultParallelism
+        return max(1, min(CONCURRENT_FITS, room // self.fit_rows))
+
+    def predictions(self, spec: models.ModelSpec, concurrent_fits: int | None = None,
                     extra: tuple[str, ...] = ()) -> DataFrame:
         """Out-of-fold predictions: line_id, fold, label, prediction and ``extra`` columns of the scores."""
         if spec.family == "naive_bayes":
@@ -65,7 +77,7 @@ class Folds:
         def fit_fold(k: int) -> models.FittedModel:
             return models.fit(spec, self.rows.where(F.col("fold") != k), self.labels)
 
-        with ThreadPoolExecutor(max_workers=concurrent_fits) as pool:
+        with ThreadPoolExecutor(max_workers=concurrent_fits or self.fits_at_once()) as pool:
             fitted = list(pool.map(fit_fold, range(self.folds)))
         parts = [
             m.transform(self.rows.where(F.col("fold") == k)).select(
@@ -113,7 +125,7 @@ def naive_bayes_cv_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         cv.close()
 
 
-def cv_fold_scores(spark: SparkSession, data_dir: str, concurrent_fits: int = CONCURRENT_FITS) -> DataFrame:
+def cv_fold_scores(spark: SparkSession, data_dir: str, concurrent_fits: int | None = None) -> DataFrame:
     """Accuracy of each standard classifier on every fold (logistic: 300 iterations)."""
     cv = Folds(spark, data_dir)
     try:
@@ -129,7 +141,7 @@ def cv_fold_scores(spark: SparkSession, data_dir: str, concurrent_fits: int = CO
 
 
 def compare_models(cv: Folds, specs: dict[str, models.ModelSpec], refit: bool = True,
-                   concurrent_fits: int = CONCURRENT_FITS) -> dict[str, dict]:
+                   concurrent_fits: int | None = None) -> dict[str, dict]:
     """Cross-validate several models at once.
 
     Every fold fit and refit of every model goes into one pool of concurrent
@@ -157,7 +169,7 @@ def compare_models(cv: Folds, specs: dict[str, models.ModelSpec], refit: bool =
         return start, time.perf_counter(), float(acc)
 
     jobs = {}
-    with ThreadPoolExecutor(max_workers=concurrent_fits) as pool:
+    with ThreadPoolExecutor(max_workers=concurrent_fits or cv.fits_at_once()) as pool:
         # Longest fits first, so they never wait behind short ones.
         order = sorted(specs, key=lambda n: specs[n].family != "logistic_regression")
         for name in order:
@@ -193,7 +205,7 @@ def compare_models(cv: Folds, specs: dict[str, models.ModelSpec], refit: bool =
 
 
 def cv_model_comparison(spark: SparkSession, data_dir: str, write: bool = True,
-                        concurrent_fits: int = CONCURRENT_FITS) -> DataFrame:
+                        concurrent_fits: int | None = None) -> DataFrame:
     """Out-of-fold accuracy, its spread, refit training accuracy and wall time per model."""
     cv = Folds(spark, data_dir)
     try:
@@ -216,7 +228,7 @@ def cv_model_comparison(spark: SparkSession, data_dir: str, write: bool = True,
         cv.close()
 
 
-def model_report_lines(spark: SparkSession, data_dir: str, concurrent_fits: int = CONCURRENT_FITS) -> DataFrame:
+def model_report_lines(spark: SparkSession, data_dir: str, concurrent_fits: int | None = None) -> DataFrame:
     """One printable line per model: refit accuracy and time, in the printed comparison format."""
     cmp = cv_model_comparison(spark, data_dir, write=False, concurrent_fits=concurrent_fits)
     names = F.create_map(*[x for k, v in config.DISPLAY_NAMES.items() for x in (F.lit(k), F.lit(v))])
@@ -229,7 +241,7 @@ def model_report_lines(spark: SparkSession, data_dir: str, concurrent_fits: int
 
 
 def out_of_fold_predictions(spark: SparkSession, data_dir: str,
-                            concurrent_fits: int = CONCURRENT_FITS) -> DataFrame:
+                            concurrent_fits: int | None = None) -> DataFrame:
     """Every labelled row predicted by the depth-10 tree of the fold that held it out."""
     cv = Folds(spark, data_dir)
     try:
@@ -244,7 +256,7 @@ def out_of_fold_predictions(spark: SparkSession, data_dir: str,
 
 
 def confidence_calibration(spark: SparkSession, data_dir: str,
-                           concurrent_fits: int = CONCURRENT_FITS) -> DataFrame:
+                           concurrent_fits: int | None = None) -> DataFrame:
     """What share of predictions is right at the final tree's confidence in each scene patch.
 
     The evidence, written as ``calibration_evidence``, is each labelled row's
@@ -258,7 +270,7 @@ def confidence_calibration(spark: SparkSession, data_dir: str,
             cv.predictions(models.ModelSpec("decision_tree"), concurrent_fits, ("top_probability",)).select(
                 "line_id", F.col("top_probability").alias("confidence"), (F.col("prediction") == F.col("label")).alias("correct")),
             table_path(spark, "calibration_evidence"))
-        tree = models.fit(models.ModelSpec("decision_tree"), cv.rows.drop("fold"), cv.labels)
+        tree = models.fit(models.ModelSpec("decision_tree"), cv.rows.drop("fold", "feature_vector"), cv.labels)
     calibration = fit_calibration(evidence)
     scored = score_patches(tree, current_valid_patches(spark, data_dir)).select(
         "patch_id", "scene_id", "predicted_label", "top_probability")
@@ -279,7 +291,7 @@ def read_candidates(spark: SparkSession, data_dir: str) -> list:
     return spark.read.parquet(table_in(data_dir, "model_candidates")).orderBy("candidate_id").collect()
 
 
-def param_grid_search(spark: SparkSession, data_dir: str, concurrent_fits: int = CONCURRENT_FITS) -> DataFrame:
+def param_grid_search(spark: SparkSession, data_dir: str, concurrent_fits: int | None = None) -> DataFrame:
     """Ten-fold mean and spread of out-of-fold accuracy for every listed setting."""
     candidates = read_candidates(spark, data_dir)
     cv = Folds(spark, data_dir)
@@ -296,7 +308,7 @@ def param_grid_search(spark: SparkSession, data_dir: str, concurrent_fits: int =
         cv.close()
 
 
-def best_model_selection(spark: SparkSession, data_dir: str, concurrent_fits: int = CONCURRENT_FITS) -> DataFrame:
+def best_model_selection(spark: SparkSession, data_dir: str, concurrent_fits: int | None = None) -> DataFrame:
     """The setting with the highest cross-validated accuracy (ties: smaller id).
 
     The grid has one row per listed setting (a small, fixed table), so the

@@ -193,3 +193,15 @@ def test_holdout_outputs_agree_with_each_other(spark, sf0001):
         mine = [r for r in preds if r["model"] == model]
         assert sum(r["prediction"] == r["label"] for r in mine) / len(mine) == pytest.approx(accuracy)
         assert all(1 / 5 - 1e-12 <= r["top_probability"] <= 1 + 1e-12 for r in mine)
+
+
+def test_fewer_fits_at_once_over_more_rows(spark, sf0001):
+    """Each fit keeps a copy of its rows, so a large table must not be fitted 16 times at once."""
+    with crossval.Folds(spark, sf0001) as cv:
+        assert "feature_vector" in cv.rows.columns
+        assert cv.fits_at_once() == crossval.CONCURRENT_FITS
+        cores = spark.sparkContext.defaultParallelism
+        cv.fit_rows = crossval.ROWS_PER_CORE * cores // 3
+        assert cv.fits_at_once() == 3
+        cv.fit_rows *= 100
+        assert cv.fits_at_once() == 1
