@@ -205,3 +205,19 @@ def test_fewer_fits_at_once_over_more_rows(spark, sf0001):
         assert cv.fits_at_once() == 3
         cv.fit_rows *= 100
         assert cv.fits_at_once() == 1
+
+
+def test_large_training_table_in_one_file_uses_all_cores(spark, tmp_path, monkeypatch):
+    """One file with one row group must not leave the parse and every fit to a single task."""
+    monkeypatch.setattr(training, "LINES_PER_PARTITION", 2_000)
+    cores = spark.sparkContext.defaultParallelism
+    n = cores * training.LINES_PER_PARTITION
+    # Training lines made up for this test.
+    spark.range(0, n, 1, 1).selectExpr(
+        "id AS line_id", "concat('made_up/', IF(id % 2 = 0, 'road', 'water'), '.csv') AS class_file",
+        "CAST(id AS INT) AS line_no", "concat(id % 97, ',1,1,1,1,1,1,1') AS line",
+        "timestamp'2026-01-01' AS loaded_at").write.parquet(str(tmp_path / "class_file_lines.parquet"))
+    rows = training.load_labelled(spark, str(tmp_path)).rows
+    sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id().alias("part")).count().collect()]
+    assert sum(sizes) == n and rows.select("line_id").distinct().count() == n
+    assert len(sizes) == cores and max(sizes) < 1.2 * n / cores
