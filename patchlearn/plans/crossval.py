@@ -2,7 +2,8 @@
 
 The prepared table (labelled rows, their fold and feature vector) is persisted
 once for all fits. Naive Bayes folds come from a single grouped sum (fold k's model is the
-totals minus fold k), so ten folds cost one pass. For MLlib models every fold
+totals minus fold k), so ten folds cost one pass. Logistic regressions that run to
+their optimum are fitted for all folds together, in about ten passes. For MLlib models every fold
 fit (and refit) of every compared model runs in one pool of concurrent fits;
 each fold's held-out rows are scored by its own model. MLlib keeps its own copy
 of the training rows for each fit, so many fits run at once over a small table
@@ -24,7 +25,7 @@ from patchlearn import config
 from patchlearn.config import MODEL_ORDER, NUM_FOLDS
 from patchlearn.functions.reporting import report_line
 from patchlearn.operators import features as feat
-from patchlearn.operators import models, splits
+from patchlearn.operators import logistic, models, splits
 from patchlearn.operators import naive_bayes as nb
 from patchlearn.plans.scene import current_valid_patches, score_patches
 from patchlearn.plans.training import LabelledData, coverage_counts, load_labelled, union_all
@@ -168,11 +169,26 @@ def compare_models(cv: Folds, specs: dict[str, models.ModelSpec], refit: bool =
             F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
         return start, time.perf_counter(), float(acc)
 
+    def fit_shared(name: str):
+        start = time.perf_counter()
+        fitted = logistic.fit_folds(cv.rows, len(cv.labels), specs[name], cv.folds)
+        by_fold = nb.with_scores(cv.rows, logistic.score_columns(fitted, F.col("fold")))
+        folds = fold_accuracy(by_fold).collect()
+        acc = None
+        if refit:
+            acc = nb.with_scores(cv.rows, logistic.score_columns(fitted[-1:], F.lit(0))).agg(
+                F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
+        return start, time.perf_counter(), acc, folds
+
+    shared = {n for n, spec in specs.items() if logistic.has_shared_fit(spec, len(cv.labels))}
     jobs = {}
     with ThreadPoolExecutor(max_workers=concurrent_fits or cv.fits_at_once()) as pool:
         # Longest fits first, so they never wait behind short ones.
         order = sorted(specs, key=lambda n: specs[n].family != "logistic_regression")
         for name in order:
+            if name in shared:
+                jobs[(name, "shared")] = pool.submit(fit_shared, name)
+                continue
             if refit:
                 jobs[(name, "refit")] = pool.submit(fit_all, name)
             if specs[name].family == "naive_bayes":
@@ -185,8 +201,9 @@ def compare_models(cv: Folds, specs: dict[str, models.ModelSpec], refit: bool =
     out = {}
     for name in specs:
         spans = []
-        if specs[name].family == "naive_bayes":
-            folds = sorted(done[(name, "folds")], key=lambda r: r["fold"])
+        if name in shared or specs[name].family == "naive_bayes":
+            folds = done[(name, "shared")][3] if name in shared else done[(name, "folds")]
+            folds = sorted(folds, key=lambda r: r["fold"])
             accs = [r["accuracy"] for r in folds]
             sizes = [r["score_rows"] for r in folds]
         else:
@@ -196,7 +213,7 @@ def compare_models(cv: Folds, specs: dict[str, models.ModelSpec], refit: bool =
             spans += [(r[0], r[1]) for r in runs]
         result = {"fold_accuracy": accs, "fold_rows": sizes}
         if refit:
-            r = done[(name, "refit")]
+            r = done[(name, "shared" if name in shared else "refit")]
             spans.append((r[0], r[1]))
             result["refit_accuracy"] = r[2]
         result["seconds"] = (max(e for _, e in spans) - min(s for s, _ in spans)) if spans else 0.0

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from patchlearn.config import FEATURES
 from patchlearn.operators import features as feat
-from patchlearn.operators import metrics, models, splits
+from patchlearn.operators import logistic, metrics, models, splits
 from patchlearn.operators import naive_bayes as nb
 from patchlearn.plans import crossval, holdout, training
 
@@ -221,3 +221,31 @@ def test_large_training_table_in_one_file_uses_all_cores(spark, tmp_path, monkey
     sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id().alias("part")).count().collect()]
     assert sum(sizes) == n and rows.select("line_id").distinct().count() == n
     assert len(sizes) == cores and max(sizes) < 1.2 * n / cores
+
+
+def test_logistic_regressions_of_all_folds_share_few_passes(spark, tmp_path, monkeypatch):
+    """Ten folds and the refit read the rows together, and reach the optimum that MLlib nears."""
+    # Training lines made up for this test: three overlapping classes.
+    spark.range(0, 1500, 1, 2).selectExpr("id", "id % 3 AS c", *[f"rand({k}) AS r{k}" for k in range(8)]).selectExpr(
+        "id AS line_id", "concat('made_up/', element_at(array('road', 'water', 'building'), CAST(c + 1 AS INT)), '.csv') AS class_file",
+        "CAST(id AS INT) AS line_no",
+        "concat_ws(',', 9 * r0 + 4 * c, 3 * r1, r2 + c % 2, r3, r4, 2 * r5, 5 * r6 + c, r7) AS line",
+        "timestamp'2026-01-01' AS loaded_at").write.parquet(str(tmp_path / "class_file_lines.parquet"))
+    passes, one_pass = [], logistic._pass
+    monkeypatch.setattr(logistic, "_pass", lambda *a: passes.append(1) or one_pass(*a))
+    spec = models.ModelSpec("logistic_regression", max_iter=300)
+    with crossval.Folds(spark, str(tmp_path)) as cv:
+        fitted = logistic.fit_folds(cv.rows, len(cv.labels), spec, cv.folds)
+        assert 2 < len(passes) < 20
+        scores = crossval.compare_models(cv, {"logistic_regression": spec})["logistic_regression"]
+        assert len(passes) < 40
+        for k in (3, 10):
+            exact = models.mllib_estimator(spec, "feature_vector").setTol(1e-13).setMaxIter(3000).fit(
+                cv.rows.where(F.col("fold") != k))
+            assert fitted[k].intercepts == pytest.approx(list(exact.interceptVector), abs=1e-3)
+            assert [w for c in fitted[k].weights for w in c] == pytest.approx(
+                list(exact.coefficientMatrix.toArray().ravel()), abs=1e-3)
+            held = cv.rows.where(F.col("fold") == k) if k < cv.folds else cv.rows
+            right = exact.transform(held).where("prediction = label").count() / held.count()
+            mine = scores["fold_accuracy"][k] if k < cv.folds else scores["refit_accuracy"]
+            assert mine == pytest.approx(right, abs=1e-9)
