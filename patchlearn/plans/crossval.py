@@ -3,7 +3,8 @@
 The prepared table (labelled rows, their fold and feature vector) is persisted
 once for all fits. Naive Bayes folds come from a single grouped sum (fold k's model is the
 totals minus fold k), so ten folds cost one pass. Logistic regressions that run to
-their optimum are fitted for all folds together, in about ten passes. For MLlib models every fold
+their optimum are fitted for all folds together, in about ten passes, and so are
+trees and forests over large tables, in about a pass per level. For MLlib models every fold
 fit (and refit) of every compared model runs in one pool of concurrent fits;
 each fold's held-out rows are scored by its own model. MLlib keeps its own copy
 of the training rows for each fit, so many fits run at once over a small table
@@ -18,14 +19,14 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patchlearn import config
 from patchlearn.config import MODEL_ORDER, NUM_FOLDS
 from patchlearn.functions.reporting import report_line
 from patchlearn.operators import features as feat
-from patchlearn.operators import logistic, models, splits
+from patchlearn.operators import logistic, models, splits, trees
 from patchlearn.operators import naive_bayes as nb
 from patchlearn.plans.scene import current_valid_patches, score_patches
 from patchlearn.plans.training import LabelledData, coverage_counts, load_labelled, union_all
@@ -35,6 +36,9 @@ from patchlearn.session import materialize_small, table_path, write_table
 # (a forest of 50 trees keeps just under 1 kB a row).
 CONCURRENT_FITS = 16
 ROWS_PER_CORE = 1_500_000
+# From so many training rows on, the trees of all folds grow together. MLlib is
+# quick enough below, and considers every value of up to 10,000 rows as a split.
+SHARED_TREE_ROWS = 100_000
 
 
 class Folds:
@@ -97,11 +101,12 @@ class Folds:
         self.close()
 
 
-def fold_accuracy(predictions: DataFrame) -> DataFrame:
-    """score_rows and accuracy per fold (one grouped count)."""
+def fold_accuracy(predictions: DataFrame, *counts: Column) -> DataFrame:
+    """score_rows and accuracy per fold (one grouped count), and other ``counts``."""
     return predictions.groupBy("fold").agg(
         F.count(F.lit(1)).alias("score_rows"),
         F.count_if(F.col("prediction") == F.col("label")).alias("correct"),
+        *counts,
     ).withColumn("accuracy", F.col("correct") / F.col("score_rows"))
 
 
@@ -169,6 +174,15 @@ def compare_models(cv: Folds, specs: dict[str, models.ModelSpec], refit: bool =
             F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
         return start, time.perf_counter(), float(acc)
 
+    def fit_shared_trees(name: str):
+        start = time.perf_counter()
+        fitted = trees.fit_folds(cv.rows, len(cv.labels), specs[name], cv.folds)
+        folds = fold_accuracy(
+            trees.with_predictions(cv.rows, fitted),
+            F.count_if(F.col("refit_prediction") == F.col("label")).alias("refit_correct")).collect()
+        acc = sum(r["refit_correct"] for r in folds) / sum(r["score_rows"] for r in folds)
+        return start, time.perf_counter(), acc, folds
+
     def fit_shared(name: str):
         start = time.perf_counter()
         fitted = logistic.fit_folds(cv.rows, len(cv.labels), specs[name], cv.folds)
@@ -180,14 +194,16 @@ def compare_models(cv: Folds, specs: dict[str, models.ModelSpec], refit: bool =
                 F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
         return start, time.perf_counter(), acc, folds
 
-    shared = {n for n, spec in specs.items() if logistic.has_shared_fit(spec, len(cv.labels))}
+    shared = {n: fit_shared for n, spec in specs.items() if logistic.has_shared_fit(spec, len(cv.labels))}
+    if cv.fit_rows >= SHARED_TREE_ROWS:
+        shared |= {n: fit_shared_trees for n, spec in specs.items() if trees.has_shared_fit(spec, len(cv.labels))}
     jobs = {}
     with ThreadPoolExecutor(max_workers=concurrent_fits or cv.fits_at_once()) as pool:
         # Longest fits first, so they never wait behind short ones.
         order = sorted(specs, key=lambda n: specs[n].family != "logistic_regression")
         for name in order:
             if name in shared:
-                jobs[(name, "shared")] = pool.submit(fit_shared, name)
+                jobs[(name, "shared")] = pool.submit(shared[name], name)
                 continue
             if refit:
                 jobs[(name, "refit")] = pool.submit(fit_all, name)

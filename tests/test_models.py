@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from patchlearn.config import FEATURES
 from patchlearn.operators import features as feat
-from patchlearn.operators import logistic, metrics, models, splits
+from patchlearn.operators import logistic, metrics, models, splits, trees
 from patchlearn.operators import naive_bayes as nb
 from patchlearn.plans import crossval, holdout, training
 
@@ -249,3 +249,29 @@ def test_logistic_regressions_of_all_folds_share_few_passes(spark, tmp_path, mon
             right = exact.transform(held).where("prediction = label").count() / held.count()
             mine = scores["fold_accuracy"][k] if k < cv.folds else scores["refit_accuracy"]
             assert mine == pytest.approx(right, abs=1e-9)
+
+
+def test_trees_of_all_folds_share_one_pass_per_level(spark, tmp_path, monkeypatch):
+    """Over large tables ten folds and the refit grow together, and decide as MLlib's trees do."""
+    # Training lines made up for this test: few values, so that every cut between them is considered.
+    spark.range(0, 3000, 1, 2).selectExpr("id", *[f"CAST({k + 9} * rand({k}) AS INT) AS r{k}" for k in range(8)]).selectExpr(
+        "id AS line_id", """concat('made_up/', CASE WHEN r0 + r1 + 2 * rand(9) > 11 THEN 'road' WHEN r2 * r3 > 25 THEN 'water'
+            ELSE 'building' END, '.csv') AS class_file""",
+        "CAST(id AS INT) AS line_no", "concat_ws(',', r0, r1, r2, r3, r4, r5, r6, r7) AS line",
+        "timestamp'2026-01-01' AS loaded_at").write.parquet(str(tmp_path / "class_file_lines.parquet"))
+    passes, one_pass = [], trees._pass
+    monkeypatch.setattr(trees, "_pass", lambda *a: passes.append(1) or one_pass(*a))
+    specs = {"decision_tree": models.ModelSpec("decision_tree", max_depth=4),
+             "random_forest": models.ModelSpec("random_forest", max_depth=6)}
+    with crossval.Folds(spark, str(tmp_path)) as cv:
+        apart = crossval.compare_models(cv, specs)
+        assert not passes
+        monkeypatch.setattr(crossval, "SHARED_TREE_ROWS", 1000)
+        shared = crossval.compare_models(cv, specs)
+    assert len(passes) == 10
+    assert shared["decision_tree"]["fold_accuracy"] == pytest.approx(apart["decision_tree"]["fold_accuracy"], abs=1e-12)
+    assert shared["decision_tree"]["refit_accuracy"] == pytest.approx(apart["decision_tree"]["refit_accuracy"], abs=1e-12)
+    assert shared["random_forest"]["fold_rows"] == apart["random_forest"]["fold_rows"]
+    # Forests draw their rows and features at random, each in its own way.
+    mean = [sum(r["random_forest"]["fold_accuracy"]) / 10 for r in (shared, apart)]
+    assert mean[0] == pytest.approx(mean[1], abs=0.03)
